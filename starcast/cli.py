@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starcast import plans
 from starcast.operators.boosting import FULL_MODEL, TreeSettings
-from starcast.plans.evaluation import evaluate_files
+from starcast.plans.evaluation import evaluate_files, evaluate_requests
 from starcast.plans.prediction import format_report, predict_from_folder, score_file
 from starcast.session import build_session
 from starcast.sources.layouts import LAYOUTS, JsonLayout, Layout
@@ -65,11 +65,21 @@ def _layouts(file_names: dict[str, str], keys: dict[str, str]) -> dict[str, Layo
     }
 
 
+def _print_report(comparison: DataFrame) -> None:
+    report = comparison.first()
+    print(format_report(report))
+    for doubt in ("skipped", "mismatched", "unpaired"):
+        if report[f"n_{doubt}"]:
+            print(f"lines {doubt}: {report[f'n_{doubt}']}")
+
+
 def _predict(args: argparse.Namespace) -> None:
     spark = build_session()
     files = _layouts(dict(args.file), dict(args.key))
     settings = _settings(FULL_MODEL, args.set)
     predict_from_folder(spark, args.input, args.pairs, args.output, settings, files, args.loaded)
+    if args.report:
+        _print_report(evaluate_requests(spark, args.output, args.pairs))
 
 
 def _score(args: argparse.Namespace) -> None:
@@ -77,11 +87,7 @@ def _score(args: argparse.Namespace) -> None:
 
 
 def _evaluate(args: argparse.Namespace) -> None:
-    report = evaluate_files(build_session(), args.predictions, args.labels).first()
-    print(format_report(report))
-    for doubt in ("skipped", "mismatched", "unpaired"):
-        if report[f"n_{doubt}"]:
-            print(f"lines {doubt}: {report[f'n_{doubt}']}")
+    _print_report(evaluate_files(build_session(), args.predictions, args.labels))
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
@@ -117,17 +123,19 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     def repeatable(sub: argparse.ArgumentParser, flag: str, form: str, text: str) -> None:
-        sub.add_argument(flag, action="append", default=[], type=_assignment, metavar=form, help=text)
+        options = {"action": "append", "default": [], "type": _assignment}
+        sub.add_argument(flag, metavar=form, help=text, **options)
 
     request = {"pairs": "CSV of pairs to score", "output": "folder for the CSV; it is replaced"}
     predict = command("predict", _predict, "fit on raw files and score", input="folder", **request)
     repeatable(predict, "--file", "INPUT=NAME", "another file name for an input")
     repeatable(predict, "--key", "FIELD=KEY", "another JSON key for a field")
+    predict.add_argument("--report", action="store_true", help="judge by the stars in the pairs")
     score = command("score", _score, "score with a saved model", model="model store", **request)
     for sub in (predict, score):
         sub.add_argument("--loaded", help="folder for the typed tables and quarantined lines")
 
-    command("evaluate", _evaluate, "judge predictions line by line", predictions="CSV", labels="CSV")
+    command("evaluate", _evaluate, "compare files line by line", predictions="CSV", labels="CSV")
     command("jobs", _list_jobs, "list the jobs that can be run")
     run = command("run", _run, "run a job on the stored tables")
     run.add_argument("job", choices=available_jobs(), metavar="job")
@@ -135,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for what the job saves")
     run.add_argument("--saved", help="saved model or embedding to use")
     run.add_argument("--every", help='keep a stream running, with batches e.g. "1 minute" apart')
-    run.add_argument("--result", help="new folder for the result as Parquet, in place of showing it")
+    run.add_argument("--result", help="new folder for the result as Parquet; else it is shown")
     for sub in (predict, run):
         repeatable(sub, "--set", "SETTING=VALUE", "change a tree setting, such as n_trees=50")
     return parser

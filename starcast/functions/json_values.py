@@ -60,3 +60,8 @@ def typed_value(value: Column, data_type: DataType) -> Column:
     else:
         raise TypeError(f"no JSON rule for {data_type.simpleString()}")
     return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
+
+
+def typed_values(values: Column, data_type: DataType) -> Column:
+    """:func:`typed_value` for every variant in an array."""
+    return F.transform(values, lambda value: typed_value(value, data_type))

@@ -20,6 +20,11 @@ def split_categories(text: Column | str) -> Column:
     return F.array_distinct(F.split(F.coalesce(text, F.lit("")), ", "))
 
 
+def has_category(text: Column | str, name: str) -> Column:
+    """One cell of the indicator matrix: 1 if a category list has exactly this name, else 0."""
+    return F.array_contains(split_categories(text), name).cast("int")
+
+
 def split_friends(text: Column | str, own_id: Column | str) -> Column:
     """The distinct ids of a friend list, without blanks, the placeholder "None" and its owner."""
     pieces = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda piece: F.trim(piece))

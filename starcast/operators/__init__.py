@@ -1 +1,8 @@
 """Transformations from DataFrames to DataFrames, and the models fitted from them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few helpers that run inside tasks travel with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,7 +20,8 @@ def _rarest_first(ratings: DataFrame, min_basket: int) -> DataFrame:
     entries = materialize(labelled(ratings).select(*PAIR).distinct())
     sizes = entries.groupBy("user_id").agg(F.count("*").alias("size"))
     popularity = entries.groupBy("business_id").agg(F.count("*").alias("n_raters"))
-    sized = lookup_both_sides(entries, sizes.where(F.col("size") >= min_basket), popularity, "inner")
+    taking_part = sizes.where(F.col("size") >= min_basket)
+    sized = lookup_both_sides(entries, taking_part, popularity, "inner")
     ranked = running_totals(
         sized.withColumn("rank", F.col("n_raters") + hash_fraction("business_id")),
         ["user_id"],

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,14 @@ from starcast.functions.numbers import clamp_stars, finite, is_finite, root_mean
 from starcast.operators.matrix import FEATURES, LABEL
 from starcast.sources import storage
 
-# Every task sends a histogram per tree node, so tasks should be few and full but fit in memory.
-MIN_ROWS_PER_TASK = 16_000
+# Sending a task's histograms costs about as much as counting this many more rows.
+TASK_COST_IN_ROWS = 500
 MAX_ROWS_PER_TASK = 2_000_000
 TREES_PER_CHECKPOINT = 4
 
+# Most early splits are on these. Rows sorted by them take similar paths, which suits CPU caches.
+_LEADING_FEATURES = ("b_star", "u_star")
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -32,8 +36,13 @@ class TreeSettings:
     seed: int = 2
     max_bins: int = 32
 
+    @property
+    def step_size(self) -> float:
+        """The weight of every tree but the first. MLlib fits them to twice the residual."""
+        return self.learning_rate / 2
+
     def learner(self) -> GBTRegressor:
-        """The MLlib estimator. It fits each tree to twice the residual, hence half the rate."""
+        """The MLlib estimator."""
         return GBTRegressor(
             featuresCol="_vector",
             labelCol=LABEL,
@@ -41,7 +50,7 @@ class TreeSettings:
             lossType="squared",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate / 2,
+            stepSize=self.step_size,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
@@ -56,15 +65,13 @@ QUICK_MODEL = TreeSettings(n_trees=20, max_depth=5, learning_rate=0.2)
 
 
 def _filled(fill_values: dict[str, float]) -> Column:
-    return F.array(
-        *(
-            F.coalesce(finite(F.col(name).cast("double")), F.lit(value))
-            for name, value in fill_values.items()
-        )
-    )
+    """One loop over the features: spelled out, they make a method that the JVM will not compile."""
+    values = F.array(*fill_values).cast("array<double>")
+    stand_ins = F.lit(np.array(list(fill_values.values())))
+    return F.zip_with(values, stand_ins, lambda value, fill: F.coalesce(finite(value), fill))
 
 
-@dataclass(frozen=True)
+@dataclass
 class RatingModel:
     """Fitted trees. ``fill_values`` has the features in order, each with what stands in for a
     missing value: its training mean, so that an unknown user is scored like an average one.
@@ -72,16 +79,39 @@ class RatingModel:
 
     settings: TreeSettings
     fill_values: dict[str, float]
-    trees: GBTRegressionModel
+    _trees: GBTRegressionModel | None = None
+    _folder: str | None = None
+
+    @property
+    def trees(self) -> GBTRegressionModel:
+        """The MLlib model. A saved one is read when it is first needed."""
+        if self._trees is None:
+            self._trees = GBTRegressionModel.load(f"{self._folder}/trees")
+        return self._trees
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """Every tree node, with its weighted ``value``. MLlib shows them only in a saved model."""
+        if self._folder is None:
+            self.save(spark, storage.scratch_folder(spark))
+        split = F.col("nodeData.split")
+        weight = F.when(F.col("treeID") == 0, 1.0).otherwise(self.settings.step_size)
+        return spark.read.parquet(f"{self._folder}/trees/data").select(
+            F.col("treeID").alias("tree"),
+            F.col("nodeData.id").alias("node"),
+            (weight * F.col("nodeData.prediction")).alias("value"),
+            F.col("nodeData.leftChild").alias("left"),
+            F.col("nodeData.rightChild").alias("right"),
+            F.greatest(split["featureIndex"], F.lit(0)).alias("feature"),
+            F.get(split["leftCategoriesOrThreshold"], 0).alias("threshold"),
+        )
 
     def inputs(self) -> Column:
         """The array of numbers that the trees see for a row of the design matrix."""
         return _filled(self.fill_values)
 
-    def predict(self, matrix: DataFrame, inputs: Column | None = None) -> DataFrame:
-        """Add ``prediction``: the trees' score for each row's ``inputs``, clamped to the scale."""
-        vector = array_to_vector(self.inputs() if inputs is None else inputs)
-        scored = self.trees.transform(matrix.withColumn("_vector", vector))
+    def predict(self, matrix: DataFrame) -> DataFrame:
+        """Add ``prediction``: the trees' score for each row, clamped to the star scale."""
+        scored = self.trees.transform(matrix.withColumn("_vector", array_to_vector(self.inputs())))
         return scored.select(*matrix.columns, clamp_stars("score").alias("prediction"))
 
     def judge(self, examples: DataFrame) -> tuple[int, float | None]:
@@ -94,13 +124,14 @@ class RatingModel:
         self.trees.write().save(f"{folder}/trees")
         description = {"settings": asdict(self.settings), "fill_values": self.fill_values}
         storage.publish_json(spark, f"{folder}/model.json", description)
+        self._folder = folder
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
         """Read what :meth:`save` wrote."""
         description = storage.read_json(spark, f"{folder}/model.json")
-        trees = GBTRegressionModel.load(f"{folder}/trees")
-        return cls(TreeSettings(**description["settings"]), description["fill_values"], trees)
+        settings = TreeSettings(**description["settings"])
+        return cls(settings, description["fill_values"], _folder=folder)
 
 
 def examples_of(matrix: DataFrame) -> DataFrame:
@@ -109,8 +140,9 @@ def examples_of(matrix: DataFrame) -> DataFrame:
 
 
 def _training_tasks(spark: SparkSession, n_rows: int) -> int:
-    worth_a_core = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-    return max(2, worth_a_core, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    """As many tasks as pay for themselves on the cores at hand, and enough to fit in memory."""
+    balanced = min(spark.sparkContext.defaultParallelism, math.sqrt(n_rows / TASK_COST_IN_ROWS))
+    return math.ceil(max(balanced, n_rows / MAX_ROWS_PER_TASK))
 
 
 def fit_trees(
@@ -119,22 +151,24 @@ def fit_trees(
     """Fit the model to :func:`examples_of` a matrix.
 
     Rows are dealt to tasks by ``line_no`` and fill values keep six digits, so the model does not
-    depend on how the input happens to be laid out. Progress is checkpointed to shared storage.
+    depend on how the input happens to be laid out. The rows and, every few trees, the residuals are
+    checkpointed to shared storage, so losing an executor costs little.
     """
     spark = examples.sparkSession
     storage.shared_root(spark)
-    means = (F.avg(finite(F.col(name).cast("double"))) for name in features)
-    n_rows, *means = examples.agg(F.count("*"), *means).first()
-    if not n_rows:
+    means = (
+        examples.select(F.posexplode(F.array(*features).cast("array<double>")))
+        .groupBy("pos")
+        .agg(F.count("*").alias("n_rows"), F.zeroifnull(finite(F.avg(finite("col")))).alias("mean"))
+        .collect()
+    )
+    if not means:
         raise ValueError("there is no rating with finite stars to learn from")
-    fill_values = {
-        name: float(f"{mean:.6g}") if mean is not None and math.isfinite(mean) else 0.0
-        for name, mean in zip(features, means)
-    }
+    fill_values = {features[row.pos]: float(f"{row.mean:.6g}") for row in sorted(means)}
     rows = (
-        examples.select("line_no", LABEL, _filled(fill_values).alias("inputs"))
-        .repartition(_training_tasks(spark, n_rows), "line_no")
-        .sortWithinPartitions("line_no")
-        .select(LABEL, array_to_vector(F.col("inputs")).alias("_vector"))
+        examples.repartition(_training_tasks(spark, means[0].n_rows), "line_no")
+        .sortWithinPartitions(*(name for name in _LEADING_FEATURES if name in features), "line_no")
+        .select(LABEL, array_to_vector(_filled(fill_values)).alias("_vector"))
+        .checkpoint()
     )
     return RatingModel(settings, fill_values, settings.learner().fit(rows))

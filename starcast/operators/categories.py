@@ -16,7 +16,9 @@ def listed_categories(businesses: DataFrame) -> DataFrame:
     return businesses.select("line_no", "business_id", category)
 
 
-def with_categories(rows: DataFrame, businesses: DataFrame, one_row_each: bool = False) -> DataFrame:
+def with_categories(
+    rows: DataFrame, businesses: DataFrame, one_row_each: bool = False
+) -> DataFrame:
     """Repeat each row for every ``category`` of its business's current profile, if it has one.
 
     ``one_row_each`` says that no business has two rows, which saves looking for hot ones.
@@ -24,7 +26,7 @@ def with_categories(rows: DataFrame, businesses: DataFrame, one_row_each: bool =
     profiles = last_per_key(businesses, ["business_id"]).select(
         "business_id", split_categories("categories").alias("category")
     )
-    hot = HotKeys(("business_id",)) if one_row_each else None
+    hot = HotKeys() if one_row_each else None
     joined = lookup(rows, profiles, ["business_id"], "inner", hot)
     return joined.withColumn("category", F.explode_outer("category"))
 

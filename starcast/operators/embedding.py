@@ -100,9 +100,9 @@ class CategoryEmbedding:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the vocabulary, means and components as one table, replacing an earlier one."""
+        """Write the vocabulary, means and components as one table, to a new folder."""
         spectrum = {"variances": self.variances.tolist(), "total_variance": self.total_variance}
-        storage.save_table(self._table(spark).withMetadata("category", spectrum), folder)
+        storage.write_table(self._table(spark).withMetadata("category", spectrum), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CategoryEmbedding":
@@ -179,7 +179,7 @@ def _co_occurrences(businesses: DataFrame, categories: list[str]) -> np.ndarray:
 def _co_occurrence_product(
     businesses: DataFrame, categories: list[str]
 ) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that multiplies the co-occurrence matrix with a few vectors, without building it."""
+    """A function that multiplies the co-occurrence matrix, never built, with a few vectors."""
     spark = businesses.sparkSession
     numbers = spark.createDataFrame(
         pa.table({"category": categories, "column_no": np.arange(len(categories))})

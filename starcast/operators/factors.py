@@ -1,7 +1,7 @@
 """Models of the rating matrix alone, fitted by alternating between businesses and users.
 
-MLlib's ``ALS`` has no biases, needs 32-bit ids and holds all ratings of a business in one task. Here
-a step is a salted join followed by sums, which combine before the shuffle however hot a business is.
+MLlib's ``ALS`` has no biases, needs 32-bit ids and holds all ratings of a business in one task.
+Here a step is a salted join followed by sums, which combine before the shuffle even for a hot id.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import clamp_stars, hash_fraction
+from starcast.operators.batches import as_lists, as_matrix
 from starcast.operators.records import PAIR, SIDES, union_all
 from starcast.operators.skew import find_hot_keys, lookup, lookup_both_sides
 from starcast.sources import storage
@@ -20,6 +21,9 @@ from starcast.sources import storage
 # Sweeps in one query share their shuffles of the ratings; a stored table then cuts the lineage.
 SWEEPS_PER_QUERY = 2
 
+# Factors see a rating as at most this far from the mean; an absurd one would make them unsolvable.
+MAX_DEVIATION = 100.0
+
 
 def _alternate(
     ratings: DataFrame,
@@ -97,10 +101,10 @@ class FactorModel:
         )
 
     def save(self, folder: str) -> "FactorModel":
-        """Write both tables, replacing earlier ones, and return the model as saved."""
+        """Write both tables to a new folder, and return the model as saved."""
         constants = {"mean": self.mean, "rank": self.rank}
-        users = storage.save_table(self.users.withMetadata("bias", constants), f"{folder}/users")
-        businesses = storage.save_table(self.businesses, f"{folder}/businesses")
+        users = storage.write_table(self.users.withMetadata("bias", constants), f"{folder}/users")
+        businesses = storage.write_table(self.businesses, f"{folder}/businesses")
         return FactorModel(self.mean, self.rank, users, businesses)
 
     @classmethod
@@ -119,34 +123,34 @@ def fit_factors(
     factor_penalty: float = 12.0,
     sweeps: int = 4,
 ) -> FactorModel:
-    """Alternating least squares: each step fits every id's bias and factors as one ridge regression.
+    """Alternating least squares: a step fits each id's bias and factors by one ridge regression.
 
     ``ratings`` is a stored table with one row per pair.
     """
     mean = _mean_stars(ratings)
     if mean is None:
         raise ValueError("there is no rating with finite stars to learn from")
-    upper = np.triu_indices(rank + 1)
+    limit = F.lit(MAX_DEVIATION)
+    deviation = F.least(F.greatest(F.col("stars") - mean, -limit), limit)
+    rows_of, columns_of = np.triu_indices(rank + 1)
     penalty = np.diag([bias_penalty, *[factor_penalty] * rank])
     inputs = ["1.0D", *(f"factors[{index}]" for index in range(rank))]
-    gram = ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(*upper))
+    gram = ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(rows_of, columns_of))
     moments = ", ".join(f"sum({term} * target)" for term in inputs)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            halves = batch["gram"].flatten().to_numpy().reshape(len(batch), len(upper[0]))
-            targets = batch["moments"].flatten().to_numpy().reshape(len(batch), rank + 1, 1)
             systems = np.empty((len(batch), rank + 1, rank + 1))
-            systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = halves
+            upper_half = as_matrix(batch["gram"])
+            systems[:, rows_of, columns_of] = systems[:, columns_of, rows_of] = upper_half
+            targets = as_matrix(batch["moments"])[:, :, None]
             solution = np.linalg.solve(systems + penalty, targets)[:, :, 0]
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * rank
-            factors = pa.ListArray.from_arrays(offsets, solution[:, 1:].ravel())
-            names = [batch.schema.names[0], "bias", "factors"]
-            yield pa.record_batch([batch.column(0), solution[:, 0], factors], names)
+            fitted = batch.select([0]).append_column("bias", pa.array(solution[:, 0]))
+            yield fitted.append_column("factors", as_lists(solution[:, 1:]))
 
     def refit(rows: DataFrame, key: str) -> DataFrame:
         return (
-            rows.withColumn("target", F.col("stars") - mean - F.col("bias"))
+            rows.withColumn("target", deviation - F.col("bias"))
             .groupBy(key)
             .agg(F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments"))
             .mapInArrow(solve, f"{key} string, bias double, factors array<double>")

@@ -38,7 +38,8 @@ def _weighted_values(
         return (
             materialize(per_id.join(table, key, "left"))
             .select(*weights, F.posexplode(values))
-            .select(*weights, F.get(F.lit(names), "pos").alias("feature"), finite("col").alias("value"))
+            .withColumns({"feature": F.get(F.lit(names), "pos"), "value": finite("col")})
+            .drop("pos", "col")
         )
 
     sides = [lambda: one_side("user_id", users), lambda: one_side("business_id", businesses)]

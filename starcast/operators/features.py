@@ -37,6 +37,10 @@ COMPLIMENTS = (
     "photos",
 )
 
+# The inputs of each feature table, in the order that its function takes them.
+USER_SOURCES = ("user_profiles", "tips", "reviews")
+BUSINESS_SOURCES = ("businesses", "checkins", "tips", "photos", "reviews")
+
 USER_VOTES = [f"u_{vote}_{figure}" for vote in VOTES for figure in ("sum", "avg")]
 BUSINESS_VOTES = [f"b_{vote}_{figure}" for vote in VOTES for figure in ("sum", "avg")]
 USER_RATING_PROFILE = ["u_star", "u_rate_num"]

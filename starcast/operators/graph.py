@@ -13,17 +13,6 @@ def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
     return materialize(links.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the one with the lowest hash among itself and its neighbours."""
-    a_leads = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
-    lower = F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("lower")
-    return materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
-        .groupBy("node")
-        .agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("leader"))
-    )
-
-
 def _follow(rows: DataFrame, leaders: DataFrame | None) -> DataFrame:
     """Replace each ``leader`` by its own leader, where it has one."""
     if leaders is None:
@@ -33,6 +22,18 @@ def _follow(rows: DataFrame, leaders: DataFrame | None) -> DataFrame:
     return followed.withColumn("leader", F.coalesce("above", "leader")).drop("above")
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, where it ends up after two steps towards the neighbour of lowest hash."""
+    a_leads = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
+    lower = F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("lower")
+    one_step = materialize(
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
+        .groupBy("node")
+        .agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("leader"))
+    )
+    return _follow(one_step, one_step)
+
+
 def _final_leaders(edges: DataFrame) -> DataFrame | None:
     """One (node, leader) per node with an edge, with one leader per component; None without edges.
 
@@ -44,7 +45,7 @@ def _final_leaders(edges: DataFrame) -> DataFrame | None:
         levels.append(_leaders(edges, seed=len(levels)))
         moved = edges
         for end in "ab":
-            leaders = levels[-1].toDF(end, f"leader_{end}")
+            leaders = levels[-1].withColumnsRenamed({"node": end, "leader": f"leader_{end}"})
             moved = lookup(moved, leaders, [end], hot=find_hot_keys(edges, [end]))
         edges = _edges(moved, "leader_a", "leader_b")
     final = None

@@ -1,16 +1,17 @@
 """The design matrix: every pair joined to the codes and features of its user and its business."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import features
 from starcast.operators.codes import build_codes, dictionary
+from starcast.operators.embedding import CategoryEmbedding, fit_embedding
 from starcast.operators.records import PAIR, SIDES
 from starcast.operators.skew import lookup_both_sides
 from starcast.session import concurrently
-from starcast.sources.storage import save_table
+from starcast.sources.storage import write_table
 from starcast.sources.tables import Inputs
 
 # The 51 predictors in the order that the model sees them: two codes, then 49 measurements.
@@ -26,42 +27,48 @@ FEATURES = [*CODES, *MEASUREMENTS]
 LABEL = "star"
 
 
-def user_table(inputs: Inputs) -> DataFrame:
-    """The user features of a set of inputs."""
-    return features.user_features(inputs.user_profiles, inputs.tips, inputs.reviews)
-
-
-def business_table(inputs: Inputs) -> DataFrame:
-    """The business features of a set of inputs."""
-    return features.business_features(
-        inputs.businesses, inputs.checkins, inputs.tips, inputs.photos, inputs.reviews
-    )
-
-
 @dataclass(frozen=True)
 class FeatureTables:
     """The saved id codes and feature tables: all that is needed to describe any pair."""
 
+    folder: str
     codes: DataFrame
     users: DataFrame
     businesses: DataFrame
 
     @classmethod
     def build(cls, inputs: Inputs, folder: str) -> "FeatureTables":
-        """Compute the three tables side by side and write them under ``folder``."""
+        """Write the three tables, side by side, and the category embedding to a new folder."""
         ratings, pairs = inputs.train_ratings, inputs.holdout_pairs
-        writes = [
-            lambda: save_table(build_codes(ratings, pairs), f"{folder}/codes"),
-            lambda: save_table(user_table(inputs), f"{folder}/users"),
-            lambda: save_table(business_table(inputs), f"{folder}/businesses"),
-        ]
-        return cls(*concurrently(ratings.sparkSession, writes))
+        spark = ratings.sparkSession
+
+        def codes() -> DataFrame:
+            return write_table(build_codes(ratings, pairs), f"{folder}/codes")
+
+        def users() -> DataFrame:
+            table = features.user_features(*inputs.pick(features.USER_SOURCES))
+            return write_table(table, f"{folder}/users")
+
+        def businesses() -> DataFrame:
+            embedding = fit_embedding(inputs.businesses)
+            embedding.save(spark, f"{folder}/embedding")
+            table = features.business_features(*inputs.pick(features.BUSINESS_SOURCES), embedding)
+            return write_table(table, f"{folder}/businesses")
+
+        return cls(folder, *concurrently(spark, [codes, users, businesses]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureTables":
         """Scan the tables that :meth:`build` wrote."""
         names = ("codes", "users", "businesses")
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in names))
+        return cls(folder, *(spark.read.parquet(f"{folder}/{name}") for name in names))
+
+    def recomputed(self, inputs: Inputs) -> "FeatureTables":
+        """The features of newer inputs, under the codes and embedding that a model knows."""
+        embedding = CategoryEmbedding.load(self.codes.sparkSession, f"{self.folder}/embedding")
+        users = features.user_features(*inputs.pick(features.USER_SOURCES))
+        businesses = features.business_features(*inputs.pick(features.BUSINESS_SOURCES), embedding)
+        return replace(self, users=users, businesses=businesses)
 
     def _side(self, side: str, table: DataFrame) -> DataFrame:
         profiled = table.withColumn(f"{side}_profiled", F.lit(True))

@@ -109,7 +109,7 @@ def nearest_neighbours(
     k: int = 10,
     points_per_cell: int = POINTS_PER_CELL,
 ) -> DataFrame:
-    """Each row's ``k`` nearest other rows by Euclidean distance: (key, place, neighbour_id, distance).
+    """Each row's ``k`` nearest others, exactly: (key, place, neighbour_id, Euclidean distance).
 
     Any number of rows may share a point. The point is searched for once, and ``k + 1`` of its rows
     stand for it as neighbours, since no list has room for more.
@@ -124,7 +124,8 @@ def nearest_neighbours(
     at_home = materialize(_search(unlimited, targets, columns, k + 1))
     radius = F.when(F.count("*") > k, F.max("distance")).otherwise(math.inf)
     radii = at_home.groupBy("id").agg(radius.alias("radius"))
-    visits = cells.within_reach(queries.withColumnRenamed("cell", "home").join(radii, "id"), columns)
+    reach = queries.withColumnRenamed("cell", "home").join(radii, "id")
+    visits = cells.within_reach(reach, columns)
     abroad = _search(visits.where(F.col("cell") != F.col("home")), targets, columns, k + 1)
 
     lists = (

@@ -88,7 +88,7 @@ def running_totals_in_blocks(
     amounts: Mapping[str, Column],
     block: Column,
 ) -> DataFrame:
-    """:func:`running_totals` for a few large keys and a given ``block`` that rises with the order."""
+    """:func:`running_totals` for a few large keys and a ``block`` that rises with the order."""
     inside = _earlier_rows([*keys, "_block"], order)
     return _totals_by_block(rows.withColumn("_block", block), keys, amounts, inside)
 

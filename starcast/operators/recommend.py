@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.batches import as_matrix, cut_into_lists
 from starcast.operators.factors import FactorModel, dot
 from starcast.operators.ordering import top_per_key
 from starcast.operators.records import PAIR
@@ -39,21 +40,15 @@ def _in_cells(businesses: DataFrame) -> DataFrame:
     return businesses.withColumn("cell", bias_band * LENGTH_BANDS + length_band)
 
 
-def _score_shortlist(
-    users: DataFrame, shortlist: pa.Table, cells: pa.Table, rank: int, k: int
-) -> DataFrame:
-    """Add each user's ``picks`` from the shortlist, best first, their ``bar`` and open ``cells``."""
+def _score_shortlist(users: DataFrame, shortlist: pa.Table, cells: pa.Table, k: int) -> DataFrame:
+    """Add each user's best ``picks`` from the shortlist, their ``bar`` and the open ``cells``."""
     ids, biases = shortlist["business_id"].combine_chunks(), shortlist["bias"].to_numpy()
     traits = np.array(shortlist["factors"].to_pylist())
-    cell_ids, top_bias, top_length = (column.to_numpy() for column in cells.columns)
+    cell_ids, top_bias, top_length = (cells[name].to_numpy() for name in ("cell", "bias", "length"))
     n_picks = min(k, len(ids))
 
-    def grouped(chosen: np.ndarray, values: pa.Array) -> pa.ListArray:
-        offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, values)
-
     def pick(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tastes = batch["tastes"].flatten().to_numpy().reshape(len(batch), rank)
+        tastes = as_matrix(batch["tastes"])
         appeal = biases + tastes @ traits.T
         rater = np.repeat(np.arange(len(batch)), batch["rated"].value_lengths().fill_null(0))
         appeal[rater, batch["rated"].flatten().to_numpy()] = -np.inf
@@ -66,11 +61,12 @@ def _score_shortlist(
             [ids.take(best[unrated]), best_appeal[unrated]], ["business_id", "appeal"]
         )
         is_open = top_bias + np.outer(np.linalg.norm(tastes, axis=1), top_length) > bar[:, None]
+        open_cells = cell_ids[np.nonzero(is_open)[1]]
         return (
             batch.drop_columns("rated")
-            .append_column("picks", grouped(unrated, picks))
+            .append_column("picks", cut_into_lists(picks, unrated.sum(axis=1)))
             .append_column("bar", pa.array(bar))
-            .append_column("cells", grouped(is_open, cell_ids[np.nonzero(is_open)[1]]))
+            .append_column("cells", cut_into_lists(open_cells, is_open.sum(axis=1)))
         )
 
     def pick_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,54 +77,58 @@ def _score_shortlist(
     return users.select("user_id", "level", "tastes", "rated").mapInArrow(
         pick_all,
         """user_id string, level double, tastes array<double>,
-        picks array<struct<business_id: string, appeal: double>>, bar double, cells array<bigint>""",
+        picks array<struct<business_id: string, appeal: double>>,
+        bar double, cells array<bigint>""",
+    )
+
+
+def _picks(scored: DataFrame) -> DataFrame:
+    listed = scored.select("user_id", "level", F.posexplode("picks"))
+    return listed.select("user_id", "level", "col.*", (F.col("pos") + 1).alias("place"))
+
+
+def _challengers(scored: DataFrame, others: DataFrame, cells: pa.Table, rank: int) -> DataFrame:
+    """The businesses in each user's open cells that do clear the bar."""
+    sizes = F.broadcast(scored.sparkSession.createDataFrame(cells.select(["cell", "cell_size"])))
+    visits = scored.select("user_id", "level", "tastes", "bar", F.explode("cells").alias("cell"))
+    sides = (side.join(sizes, "cell") for side in (visits, others))
+    return (
+        join_in_tiles(*sides, key="cell", group_size="cell_size", divide_by="user_id")
+        .withColumn("appeal", F.col("bias") + dot("tastes", "factors", rank))
+        .where(F.col("appeal") > F.col("bar"))
+        .select("user_id", "level", "business_id", "appeal")
     )
 
 
 def recommend(
     model: FactorModel, rated: DataFrame, k: int = 10, shortlist_size: int = SHORTLIST_SIZE
 ) -> DataFrame:
-    """(user_id, place, business_id, score) for every user of the model, leaving out ``rated`` pairs."""
-    spark = rated.sparkSession
+    """(user_id, place, business_id, score) for every user of the model, without ``rated`` pairs."""
     length = F.sqrt(dot("factors", "factors", model.rank))
     businesses = model.businesses.withColumn("length", length)
     ceiling = F.col("bias") + F.col("length") * model.users.agg(F.avg(length)).first()[0]
     shortlist = businesses.orderBy(ceiling.desc(), "business_id").limit(shortlist_size).toArrow()
     slots = shortlist.select(["business_id"]).append_column("slot", [np.arange(len(shortlist))])
-    slots = F.broadcast(spark.createDataFrame(slots))
+    slots = F.broadcast(rated.sparkSession.createDataFrame(slots))
     others = _in_cells(businesses).join(slots, "business_id", "left_anti")
-    cells = (
-        others.groupBy("cell")
-        .agg(F.max("bias"), F.max("length"), F.count("*").alias("cell_size"))
-        .toArrow()
-    )
+    bounds = F.max("bias").alias("bias"), F.max("length").alias("length")
+    cells = others.groupBy("cell").agg(*bounds, F.count("*").alias("cell_size")).toArrow()
 
-    rated = rated.select(*PAIR)
-    rated_slots = rated.join(slots, "business_id").groupBy("user_id")
+    rated_slots = (
+        rated.join(slots, "business_id")
+        .groupBy("user_id")
+        .agg(F.collect_set("slot").alias("rated"))
+    )
     users = model.users.select(
         "user_id", (F.col("bias") + model.mean).alias("level"), F.col("factors").alias("tastes")
     )
-    users = spread(users, "user_id").join(
-        rated_slots.agg(F.collect_set("slot").alias("rated")), "user_id", "left"
-    )
-    bounds = cells.drop_columns("cell_size")
-    scored = materialize(_score_shortlist(users, shortlist, bounds, model.rank, k))
-
-    def picks(chosen: DataFrame) -> DataFrame:
-        listed = chosen.select("user_id", "level", F.posexplode("picks"))
-        return listed.select("user_id", "level", "col.*", (F.col("pos") + 1).alias("place"))
+    users = spread(users, "user_id").join(rated_slots, "user_id", "left")
+    scored = materialize(_score_shortlist(users, shortlist, cells, k))
 
     settled, unsettled = scored.where(F.size("cells") == 0), scored.where(F.size("cells") > 0)
-    sizes = F.broadcast(spark.createDataFrame(cells.select(["cell", "cell_size"])))
-    visits = unsettled.select("user_id", "level", "tastes", "bar", F.explode("cells").alias("cell"))
-    challengers = (
-        join_in_tiles(visits.join(sizes, "cell"), others.join(sizes, "cell"), "cell", "cell_size", "user_id")
-        .withColumn("appeal", F.col("bias") + dot("tastes", "factors", model.rank))
-        .where(F.col("appeal") > F.col("bar"))
-        .join(rated.distinct(), list(PAIR), "left_anti")
-        .select("user_id", "level", "business_id", "appeal")
-    )
-    contenders = picks(unsettled).drop("place").unionByName(challengers)
+    challengers = _challengers(unsettled, others, cells, model.rank)
+    unrated = challengers.join(rated.select(*PAIR).distinct(), list(PAIR), "left_anti")
+    contenders = _picks(unsettled).drop("place").unionByName(unrated)
     revised = top_per_key(contenders, ["user_id"], [F.desc("appeal"), "business_id"], k)
     score = (F.col("level") + F.col("appeal")).alias("score")
-    return picks(settled).unionByName(revised).select("user_id", "place", "business_id", score)
+    return _picks(settled).unionByName(revised).select("user_id", "place", "business_id", score)

@@ -68,7 +68,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def record_content(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """The columns as one comparable value: nulls and NaNs equal themselves, map order is ignored."""
+    """The columns as one comparable value. Nulls and NaNs equal themselves; maps are unordered."""
 
     def comparable(name: str) -> Column:
         is_map = isinstance(rows.schema[name].dataType, MapType)

@@ -5,8 +5,8 @@ not so for the usual "aggregate by id, then join back". Hot keys are therefore f
 salted. The sample decides only how work is spread; results never depend on it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,44 +22,73 @@ SAMPLE_FRACTION = 0.01
 
 # A key beyond the most frequent 256 holds under 0.4% of the rows and is joined unsalted.
 MAX_HOT_KEYS = 256
-SALTS_PER_PARTITION = 4
+
+# A hot key is cut into this many pieces for every shuffle partition that it would fill.
+PIECES_PER_PARTITION = 8
 ROWS_PER_TILE = 128
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that would each fill half a shuffle partition or more."""
+    """The values of ``keys`` that would each fill half a shuffle partition or more.
+
+    ``pieces`` maps the hash of each to the power of two that it should be cut into.
+    """
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    keys: tuple[str, ...] = ()
+    pieces: Mapping[int, int] = field(default_factory=dict)
     estimated_rows: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     def matches(self) -> Column:
         """True on the rows of a hot key."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.pieces)
+
+    def salt_count(self) -> Column:
+        """The number of pieces of a row's key, which is 1 unless it is hot."""
+        count = F.lit(1)
+        for size in sorted(set(self.pieces.values())):
+            hashes = [key for key, pieces in self.pieces.items() if pieces == size]
+            count = F.when(F.xxhash64(*self.keys).isin(hashes), size).otherwise(count)
+        return count
 
 
 def input_bytes(frame: DataFrame) -> int:
     """The stored size of everything that a frame reads, known without running it."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
+    return sum(_estimated_bytes(scans.apply(index)) for index in range(scans.size()))
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
+    return input_bytes(rows) <= int(limit)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Look for hot keys in a sample of the key columns."""
     spark = rows.sparkSession
-    if input_bytes(rows) <= int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))):
-        return HotKeys(tuple(keys))
+    if _is_small(rows):
+        return HotKeys()
     fraction = float(spark.conf.get(SAMPLE_SETTING, str(SAMPLE_FRACTION)))
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     counts = dict(commonest.collect())
-    half_a_partition = counts.pop(None, 0) / (2 * shuffle_partitions(spark))
-    hot = {key: n for key, n in counts.items() if n > max(half_a_partition, 1)}
-    return HotKeys(tuple(keys), tuple(sorted(hot)), int(sum(hot.values()) / fraction))
+    partition = counts.pop(None, 0) / shuffle_partitions(spark)
+    hot = {key: n for key, n in sorted(counts.items()) if n > max(partition / 2, 1)}
+    wanted = {key: int(PIECES_PER_PARTITION * n / partition) for key, n in hot.items()}
+    pieces = {key: 1 << n_pieces.bit_length() for key, n_pieces in wanted.items()}
+    return HotKeys(tuple(keys), pieces, int(sum(hot.values()) / fraction))
 
 
 def lookup(
@@ -72,20 +101,20 @@ def lookup(
     """Join ``rows``, where a key may be hot, to a ``table`` with one or a few rows per key.
 
     Rows of a hot key are spread by a hash of their content, which a rerun task reproduces, and the
-    table's rows for that key are copied to every salt. Other keys are not copied. Whether the table
-    is small enough to broadcast is left to Spark. Pass ``hot`` to reuse an earlier search.
+    table's rows for that key are copied to each of its salts. Nothing is salted if Spark finds the
+    table small enough to broadcast. Pass ``hot`` to reuse an earlier search.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the salted copies of the table")
+    if _is_small(rows) or _will_be_broadcast(table):
+        hot = HotKeys()
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(table, list(keys), how)
-    n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    own_salt = F.when(hot.matches(), F.pmod(F.xxhash64(*content), n_salts)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.matches(), n_salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", own_salt.cast("int"))
-    copies = table.withColumn("_salt", F.explode(every_salt))
+    content = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+    own_salt = F.when(hot.matches(), F.pmod(F.hash(*content), hot.salt_count())).otherwise(0)
+    salted = rows.withColumn("_salt", own_salt)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salt_count() - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -114,9 +143,9 @@ def join_in_tiles(
     Both sides carry the key's ``group_size``. Rows of ``divided`` go to one tile each, by the hash
     of ``divide_by``, and rows of ``copied`` to all tiles of their key.
     """
-    most = SALTS_PER_PARTITION * shuffle_partitions(divided.sparkSession)
+    most = PIECES_PER_PARTITION * shuffle_partitions(divided.sparkSession)
     n_tiles = F.least(F.ceil(F.col(group_size) / ROWS_PER_TILE), F.lit(most))
     divided = divided.withColumn("_tile", F.pmod(F.xxhash64(divide_by), n_tiles))
     copied = copied.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     left, right = (spread(side.drop(group_size), key, "_tile") for side in (divided, copied))
-    return left.join(right, [key, "_tile"]).drop("_tile")
+    return left.join(right.hint("merge"), [key, "_tile"]).drop("_tile")

@@ -89,22 +89,23 @@ def holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find holdout pairs that also occur in training or in a review, which flatters the error."""
     holdout = read_table(spark, data_dir, "holdout_pairs")
     ratings = read_table(spark, data_dir, "train_ratings").select(*PAIR, "stars")
-    reviews = read_table(spark, data_dir, "reviews").select("review_id", *PAIR, "stars").distinct()
-    by_stars = (
-        union_all([ratings, reviews])
+    reviews = read_table(spark, data_dir, "reviews").select(*PAIR, "stars", "review_id")
+    asked = holdout.select(*PAIR).distinct()
+    evidence = materialize(
+        union_all([ratings, reviews.distinct()])
         .groupBy(*PAIR, finite("stars").alias("stars"))
         .agg(
             F.count_if(F.isnull("review_id")).alias("train_rows"),
             F.count("review_id").alias("n_reviews"),
         )
+        .join(asked, list(PAIR))
     )
-    counts = by_stars.groupBy(*PAIR).agg(*(F.sum(c).alias(c) for c in ("train_rows", "n_reviews")))
-    witnesses = (F.col("train_rows") + F.col("n_reviews")).alias("witnesses")
+    counts = evidence.groupBy(*PAIR).agg(*(F.sum(c).alias(c) for c in ("train_rows", "n_reviews")))
+    exposed = evidence.select(*PAIR, "stars", F.lit(True).alias("label_exposed"))
     hot = find_hot_keys(holdout, PAIR)
     leaked = lookup(holdout, counts, PAIR, "inner", hot)
-    return lookup(leaked, by_stars.select(*PAIR, "stars", witnesses), [*PAIR, "stars"], hot=hot).select(
-        "line_no", *counts.columns, (F.zeroifnull("witnesses") > 0).alias("label_exposed")
-    )
+    flagged = lookup(leaked, exposed, [*PAIR, "stars"], hot=hot).fillna(False, ["label_exposed"])
+    return flagged.select("line_no", *counts.columns, "label_exposed")
 
 
 def profile_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,8 @@ def heavy_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         per_table.select("table_name", F.inline("sides"), "table_rows")
-        .select("table_name", "side", F.inline("top").alias("entity_id", "approx_rows"), "table_rows")
+        .select("*", F.inline("top").alias("entity_id", "approx_rows"))
+        .select("table_name", "side", "entity_id", "approx_rows", "table_rows")
         .where(F.col("approx_rows") >= HEAVY_SHARE * F.col("table_rows"))
     )
 

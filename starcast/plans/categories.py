@@ -8,7 +8,7 @@ from starcast.operators.nearest import nearest_neighbours
 from starcast.operators.records import last_per_key
 from starcast.sources.delivery import stored_lines
 from starcast.sources.layouts import BUSINESSES
-from starcast.sources.storage import output_folder
+from starcast.sources.storage import new_version, output_folder, require_version
 from starcast.sources.tables import read_table
 
 
@@ -35,7 +35,8 @@ def category_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the embedding, and tell what each component loads on and how much it keeps."""
     embedding = fit_embedding(read_table(spark, data_dir, "businesses"))
-    embedding.save(spark, output_folder(spark, "category_embedding", output))
+    with new_version(spark, output_folder(spark, "category_embedding", output)) as folder:
+        embedding.save(spark, folder)
     return embedding.describe(spark)
 
 
@@ -50,9 +51,10 @@ def embed_delivered_businesses(
         saved = output_folder(spark, "category_embedding", None)
         category_components(spark, data_dir, saved)
     delivered = BUSINESSES.records(BUSINESSES.parse(stored_lines(spark, data_dir, BUSINESSES)))
-    return CategoryEmbedding.load(spark, saved).transform(_current_categories(delivered))
+    embedding = CategoryEmbedding.load(spark, require_version(spark, saved))
+    return embedding.transform(_current_categories(delivered))
 
 
 def similar_businesses_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each business's ten nearest in the embedding: comparable places even for unrated ones."""
+    """Find each business's ten nearest in the embedding: comparable places, rated or not."""
     return nearest_neighbours(category_embedding(spark, data_dir), "business_id", score_columns())

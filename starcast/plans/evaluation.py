@@ -10,8 +10,10 @@ from starcast.operators.evaluation import count_and_rmse, error_histogram, error
 from starcast.operators.records import PAIR, labelled, last_per_key, listing
 from starcast.operators.skew import lookup_both_sides
 from starcast.session import concurrently
+from starcast.sources.delivery import load_file
+from starcast.sources.layouts import RATINGS
 from starcast.sources.prediction_file import read_labels, read_predictions, write_predictions
-from starcast.sources.storage import materialize, output_folder
+from starcast.sources.storage import materialize, output_folder, scratch_folder
 from starcast.sources.tables import read_table, read_tables
 
 # Bands of an id's number of training ratings, each with its lower end.
@@ -54,6 +56,16 @@ def evaluate_files(spark: SparkSession, predictions_csv: str, labels_csv: str) -
     return evaluation.compare_by_line(*concurrently(spark, reads))
 
 
+def evaluate_requests(spark: SparkSession, predictions_csv: str, pairs_file: str) -> DataFrame:
+    """As :func:`evaluate_files`, with the labels in the raw file of pairs that was scored.
+
+    Its headers and unreadable lines got no prediction, so they are skipped here too.
+    """
+    requests = load_file(spark, pairs_file, RATINGS, scratch_folder(spark))
+    labels = number_rows(requests.withColumnRenamed("line_no", "line"), ["line"], "line_no")
+    return evaluation.compare_by_line(read_predictions(spark, predictions_csv), labels)
+
+
 def align_scores_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match scores to labels by their ids, for when line order cannot be trusted."""
     tables = read_tables(spark, data_dir, "outside_scores", "holdout_pairs")

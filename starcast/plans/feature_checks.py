@@ -2,34 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import feature_stats
-from starcast.operators.matrix import MEASUREMENTS, business_table, user_table
+from starcast.operators import feature_stats, features
+from starcast.operators.matrix import MEASUREMENTS
 from starcast.operators.skew import lookup_both_sides
-from starcast.sources.tables import read_inputs
+from starcast.sources.tables import read_table, read_tables
+
+
+def _feature_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        features.user_features(*read_tables(spark, data_dir, *features.USER_SOURCES)),
+        features.business_features(*read_tables(spark, data_dir, *features.BUSINESS_SOURCES)),
+    )
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each feature over the training matrix: gaps, range, spread, link to the label."""
-    inputs = read_inputs(spark, data_dir)
-    return feature_stats.summarise(inputs.train_ratings, user_table(inputs), business_table(inputs))
+    ratings = read_table(spark, data_dir, "train_ratings")
+    return feature_stats.summarise(ratings, *_feature_tables(spark, data_dir))
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give seven percentiles of each feature over the training matrix, to show its tails."""
-    inputs = read_inputs(spark, data_dir)
-    return feature_stats.quantiles(inputs.train_ratings, user_table(inputs), business_table(inputs))
+    ratings = read_table(spark, data_dir, "train_ratings")
+    return feature_stats.quantiles(ratings, *_feature_tables(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, feature by feature, whether the pairs to score look like those trained on."""
-    inputs = read_inputs(spark, data_dir)
-    return feature_stats.drift(
-        inputs.train_ratings, inputs.holdout_pairs, user_table(inputs), business_table(inputs)
-    )
+    ratings, pairs = read_tables(spark, data_dir, "train_ratings", "holdout_pairs")
+    return feature_stats.drift(ratings, pairs, *_feature_tables(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find redundant features: the correlation of every two over the training matrix."""
-    inputs = read_inputs(spark, data_dir)
-    matrix = lookup_both_sides(inputs.train_ratings, user_table(inputs), business_table(inputs))
+    ratings = read_table(spark, data_dir, "train_ratings")
+    matrix = lookup_both_sides(ratings, *_feature_tables(spark, data_dir))
     return feature_stats.correlations(matrix, MEASUREMENTS)

@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from starcast.functions.maps import entry_count, peak_entry, value_total
 from starcast.functions.numbers import mean_or_zero
-from starcast.operators import rating_features
-from starcast.operators.matrix import FeatureTables, business_table, user_table
+from starcast.operators import features, rating_features
+from starcast.operators.matrix import FeatureTables
 from starcast.operators.records import last_per_key
-from starcast.sources.storage import output_folder, save_table, scratch_folder
+from starcast.sources.storage import output_folder, publish_table, scratch_folder
 from starcast.sources.tables import read_inputs, read_table, read_tables
 
 
 def business_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the 22 business features: profile, check-ins, tips, photos, votes and categories."""
-    table = business_table(read_inputs(spark, data_dir))
-    return save_table(table, output_folder(spark, "business_features", output))
+    table = features.business_features(*read_tables(spark, data_dir, *features.BUSINESS_SOURCES))
+    return publish_table(table, output_folder(spark, "business_features", output))
 
 
 def user_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the 27 user features: profile, tenure, friends, compliments, tips and votes."""
-    table = user_table(read_inputs(spark, data_dir))
-    return save_table(table, output_folder(spark, "user_features", output))
+    table = features.user_features(*read_tables(spark, data_dir, *features.USER_SOURCES))
+    return publish_table(table, output_folder(spark, "user_features", output))
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from starcast.operators.skew import lookup
 from starcast.session import concurrently
 from starcast.sources import layouts
 from starcast.sources.delivery import line_table, load_stored, stored_lines
-from starcast.sources.storage import materialize, output_folder, save_table
+from starcast.sources.storage import materialize, output_folder, publish_table
 from starcast.sources.tables import read_table
 
 
@@ -77,7 +77,7 @@ def validate_delivery(spark: SparkSession, data_dir: str, output: str | None = N
     lines = materialize(
         union_all(part.select("file_name", "line_no", "verdict", evidence) for part in judged)
     )
-    save_table(lines.where(faulty), output_folder(spark, "delivery_report", output))
+    publish_table(lines.where(faulty), output_folder(spark, "delivery_report", output))
     file_total = F.sum("n_lines").over(Window.partitionBy("file_name"))
     return (
         lines.groupBy("file_name", "verdict")

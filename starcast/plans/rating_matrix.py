@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import baskets
 from starcast.operators.codes import build_codes, decode_ids, encode_ids
 from starcast.operators.records import PAIR
-from starcast.sources.storage import output_folder, save_table
+from starcast.sources.storage import new_version, output_folder, publish_table, write_table
 from starcast.sources.tables import read_tables
 
 _RATINGS_AND_PAIRS = ("train_ratings", "holdout_pairs")
@@ -14,25 +14,31 @@ _RATINGS_AND_PAIRS = ("train_ratings", "holdout_pairs")
 def id_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Number all rated or requested users, and businesses, from 0 and save the dictionaries."""
     codes = build_codes(*read_tables(spark, data_dir, *_RATINGS_AND_PAIRS))
-    return save_table(codes, output_folder(spark, "id_codes", output))
+    return publish_table(codes, output_folder(spark, "id_codes", output))
 
 
 def encoded_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the ratings under integer codes, with the dictionaries, and decode what was saved."""
-    folder = output_folder(spark, "encoded_ratings", output)
     ratings, pairs = read_tables(spark, data_dir, *_RATINGS_AND_PAIRS)
-    codes = save_table(build_codes(ratings, pairs), f"{folder}/codes")
-    compact = encode_ids(ratings, codes).select("line_no", "uid", "bid", "stars")
-    saved = save_table(compact, f"{folder}/ratings")
+    with new_version(spark, output_folder(spark, "encoded_ratings", output)) as folder:
+        codes = write_table(build_codes(ratings, pairs), f"{folder}/codes")
+        compact = encode_ids(ratings, codes).select("line_no", "uid", "bid", "stars")
+        saved = write_table(compact, f"{folder}/ratings")
     return decode_ids(saved, codes).select(*compact.columns, *PAIR)
 
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's rated businesses and stars as two lists, empty for a user seen only in scoring."""
+    """Each user's rated businesses and stars as two lists, empty if seen only in scoring."""
     return baskets.user_baskets(*read_tables(spark, data_dir, *_RATINGS_AND_PAIRS))
 
 
+def user_basket_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's basket entry by entry, for when one user has rated more than fits into a row."""
+    ratings, pairs = read_tables(spark, data_dir, *_RATINGS_AND_PAIRS)
+    return baskets.basket_entries(ratings, pairs, owner="user_id", member="business_id")
+
+
 def business_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's raters and stars, entry by entry, since one basket can be most of the data."""
+    """Each business's raters and stars, entry by entry, as one basket can be much of the data."""
     ratings, pairs = read_tables(spark, data_dir, *_RATINGS_AND_PAIRS)
     return baskets.basket_entries(ratings, pairs, owner="business_id", member="user_id")

@@ -1,12 +1,13 @@
 """Loading a delivery: the eight raw files, in a folder or stored line by line in two tables."""
 
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.session import concurrently
+from starcast.sources import storage
 from starcast.sources.file_order import in_file_order
 from starcast.sources.layouts import DROPPED, LAYOUTS, QUARANTINED, CsvLayout, Layout
 from starcast.sources.tables import Inputs, read_table
@@ -28,38 +29,45 @@ def _sort_out(layout: Layout, lines: DataFrame) -> DataFrame:
     return layout.parse(lines).select("line_no", *layout.fields.names, kept_text, "status")
 
 
-def _store(layout: Layout, parsed: DataFrame, folder: str) -> DataFrame:
-    writer = parsed.where(F.col("status") != DROPPED).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        folder, partitionBy="status"
-    )
-    return layout.records(parsed.sparkSession.read.schema(parsed.schema).parquet(folder))
+def _publish(layout: Layout, parsed: DataFrame, store: str) -> DataFrame:
+    spark = parsed.sparkSession
+    with storage.new_version(spark, store) as folder:
+        parsed.where(F.col("status") != DROPPED).write.partitionBy("status").parquet(folder)
+    return layout.records(spark.read.schema(parsed.schema).parquet(folder))
 
 
-def load_stored(spark: SparkSession, data_dir: str, layout: Layout, folder: str) -> DataFrame:
-    """Load one file of the stored delivery and return its typed records.
+def load_stored(spark: SparkSession, data_dir: str, layout: Layout, store: str) -> DataFrame:
+    """Load one file of the stored delivery as a new version in ``store``, and return its records.
 
-    One pass writes the typed table to ``folder/status=accepted`` and the unreadable lines, with
-    their ``line_no`` and text, to ``folder/status=quarantined``.
+    One pass writes the typed table to the partition ``status=accepted`` and the unreadable lines,
+    with their ``line_no`` and text, to ``status=quarantined``.
     """
-    return _store(layout, _sort_out(layout, stored_lines(spark, data_dir, layout)), folder)
+    return _publish(layout, _sort_out(layout, stored_lines(spark, data_dir, layout)), store)
 
 
-def load_file(spark: SparkSession, path: str, layout: Layout, folder: str) -> DataFrame:
+def load_file(spark: SparkSession, path: str, layout: Layout, store: str) -> DataFrame:
     """As :func:`load_stored`, for a raw file or a folder of its parts. Lines end in LF or CRLF."""
-    line = F.regexp_replace("value", r"\r\z", "")
-    scan = spark.read.text(path, lineSep="\n").select(
-        F.when(F.col("value").endswith("\r"), line).otherwise(F.col("value")).alias("raw_line")
-    )
-    return _store(layout, in_file_order(scan, partial(_sort_out, layout)), folder)
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    scan = spark.read.text(path, lineSep="\n").select(line.alias("raw_line"))
+    return _publish(layout, in_file_order(scan, partial(_sort_out, layout)), store)
 
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that a load into ``folder`` set aside: (line_no, raw_line)."""
-    loaded = spark.read.schema("line_no bigint, raw_line string, status string").parquet(folder)
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """The lines that the last load into ``store`` set aside: (line_no, raw_line)."""
+    reader = spark.read.schema("line_no bigint, raw_line string, status string")
+    loaded = reader.parquet(storage.require_version(spark, store))
     return loaded.where(F.col("status") == QUARANTINED).drop("status")
 
 
+def load_delivered(
+    spark: SparkSession, data_dir: str, names: Sequence[str], folder: str
+) -> list[DataFrame]:
+    """Load the stored delivery's file for each of the named inputs, to a store in ``folder``."""
+    loads = [partial(load_stored, spark, data_dir, LAYOUTS[n], f"{folder}/{n}") for n in names]
+    return concurrently(spark, loads)
+
+
 def load_inputs(
     spark: SparkSession,
     input_dir: str,
@@ -67,7 +75,7 @@ def load_inputs(
     folder: str,
     layouts: Mapping[str, Layout] = LAYOUTS,
 ) -> Inputs:
-    """Load seven files from ``input_dir`` and the pairs to score, each to a table in ``folder``."""
+    """Load seven files from ``input_dir`` and the pairs to score, each to a store in ``folder``."""
     paths = {name: f"{input_dir}/{layout.file_name}" for name, layout in layouts.items()}
     paths["holdout_pairs"] = pairs_file
     loads = [
@@ -87,10 +95,9 @@ def unpack(spark: SparkSession, data_dir: str, folder: str) -> None:
     concurrently(spark, [partial(restore, layout) for layout in LAYOUTS.values()])
 
 
-def delivery_id(spark: SparkSession, data_dir: str, layouts: Iterable[Layout]) -> str:
-    """A name for the content of some delivered files, by which a repeated delivery is known."""
-    first, *others = (stored_lines(spark, data_dir, layout) for layout in layouts)
-    for lines in others:
-        first = first.unionByName(lines)
+def delivery_id(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A name for what was delivered for the named inputs, by which a repeated delivery is known."""
+    files = (stored_lines(spark, data_dir, LAYOUTS[name]) for name in names)
     checksum = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("file_name", "line_no", "raw_line"))))
-    return "delivery-{}-{}".format(*first.agg(F.count("*"), checksum).first())
+    n_lines, digest = reduce(DataFrame.union, files).agg(F.count("*"), checksum).first()
+    return f"delivery-{n_lines}-{digest}"

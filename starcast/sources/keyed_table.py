@@ -19,7 +19,8 @@ class KeyedTable:
     An upsert writes only its own rows, to a new folder, and then publishes a small commit file that
     lists the folders in force. A run that stops before that has changed nothing. Readers let later
     folders win, and once there are more than ``max_parts`` they are folded together. Nothing is
-    ever deleted, so a reader of an older commit is never disturbed.
+    ever deleted, so a reader of an older commit is never disturbed. Without ``keys``, rows are only
+    ever appended.
     """
 
     spark: SparkSession
@@ -82,6 +83,8 @@ class KeyedTable:
         """The oldest part is usually far the largest, so it is only filtered, not regrouped."""
         if not parts:
             return self.spark.createDataFrame([], schema)
+        if not self.keys:
+            return self.spark.read.schema(schema).parquet(*map(self._path, parts))
         oldest, *later = (self.spark.read.schema(schema).parquet(self._path(p)) for p in parts)
         if not later:
             return oldest

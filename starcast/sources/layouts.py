@@ -4,6 +4,8 @@ Parsing takes (line_no, raw_line) rows and keeps every one of them. It adds the
 ``status`` that says where the line goes and a ``verdict`` that says why.
 """
 
+from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from starcast.functions.json_values import parse_sealed, sealed_object, typed_value
+from starcast.functions.json_values import parse_sealed, sealed_object, typed_values
 from starcast.functions.numbers import finite
 from starcast.functions.text import decimal_number
 
@@ -24,7 +26,7 @@ HEADER_PREFIX = "user_id"
 
 
 @dataclass(frozen=True)
-class Layout:
+class Layout(ABC):
     """A raw file's name and the schema of the fields that are read from it."""
 
     file_name: str
@@ -35,9 +37,9 @@ class Layout:
         """The declared fields."""
         return StructType.fromDDL(self.schema)
 
+    @abstractmethod
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields, ``status`` and ``verdict`` to every line."""
-        raise NotImplementedError
 
     def records(self, parsed: DataFrame) -> DataFrame:
         """``line_no`` and the typed fields of the accepted lines."""
@@ -78,11 +80,21 @@ class JsonLayout(Layout):
     keys: Mapping[str, str] = field(default_factory=dict)
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        fields = self.fields
-        raw = {name: F.col("members")[self.keys.get(name, name)] for name in fields.names}
-        values = {name: typed_value(raw[name], fields[name].dataType) for name in raw}
+        names_by_type = defaultdict(list)
+        for declared in self.fields:
+            names_by_type[declared.dataType].append(declared.name)
+
+        # Fields of one type share a loop: spelled out, they make a method too long to compile.
+        members, typed, values, unusable = F.col("members"), {}, {}, []
+        for data_type, names in names_by_type.items():
+            group, keys = f"_{len(typed)}", F.lit([self.keys.get(name, name) for name in names])
+            raw = F.transform(keys, lambda key: members[key])
+            typed[group] = typed_values(raw, data_type)
+            values |= {name: F.get(group, position) for position, name in enumerate(names)}
+            lost = F.zip_with(raw, group, lambda was, now: now.isNull() & ~F.is_variant_null(was))
+            unusable.append(F.array_contains(lost, True))
+
         no_id = reduce(or_, map(F.isnull, self.ids))
-        unusable = (F.isnull(name) & ~F.is_variant_null(raw[name]) for name in raw)
         status = F.when(no_id, QUARANTINED).otherwise(ACCEPTED)
         verdict = (
             F.when(F.isnull("members"), "malformed")
@@ -90,8 +102,8 @@ class JsonLayout(Layout):
             .when(reduce(or_, unusable), "incomplete")
             .otherwise("ok")
         )
-        typed = with_json_members(lines).withColumns(values)
-        return typed.withColumns({"status": status, "verdict": verdict}).drop("members")
+        parsed = with_json_members(lines).withColumns(typed).withColumns(values)
+        return parsed.withColumns({"status": status, "verdict": verdict}).drop("members", *typed)
 
 
 def with_json_members(lines: DataFrame) -> DataFrame:

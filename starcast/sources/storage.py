@@ -1,7 +1,8 @@
-"""Shared storage: default output folders, scratch tables and small JSON documents.
+"""Shared storage: versioned outputs, scratch tables and small JSON documents.
 
 Everything goes through Hadoop's file systems, so a path may be local, on HDFS or in an object
-store, and nothing that a job needs later lives on one executor.
+store, and nothing that a job needs later lives on one executor. An output is replaced by adding a
+version to its *store*, a folder of versions: readers switch in one step, and nothing is deleted.
 """
 
 import json
@@ -27,13 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, hidden ones aside; none if it does not exist."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder, if it exists. Those starting with "_" or "." are hidden."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -80,6 +87,14 @@ def latest_version(spark: SparkSession, store: str) -> str | None:
     return next((folder for folder in folders if exists(spark, f"{folder}/{_COMPLETE}")), None)
 
 
+def require_version(spark: SparkSession, store: str) -> str:
+    """The latest version in ``store``, which must have one."""
+    folder = latest_version(spark, store)
+    if folder is None:
+        raise FileNotFoundError(f"nothing complete has been saved in {store}")
+    return folder
+
+
 def kept_version(spark: SparkSession, store: str, write: Callable[[str], object]) -> str:
     """The latest version in ``store``. Only if there is none is ``write`` called to make one."""
     folder = latest_version(spark, store)
@@ -117,16 +132,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def save_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return a scan of it."""
-    frame.write.mode("overwrite").parquet(path)
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a new path, and return a scan of it."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def publish_table(frame: DataFrame, store: str) -> DataFrame:
+    """Write a table as the new version in ``store``, and return a scan of it."""
+    with new_version(frame.sparkSession, store) as folder:
+        return write_table(frame, folder)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from a scratch table.
 
     The table cuts the lineage and outlives any executor. Unlike an RDD checkpoint it is columnar
     and has a true size, so later scans are pruned and later joins are planned on facts.
     """
-    return save_table(frame, f"{scratch_folder(frame.sparkSession)}/table")
+    return write_table(frame, f"{scratch_folder(frame.sparkSession)}/table")

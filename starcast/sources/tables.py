@@ -1,7 +1,8 @@
 """The stored Parquet tables and their declared schemas."""
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,17 +37,6 @@ SCHEMAS = {
     "json_lines": _RAW_LINE,
 }
 
-INPUT_TABLES = (
-    "train_ratings",
-    "holdout_pairs",
-    "businesses",
-    "user_profiles",
-    "checkins",
-    "tips",
-    "photos",
-    "reviews",
-)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a stored table lies: one Parquet file, or a folder of them."""
@@ -76,6 +66,13 @@ class Inputs:
     photos: DataFrame
     reviews: DataFrame
 
+    def pick(self, names: Sequence[str]) -> list[DataFrame]:
+        """The named inputs, in that order."""
+        return [getattr(self, name) for name in names]
+
+
+INPUT_TABLES = tuple(field.name for field in fields(Inputs))
+
 
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Scan the eight stored inputs."""

@@ -1,14 +1,16 @@
 """Reading stored tables as streams, and writing streams so that each batch takes effect once."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starcast.session import session_settings
 from starcast.sources import storage
 from starcast.sources.keyed_table import KeyedTable
-from starcast.sources.tables import SCHEMAS, read_table, table_path
+from starcast.sources.tables import read_table, table_path
 
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP: Mapping[str, object] = {"availableNow": True}
@@ -23,37 +25,54 @@ _ON_DISK_STATE = {
 }
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
-    """A stored table as a stream of several batches.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Columns of a stored table as a stream of several batches.
 
-    A table of many files is read where it lies, and files that are added later are picked up. One
-    of too few files is split once into ``folder``, where a restarted stream finds the same pieces.
+    A table that is a folder is read where it lies, and files that are added to it later are picked
+    up. A single file is split once into ``folder``, where a restarted stream finds the same pieces.
     """
-    table, source = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files < MIN_BATCHES or storage.exists(spark, f"{folder}/input/{name}"):
-        pieces = table.repartition(MIN_BATCHES)
-        source = storage.kept_version(spark, f"{folder}/input/{name}", pieces.write.parquet)
-        n_files = MIN_BATCHES
-    per_batch = min(math.ceil(n_files / MIN_BATCHES), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+    table, source = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+
+    def split(target: str) -> None:
+        piece = math.ceil(table.count() / MIN_BATCHES)
+        table.write.option("maxRecordsPerFile", piece).parquet(target)
+
+    if storage.is_file(spark, source):
+        source = storage.kept_version(spark, f"{folder}/input/{name}", split)
+    n_files = len(spark.read.schema(table.schema).parquet(source).inputFiles())
+    per_batch = min(max(math.ceil(n_files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(source)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row within each Arrow batch.
+
+    Streaming ``dropDuplicates`` shuffles every copy, so a flood of one row would reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start(writer: DataStreamWriter, folder: str, trigger: Mapping) -> StreamingQuery:
     """Start a query, or resume it, with its checkpoint beside its output in ``folder``."""
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-def _keep_state_on_disk(spark: SparkSession) -> None:
-    """Use RocksDB for streaming state, unless the session has chosen a store.
+def _state_settings(spark: SparkSession) -> Mapping[str, str]:
+    """RocksDB for streaming state, unless the session has chosen a store.
 
     Rows may come any time late, so no watermark can expire state, and it must be able to outgrow
     the executors' memory.
     """
-    if spark.conf.get(_STATE_STORE, None) is None:
-        for key, value in _ON_DISK_STATE.items():
-            spark.conf.set(key, value)
+    return {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK_STATE
 
 
 def upsert_into(
@@ -63,7 +82,6 @@ def upsert_into(
     after_batch: Callable[[str], None] = lambda change_id: None,
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate, writing only the keys that a batch changed."""
-    _keep_state_on_disk(table.spark)
     table.create(aggregate.schema)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
@@ -76,7 +94,8 @@ def upsert_into(
         after_batch(change_id)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(apply)
-    return start(writer, table.folder, trigger)
+    with session_settings(table.spark, _state_settings(table.spark)):
+        return start(writer, table.folder, trigger)
 
 
 def append_to(folder: str, rows: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:

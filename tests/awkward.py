@@ -17,7 +17,7 @@ COUNTERS = ["useful", "funny", "cool", "fans"] + [
     f"compliment_{kind}"
     for kind in "hot more profile cute list note plain cool funny writer photos".split()
 ]
-DATES = ["2020-02-29", "2020-2-9", "2022-04-02", "2021-02-30", "2019", "2019/03/01", "", "0000-01-01"]
+DATES = ["2020-02-29", "2020-2-9", "2022-04-02", "2021-02-30", "2019", "2019/03/01", "", "0000-1-1"]
 DATES += ["2019-03-01 08:15:00", " 2019-03-01", "2019-03-01\n", "0001-1-1", "2010-10-10", None]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
@@ -92,12 +92,15 @@ def awkward_tables(seed=7):
         }
         text = json.dumps(damaged, ensure_ascii=rng.random() < 0.5)
         twice = '{"business_id": 1, "user_id": "first", ' + text[1:]
-        return mostly(text, [text[:-3], "", "[]", "null", f" {text}\t", text + "x", text * 2, twice])
+        broken = [text[:-3], "", "[]", "null", f" {text}\t", text + "x", text * 2, twice]
+        return mostly(text, broken)
 
     def csv_line():
-        third = mostly("4.0", ["5", " 2e0 ", "+.5", "4f", "NaN", '"3"', "", "1e999", "3,web", "٣"], 0.6)
+        unusual = ["5", " 2e0 ", "+.5", "4f", "NaN", '"3"', "", "1e999", "3,web", "٣"]
+        third = mostly("4.0", unusual, 0.6)
         text = ",".join([*pair().values(), third]).replace("\n", "")
-        return mostly(text, ["user_id,business_id,stars", "", "  ", "cut", "new,pair", ",", "n,b0,1"])
+        others = ["user_id,business_id,stars", "", "  ", "cut", "new,pair", ",", "n,b0,1"]
+        return mostly(text, others)
 
     ratings = [{**pair(), "stars": stars()} for _ in range(1200)]
     ratings += [

@@ -6,8 +6,10 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from starcast.definitions import definition
+from starcast.sources import storage
 from starcast.sources.tables import SCHEMAS, table_path
 
 RATING_SCHEMA = SCHEMAS["train_ratings"]
@@ -73,7 +75,7 @@ def _close(actual, expected, tolerance):
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
-    """Compare two results, or lists of tuples, in any row order; exact values decide the pairing."""
+    """Compare two results, or lists of tuples, in any order; rows pair up by their non-floats."""
 
     def in_order(result):
         rows = result if isinstance(result, list) else rows_of(result)
@@ -93,19 +95,6 @@ def assert_as_defined(result, data_dir, name):
     assert_same_rows(actual, expected)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -120,8 +109,20 @@ def stopping(monkeypatch, owner, name, when=lambda *args: True, after=False):
             return original(*args)
         if after:
             original(*args)
-        raise Stopped(name)
+        raise Stopped(f"stopped in {name}")
 
     with monkeypatch.context() as patch:
         patch.setattr(owner, name, stop)
         yield
+
+
+@contextmanager
+def stopping_at_commit(monkeypatch, change, after=False):
+    """Expect the block to be stopped just before, or just after, a table commits ``change``."""
+
+    def commits(spark, path, document):
+        return f"-{change}" in path.rpartition("/")[2]
+
+    with stopping(monkeypatch, storage, "publish_json", commits, after):
+        with pytest.raises(Exception, match="stopped in publish_json"):
+            yield

@@ -6,6 +6,7 @@ import pytest
 from starcast.operators.embedding import CategoryEmbedding, fit_embedding
 from starcast.operators.nearest import nearest_neighbours
 from starcast.plans import categories
+from starcast.sources.storage import require_version
 from starcast.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import as_rows
@@ -14,14 +15,16 @@ from tests.support import assert_same_rows, defined, rows_of, write_tables
 
 def businesses_with(folder, *lists):
     rows = [
-        {"line_no": n, "business_id": f"b{n}", "categories": text} for n, text in enumerate(lists, 1)
+        {"line_no": number, "business_id": f"b{number}", "categories": text}
+        for number, text in enumerate(lists, 1)
     ]
     return write_tables(folder, businesses=rows)
 
 
 def test_vocabulary_and_indicator_matrix_agree_with_the_records(spark, data_dir):
     listed = defined(data_dir, "listed_categories")
-    usage = listed.group_by("category").aggregate([([], "count_all"), ("business_id", "count_distinct")])
+    counts = [([], "count_all"), ("business_id", "count_distinct")]
+    usage = listed.group_by("category").aggregate(counts)
     vocabulary = categories.category_vocabulary(spark, data_dir).toArrow()
     assert_same_rows(vocabulary.drop_columns("column_no"), usage)
 
@@ -40,8 +43,8 @@ def test_saved_components_are_described_and_applied_to_the_delivery(spark, data_
     indicators, loadings, variances = brute_force.principal_components(data_dir)
     means = indicators.mean()
     expected = [
-        (index + 1, name, loading, means[name], variances[index], variances[index] / variances.sum())
-        for index, score in enumerate(loadings)
+        (number, name, loading, means[name], variance, variance / variances.sum())
+        for number, (score, variance) in enumerate(zip(loadings, variances), 1)
         for name, loading in loadings[score].items()
     ]
     assert_same_rows(categories.category_components(spark, data_dir, str(tmp_path)), expected)
@@ -80,7 +83,8 @@ def test_data_without_variance_can_be_fitted_saved_and_applied(spark, tmp_path,
     data = businesses_with(tmp_path / "data", *lists)
     assert categories.category_components(spark, data, f"{tmp_path}/saved").isEmpty()
     unseen = spark.createDataFrame([("b", "Zoo")], "business_id string, categories string")
-    embedded = CategoryEmbedding.load(spark, f"{tmp_path}/saved").transform(unseen)
+    saved = require_version(spark, f"{tmp_path}/saved")
+    embedded = CategoryEmbedding.load(spark, saved).transform(unseen)
     assert rows_of(embedded) == [("b", 1, *[0.0] * 8)]
 
 

@@ -13,7 +13,7 @@ def test_predict_and_evaluate_files_with_other_names_and_keys(tmp_path, capsys):
     businesses = [{"business_id": "good", "grade": 5}, {"business_id": "bad", "grade": 1}]
     businesses += [{"business_id": "new", "grade": 5}]
     ratings = [f"u{n},{business}" for n in range(8) for business in ("good,5", "bad,1")]
-    files = {name: [] for name in ("user.json", "checkin.json", "tip.json", "photo.json", "review.json")}
+    files = {f"{name}.json": [] for name in ("user", "checkin", "tip", "photo", "review")}
     files["business.json"] = map(json.dumps, businesses)
     files["history.csv"] = ["user_id,business_id,stars", *ratings]
     files["asked.csv"] = ["user_id,business_id,stars", "u1,bad,1", "stranger,good,3"]
@@ -24,7 +24,8 @@ def test_predict_and_evaluate_files_with_other_names_and_keys(tmp_path, capsys):
     names = ["--file", "train_ratings=history.csv", "--key", "stars=grade"]
     main(["predict", str(tmp_path), pairs, output, *names, "--set", "n_trees=2"])
     (written,) = (tmp_path / "out").glob("*.csv")
-    assert written.read_text() == "user_id, business_id, prediction\nu1,bad,1.0\nstranger,good,5.0\n"
+    lines = ["user_id, business_id, prediction", "u1,bad,1.0", "stranger,good,5.0"]
+    assert written.read_text().splitlines() == lines
 
     main(["evaluate", output, pairs])
     assert capsys.readouterr().out.splitlines() == [
@@ -54,7 +55,7 @@ def test_a_job_runs_by_name(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["cold_start_ids", "data", "--saved", "model"], ["predict_ratings", "data", "--set", "trees=1"]],
+    [["cold_start_ids", "data", "--saved", "m"], ["predict_ratings", "data", "--set", "trees=1"]],
 )
 def test_options_that_would_have_no_effect_are_refused(arguments):
     with pytest.raises(SystemExit, match="unknown"):

@@ -1,18 +1,9 @@
 """Id codes are dense, stable and reversible."""
 
-import pytest
-
 from starcast.plans import rating_matrix, updates
+from starcast.session import session_settings
 from starcast.sources import storage
-from tests.support import (
-    Stopped,
-    assert_same_rows,
-    defined,
-    rows_of,
-    run_sql,
-    session_settings,
-    stopping,
-)
+from tests.support import assert_same_rows, defined, rows_of, run_sql, stopping_at_commit
 
 
 def assert_dense(codes):
@@ -39,14 +30,12 @@ def test_ratings_survive_encoding_and_decoding(spark, data_dir, tmp_path):
     decoded = rating_matrix.encoded_ratings(spark, data_dir, str(tmp_path))
     original = run_sql(data_dir, "FROM train_ratings")
     assert_same_rows(decoded.select(original.column_names), original)
-    assert spark.read.parquet(f"{tmp_path}/ratings").columns == ["line_no", "uid", "bid", "stars"]
+    saved = storage.require_version(spark, str(tmp_path))
+    assert spark.read.parquet(f"{saved}/ratings").columns == ["line_no", "uid", "bid", "stars"]
 
 
 def test_new_ids_continue_the_codes_even_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
-    def commits_delivery(spark, path, document):
-        return "-delivery-" in path
-
-    with stopping(monkeypatch, storage, "publish_json", commits_delivery), pytest.raises(Stopped):
+    with stopping_at_commit(monkeypatch, "delivery"):
         updates.extend_id_codes(spark, data_dir, str(tmp_path))
     extended = rows_of(updates.extend_id_codes(spark, data_dir, str(tmp_path)))
 

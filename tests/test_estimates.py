@@ -12,7 +12,8 @@ def test_heavy_ids_are_all_found_and_no_light_one_is(spark, data_dir):
     found = {row[:3]: row[3:] for row in rows_of(audits.heavy_ids(spark, data_dir))}
     for table in ("train_ratings", "reviews", "tips"):
         for side in ("user", "business"):
-            counts = rows_of(run_sql(data_dir, f"SELECT {side}_id, count(*) FROM {table} GROUP BY 1"))
+            exact = f"SELECT {side}_id, count(*) FROM {table} GROUP BY 1"
+            counts = rows_of(run_sql(data_dir, exact))
             total = sum(n for _, n in counts)
             for id_, n in counts:
                 reported = found.pop((table, side, id_), None)

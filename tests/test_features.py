@@ -1,5 +1,6 @@
 """The feature tables, the design matrices and their statistics against pandas."""
 
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from starcast.operators.feature_stats import correlations
 from starcast.operators.matrix import FEATURES, MEASUREMENTS
 from starcast.plans import feature_checks, features, rating_matrix
+from starcast.session import session_settings
 from tests.brute_force import as_rows, design_matrix, embedding
 from tests.support import assert_same_rows, defined, numbered, rows_of, write_tables
 
@@ -81,6 +83,15 @@ def test_an_extreme_rating_does_not_disturb_its_own_leave_one_out_mean(spark, tm
     assert rows_of(means.where("line_no = 1")) == [(1, "u", "a", 2, 2.5, 0, None)]
 
 
+def test_history_follows_the_times_as_written_in_any_zone(spark, tmp_path):
+    skipped_by_summer_time = datetime(2021, 3, 14, 2, 30)
+    moments = [skipped_by_summer_time, datetime(2021, 3, 14, 3, 15), datetime(2021, 3, 14, 3, 30)]
+    reviews = [(f"r{n}", "u", "b", 3.0, 0, 0, 0, moment) for n, moment in enumerate(moments)]
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        history = features.point_in_time_features(spark, write_tables(tmp_path, reviews=reviews))
+        assert_same_rows(history.select("review_id", "u_prior_n"), [(f"r{n}", n) for n in range(3)])
+
+
 def test_summary(spark, data_dir):
     matrix = present(data_dir, "train_ratings")
     expected = [
@@ -122,7 +133,8 @@ def test_correlations(spark, data_dir):
 def test_correlations_see_only_the_rows_that_have_both_features(spark):
     rows = [(1e9 + n / 8, -float(n), 0.1) for n in range(99)] + [(1e18, None, 7.0)]
     found = correlations(spark.createDataFrame(rows, "a double, b double, c double"), list("abc"))
-    assert_same_rows(found, [("a", "b", 99, -1.0), ("a", "c", 100, 1.0), ("b", "c", 99, None)], 1e-7)
+    expected = [("a", "b", 99, -1.0), ("a", "c", 100, 1.0), ("b", "c", 99, None)]
+    assert_same_rows(found, expected, tolerance=1e-7)
 
 
 def test_statistics_of_an_empty_matrix_still_list_every_feature(spark, empty_dir):

@@ -26,6 +26,11 @@ def test_categories_split_at_comma_and_space_only(spark):
     check(spark, "string", text.split_categories("x"), cases)
 
 
+def test_a_category_matches_only_whole_and_verbatim(spark):
+    cases = [("Cafes, Tea", 1), ("Teahouses, tea", 0), ("Cafes,Tea", 0), (None, 0)]
+    check(spark, "string", text.has_category("x", "Tea"), cases)
+
+
 def test_friend_lists_lose_blanks_repeats_and_their_owner(spark):
     cases = [(None, []), ("None", []), (" a ,me,, a,\tb,none,", ["a", "\tb", "none"])]
     check(spark, "string", text.split_friends("x", F.lit("me")), cases)

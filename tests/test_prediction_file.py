@@ -37,7 +37,8 @@ def test_several_files_continue_one_another(spark, tmp_path):
 
 
 def test_unwritable_rows_are_set_aside_and_an_empty_output_is_a_header(spark, tmp_path):
-    path, rows = f"{tmp_path}/out", numbered([("a,b", "c", 1.0), ("a", "b\n", 2.0), ("\r", "", 3.0)])
+    path = f"{tmp_path}/out"
+    rows = numbered([("a,b", "c", 1.0), ("a", "b\n", 2.0), ("\r", "", 3.0)])
     prediction_file.write_predictions(spark.createDataFrame(rows, SCHEMA), path)
     assert_same_rows(prediction_file.read_set_aside(spark, path), rows)
     assert prediction_file.read_predictions(spark, path).isEmpty()
@@ -47,6 +48,14 @@ def test_unwritable_rows_are_set_aside_and_an_empty_output_is_a_header(spark, tm
     assert prediction_file.read_set_aside(spark, path) is None
 
 
+@pytest.mark.parametrize("target", [".", "notes.csv"])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.csv").write_text("keep")
+    with pytest.raises(FileExistsError):
+        prediction_file.write_predictions(spark.createDataFrame([], SCHEMA), str(tmp_path / target))
+    assert (tmp_path / "notes.csv").read_text() == "keep"
+
+
 def test_files_are_judged_line_by_line(spark, tmp_path):
     made = ["u3,b1,4.0", "u9,b1,0.2", "u1,b9,5.7", "u2,b3,4.0", "u2,b4,1.0", "u3,B1,3.5", "a,b,NaN"]
     asked = ["u3,b1,4", "u9,b1,2", "u1,b9,3", "u2,b3,1", "u2,b4,5", "u3,b1,4", "a,b,1", "c,d,1"]

@@ -10,7 +10,7 @@ import pytest
 from starcast.operators.factors import FactorModel, fit_factors
 from starcast.operators.recommend import recommend
 from starcast.plans import recommenders
-from starcast.sources.storage import materialize
+from starcast.sources.storage import materialize, require_version
 from tests.support import (
     assert_as_defined,
     assert_same_rows,
@@ -72,11 +72,13 @@ def parameters(table):
 
 def test_factor_predictions_follow_the_saved_model_and_beat_the_mean(spark, sample_dir, tmp_path):
     predictions = recommenders.factor_predictions(spark, sample_dir, str(tmp_path))
-    model = FactorModel.load(spark, str(tmp_path))
-    users, businesses, unknown = parameters(model.users), parameters(model.businesses), (0, np.zeros(8))
+    model = FactorModel.load(spark, require_version(spark, str(tmp_path)))
+    users, businesses = parameters(model.users), parameters(model.businesses)
+    unknown = 0, np.zeros(8)
     expected, errors = [], []
     for line_no, user, business, stars in rows_of(run_sql(sample_dir, "FROM holdout_pairs")):
-        (user_bias, tastes), (bias, traits) = users.get(user, unknown), businesses.get(business, unknown)
+        user_bias, tastes = users.get(user, unknown)
+        bias, traits = businesses.get(business, unknown)
         score = float(np.clip(model.mean + user_bias + bias + tastes @ traits, 1, 5))
         expected.append((line_no, user, business, user in users, business in businesses, score))
         errors += [] if stars is None else [(score - stars, model.mean - stars)]
@@ -97,6 +99,13 @@ def test_factors_find_tastes_that_biases_cannot(spark):
     assert np.sqrt(np.mean((held_out.prediction - held_out.stars) ** 2)) < 0.4
 
 
+def test_an_absurd_rating_does_not_break_the_factors(spark, tmp_path):
+    ratings = numbered([("u", "a", 1e30), ("u", "b", -1e30), ("v", "a", 3.0), ("w", "b", 3.0)])
+    data = write_tables(tmp_path, train_ratings=ratings, holdout_pairs=ratings)
+    predictions = recommenders.factor_predictions(spark, data)
+    assert predictions.where("prediction BETWEEN 1 AND 5").count() == 4
+
+
 def test_factors_need_a_rating(spark, empty_dir):
     with pytest.raises(ValueError, match="no rating"):
         recommenders.factor_predictions(spark, empty_dir)
@@ -122,7 +131,8 @@ def assert_best_unrated(found, model, rated, k):
 def test_recommendations_are_the_best_unrated_by_the_saved_model(spark, data_dir, tmp_path):
     found = recommenders.recommend_top_businesses(spark, data_dir, str(tmp_path))
     rated = set(rows_of(run_sql(data_dir, "SELECT user_id, business_id FROM train_ratings")))
-    assert_best_unrated(found, FactorModel.load(spark, f"{tmp_path}/model"), rated, 10)
+    model = FactorModel.load(spark, require_version(spark, str(tmp_path)))
+    assert_best_unrated(found, model, rated, 10)
 
 
 @pytest.mark.parametrize("shortlist_size", [3, 40])
@@ -130,7 +140,9 @@ def test_recommendations_reach_beyond_the_shortlist(spark, shortlist_size):
     rng = np.random.default_rng(6)
 
     def table(key, size):
-        rows = [(str(n), rng.normal(), rng.normal(0, rng.random(), 4).tolist()) for n in range(size)]
+        rows = [
+            (str(n), rng.normal(), rng.normal(0, rng.random(), 4).tolist()) for n in range(size)
+        ]
         return materialize(spark.createDataFrame(rows, [key, "bias", "factors"]))
 
     model = FactorModel(3.0, 4, table("user_id", 80), table("business_id", 300))

@@ -43,7 +43,7 @@ def test_only_the_hot_key_is_found(frame):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, frame, how):
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("x", 4)], "key string, v int")
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("x", 4)], ["key", "value"])
     assert_same_rows(skew.lookup(frame, table, ["key"], how), frame.join(table, "key", how))
 
 

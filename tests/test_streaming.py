@@ -5,10 +5,16 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from starcast.sources import storage
 from starcast.sources.keyed_table import KeyedTable
 from starcast.streaming import jobs
-from tests.support import arrow_table, assert_as_defined, assert_same_rows, defined, rows_of, stopping
+from tests.support import (
+    arrow_table,
+    assert_as_defined,
+    assert_same_rows,
+    defined,
+    rows_of,
+    stopping_at_commit,
+)
 
 
 @pytest.mark.parametrize(
@@ -16,19 +22,18 @@ from tests.support import arrow_table, assert_as_defined, assert_same_rows, defi
     [
         "stream_ingest_ratings",
         "stream_business_activity",
+        "stream_user_activity",
         "stream_latest_user_profiles",
         "stream_monthly_reviews",
         "stream_error_histogram",
     ],
 )
-def test_stops_around_a_commit_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
-    def commits_second_batch(spark, path, document):
-        return path.endswith("-batch-1.json")
-
+def test_stops_around_a_commit_lose_and_repeat_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     job = getattr(jobs, name)
     for after in (False, True):
-        stop = stopping(monkeypatch, storage, "publish_json", commits_second_batch, after)
-        with stop, pytest.raises(Exception, match="Stopped"):
+        with stopping_at_commit(monkeypatch, "batch-1", after):
             job(spark, awkward_dir, str(tmp_path))
         assert not spark.streams.active
     assert_as_defined(job(spark, awkward_dir, str(tmp_path)), awkward_dir, name)

@@ -7,26 +7,22 @@ import pytest
 
 from starcast.operators.records import PAIR
 from starcast.plans import updates
-from starcast.sources import storage
 from starcast.sources.keyed_table import KeyedTable
 from tests.support import (
-    Stopped,
     assert_as_defined,
     assert_same_rows,
     numbered,
-    stopping,
+    stopping_at_commit,
     write_tables,
 )
 
 
-def commits_delivery(spark, path, document):
-    return "-delivery-" in path
-
-
 def test_a_table_follows_its_upserts_through_folding(spark, tmp_path):
-    table, expected, rng = KeyedTable(spark, str(tmp_path), ["key"], max_parts=3), {}, random.Random(3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=3)
+    expected, rng = {}, random.Random(3)
     for number, size in enumerate([4000, 5, 5, 5, 0, 3000, 5]):
-        change = {key: rng.choice([None, rng.random()]) for key in rng.sample(range(size + 3), size)}
+        keys = rng.sample(range(size + 3), size)
+        change = {key: rng.choice([None, rng.random()]) for key in keys}
         rows = spark.createDataFrame(list(change.items()), "key int, value double").coalesce(1)
         table.upsert(rows, f"change-{number}")
         table.upsert(rows.selectExpr("key", "0D AS value"), f"change-{number}")
@@ -38,15 +34,20 @@ def test_a_table_follows_its_upserts_through_folding(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["upsert_business_profiles", "upsert_user_profiles", "merge_ratings", "refresh_business_activity"],
+    [
+        "upsert_business_profiles",
+        "upsert_user_profiles",
+        "merge_ratings",
+        "refresh_business_activity",
+        "refresh_user_activity",
+    ],
 )
 def test_stops_before_and_after_the_commit_change_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, name
 ):
     job = getattr(updates, name)
     for after in (False, True):
-        stop = stopping(monkeypatch, storage, "publish_json", commits_delivery, after)
-        with stop, pytest.raises(Stopped):
+        with stopping_at_commit(monkeypatch, "delivery", after):
             job(spark, awkward_dir, str(tmp_path))
     assert_as_defined(job(spark, awkward_dir, str(tmp_path)), awkward_dir, name)
 
@@ -61,7 +62,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_deliveries_build_on_each_other
 
     first, second = delivery("first", "u,a,3", "u,c,4"), delivery("second", "u,c,5", "u,b,2")
     output = f"{tmp_path}/table"
-    with stopping(monkeypatch, storage, "publish_json", commits_delivery), pytest.raises(Stopped):
+    with stopping_at_commit(monkeypatch, "delivery"):
         updates.merge_ratings(spark, first, output)
     table = KeyedTable(spark, output, PAIR)
     assert_same_rows(table.read().select("business_id", "stars"), [("a", 1.0), ("b", 2.0)])
