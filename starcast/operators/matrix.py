@@ -1,6 +1,6 @@
 """The design matrix: every pair joined to the codes and features of its user and its business."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,52 +27,62 @@ FEATURES = [*CODES, *MEASUREMENTS]
 LABEL = "star"
 
 
+def _with_codes(table: DataFrame, codes: DataFrame, side: str) -> DataFrame:
+    profiled = table.withColumn(f"{side}_profiled", F.lit(True))
+    return dictionary(codes, side).join(profiled, SIDES[side], "full")
+
+
+def _user_table(inputs: Inputs, codes: DataFrame) -> DataFrame:
+    return _with_codes(features.user_features(*inputs.pick(features.USER_SOURCES)), codes, "user")
+
+
+def _business_table(inputs: Inputs, codes: DataFrame, embedding: CategoryEmbedding) -> DataFrame:
+    table = features.business_features(*inputs.pick(features.BUSINESS_SOURCES), embedding)
+    return _with_codes(table, codes, "business")
+
+
 @dataclass(frozen=True)
 class FeatureTables:
-    """The saved id codes and feature tables: all that is needed to describe any pair."""
+    """The code and features of every id that has either: all that describes any pair.
+
+    ``folder`` holds both tables, and the dictionaries and the category embedding behind them.
+    """
 
     folder: str
-    codes: DataFrame
     users: DataFrame
     businesses: DataFrame
 
     @classmethod
     def build(cls, inputs: Inputs, folder: str) -> "FeatureTables":
-        """Write the three tables, side by side, and the category embedding to a new folder."""
+        """Compute everything from ``inputs`` and write it to a new folder."""
         ratings, pairs = inputs.train_ratings, inputs.holdout_pairs
         spark = ratings.sparkSession
-
-        def codes() -> DataFrame:
-            return write_table(build_codes(ratings, pairs), f"{folder}/codes")
-
-        def users() -> DataFrame:
-            table = features.user_features(*inputs.pick(features.USER_SOURCES))
-            return write_table(table, f"{folder}/users")
-
-        def businesses() -> DataFrame:
-            embedding = fit_embedding(inputs.businesses)
-            embedding.save(spark, f"{folder}/embedding")
-            table = features.business_features(*inputs.pick(features.BUSINESS_SOURCES), embedding)
-            return write_table(table, f"{folder}/businesses")
-
-        return cls(folder, *concurrently(spark, [codes, users, businesses]))
+        first = [
+            lambda: write_table(build_codes(ratings, pairs), f"{folder}/codes"),
+            lambda: fit_embedding(inputs.businesses),
+        ]
+        codes, embedding = concurrently(spark, first)
+        then = [
+            lambda: write_table(_user_table(inputs, codes), f"{folder}/users"),
+            lambda: write_table(_business_table(inputs, codes, embedding), f"{folder}/businesses"),
+            lambda: embedding.save(spark, f"{folder}/embedding"),
+        ]
+        users, businesses, _ = concurrently(spark, then)
+        return cls(folder, users, businesses)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureTables":
         """Scan the tables that :meth:`build` wrote."""
-        names = ("codes", "users", "businesses")
-        return cls(folder, *(spark.read.parquet(f"{folder}/{name}") for name in names))
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("users", "businesses"))
+        return cls(folder, *tables)
 
     def recomputed(self, inputs: Inputs) -> "FeatureTables":
         """The features of newer inputs, under the codes and embedding that a model knows."""
-        embedding = CategoryEmbedding.load(self.codes.sparkSession, f"{self.folder}/embedding")
-        users = features.user_features(*inputs.pick(features.USER_SOURCES))
-        businesses = features.business_features(*inputs.pick(features.BUSINESS_SOURCES), embedding)
-        return replace(self, users=users, businesses=businesses)
-
-    def _side(self, side: str, table: DataFrame) -> DataFrame:
-        profiled = table.withColumn(f"{side}_profiled", F.lit(True))
-        return dictionary(self.codes, side).join(profiled, SIDES[side], "full")
+        spark = self.users.sparkSession
+        codes = spark.read.parquet(f"{self.folder}/codes")
+        embedding = CategoryEmbedding.load(spark, f"{self.folder}/embedding")
+        tables = _user_table(inputs, codes), _business_table(inputs, codes, embedding)
+        return FeatureTables(self.folder, *tables)
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the 51 features, ``user_profiled`` and ``business_profiled`` to every row.
@@ -80,10 +90,8 @@ class FeatureTables:
         An id without a code has a null code, and one without a profile has null in all its other
         features. No row is dropped or multiplied.
         """
-        users = self._side("user", self.users)
-        businesses = self._side("business", self.businesses)
         flags = [f"{side}_profiled" for side in SIDES]
-        return lookup_both_sides(pairs, users, businesses).fillna(False, flags)
+        return lookup_both_sides(pairs, self.users, self.businesses).fillna(False, flags)
 
     def scoring_matrix(self, pairs: DataFrame) -> DataFrame:
         """``line_no``, both ids and the 51 features of every pair."""

@@ -27,6 +27,9 @@ MAX_HOT_KEYS = 256
 PIECES_PER_PARTITION = 8
 ROWS_PER_TILE = 128
 
+# A table this many times larger than the rows looked up in it is filtered before it is shuffled.
+FEW_ROWS_RATIO = 100
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -106,6 +109,8 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the salted copies of the table")
+    if input_bytes(table) > FEW_ROWS_RATIO * input_bytes(rows) and _will_be_broadcast(rows):
+        table = table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
     if _is_small(rows) or _will_be_broadcast(table):
         hot = HotKeys()
     hot = find_hot_keys(rows, keys) if hot is None else hot

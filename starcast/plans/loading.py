@@ -12,7 +12,7 @@ from starcast.operators.records import PAIR, union_all
 from starcast.operators.skew import lookup
 from starcast.session import concurrently
 from starcast.sources import layouts
-from starcast.sources.delivery import line_table, load_stored, stored_lines
+from starcast.sources.delivery import load_stored
 from starcast.sources.storage import materialize, output_folder, publish_table
 from starcast.sources.tables import read_table
 
@@ -66,12 +66,10 @@ def load_activity_json(spark: SparkSession, data_dir: str, output: str | None =
 def validate_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each file's lines by verdict, and write every faulty line to a report."""
     known = layouts.LAYOUTS.values()
-    judged = [layout.parse(stored_lines(spark, data_dir, layout)) for layout in known]
-    for table in ("csv_lines", "json_lines"):
-        expected = [layout.file_name for layout in known if line_table(layout) == table]
-        strays = read_table(spark, data_dir, table).where(~F.col("file_name").isin(expected))
-        judged.append(strays.withColumn("verdict", F.lit("unknown_file")))
-
+    judged = [
+        layouts.judge_csv_lines(read_table(spark, data_dir, "csv_lines"), known),
+        layouts.judge_json_lines(read_table(spark, data_dir, "json_lines"), known),
+    ]
     faulty = ~F.col("verdict").isin("ok", "header")
     evidence = F.when(faulty, F.col("raw_line")).alias("raw_line")
     lines = materialize(

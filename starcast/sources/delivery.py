@@ -1,5 +1,6 @@
 """Loading a delivery: the eight raw files, in a folder or stored line by line in two tables."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -13,15 +14,17 @@ from starcast.sources.layouts import DROPPED, LAYOUTS, QUARANTINED, CsvLayout, L
 from starcast.sources.tables import Inputs, read_table
 
 
-def line_table(layout: Layout) -> str:
-    """The stored table that holds the lines of a file."""
-    return "csv_lines" if isinstance(layout, CsvLayout) else "json_lines"
-
-
-def stored_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """One file of the stored delivery: (line_no, file_name, raw_line)."""
-    lines = read_table(spark, data_dir, line_table(layout))
-    return lines.where(F.col("file_name") == layout.file_name)
+def stored_lines(spark: SparkSession, data_dir: str, *layouts: Layout) -> DataFrame:
+    """The lines of some files of the stored delivery: (line_no, file_name, raw_line)."""
+    wanted = defaultdict(list)
+    for layout in layouts:
+        table = "csv_lines" if isinstance(layout, CsvLayout) else "json_lines"
+        wanted[table].append(layout.file_name)
+    scans = (
+        read_table(spark, data_dir, table).where(F.col("file_name").isin(names))
+        for table, names in wanted.items()
+    )
+    return reduce(DataFrame.union, scans)
 
 
 def _sort_out(layout: Layout, lines: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def unpack(spark: SparkSession, data_dir: str, folder: str) -> None:
 
 def delivery_id(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
     """A name for what was delivered for the named inputs, by which a repeated delivery is known."""
-    files = (stored_lines(spark, data_dir, LAYOUTS[name]) for name in names)
+    lines = stored_lines(spark, data_dir, *(LAYOUTS[name] for name in names))
     checksum = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("file_name", "line_no", "raw_line"))))
-    n_lines, digest = reduce(DataFrame.union, files).agg(F.count("*"), checksum).first()
+    n_lines, digest = lines.agg(F.count("*"), checksum).first()
     return f"delivery-{n_lines}-{digest}"

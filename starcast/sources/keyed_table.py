@@ -1,6 +1,7 @@
 """Upserts on plain Parquet that happen completely or not at all, and never twice."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -30,46 +31,62 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self._is_committed(0)
 
     def has(self, change_id: str) -> bool:
         """Whether the change of this name has been applied."""
-        return any(name.partition("-")[2] == f"{change_id}.json" for name in self._commits())
+        if storage.exists(self.spark, self._receipt(change_id)):
+            return True
+        return self.exists() and self._head()["change"] == change_id
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""
         if not self.exists():
-            self._commit(0, "created", schema, [])
+            self._commit(None, "created", schema, [])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self._commits()
-        if not commits:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been committed in {self.folder}")
-        state = self._state(commits[-1])
-        return self._merged(state["parts"], StructType.fromJson(state["schema"]))
+        head = self._head()
+        return self._merged(head["parts"], StructType.fromJson(head["schema"]))
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Insert or replace ``rows``, one per key. A change that has been applied is skipped."""
-        commits = self._commits()
+        head = self._head() if self.exists() else None
         if self.has(change_id):
             return
-        parts = [*(self._state(commits[-1])["parts"] if commits else []), self._write(rows)]
+        parts = [*(head["parts"] if head else []), self._write(rows)]
         if len(parts) > self.max_parts:
             parts = self._folded(parts, rows.schema)
-        self._commit(len(commits), change_id, rows.schema, parts)
-
-    def _commits(self) -> list[str]:
-        return storage.list_names(self.spark, f"{self.folder}/commits")
-
-    def _state(self, commit: str) -> dict:
-        return storage.read_json(self.spark, f"{self.folder}/commits/{commit}")
-
-    def _commit(self, number: int, change_id: str, schema: StructType, parts: list[str]) -> None:
-        if len(self._commits()) != number:
-            raise RuntimeError(f"another writer has changed {self.folder}")
-        path = f"{self.folder}/commits/{number:010d}-{change_id}.json"
-        storage.publish_json(self.spark, path, {"schema": schema.jsonValue(), "parts": parts})
+        self._commit(head, change_id, rows.schema, parts)
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/commits/{number:010d}.json"
+
+    def _receipt(self, change_id: str) -> str:
+        return f"{self.folder}/applied/{change_id}"
+
+    def _is_committed(self, number: int) -> bool:
+        return storage.exists(self.spark, self._commit_path(number))
+
+    def _head(self) -> dict:
+        """The last commit. It is found by bisection, as a stream makes too many to list."""
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, key=lambda number: not self._is_committed(number))
+        return storage.read_json(self.spark, self._commit_path(count - 1))
+
+    def _commit(self, head: dict | None, change: str, schema: StructType, parts: list[str]) -> None:
+        """Publish the next commit, which fails if another writer has. A change is known from the
+        last commit, and gets a receipt before it stops being the last.
+        """
+        if head and not storage.exists(self.spark, self._receipt(head["change"])):
+            storage.publish_json(self.spark, self._receipt(head["change"]), head["number"])
+        number = head["number"] + 1 if head else 0
+        commit = {"number": number, "change": change, "schema": schema.jsonValue(), "parts": parts}
+        storage.publish_json(self.spark, self._commit_path(number), commit)
 
     def _path(self, part: str) -> str:
         return f"{self.folder}/parts/{part}"
@@ -97,7 +114,9 @@ class KeyedTable:
         return untouched.unionByName(changed).select(*schema.names)
 
     def _folded(self, parts: list[str], schema: StructType) -> list[str]:
-        """Fold the later parts into one; the oldest too, once they have reached half its size."""
-        oldest, *later = (storage.size_and_time(self.spark, self._path(p))[0] for p in parts)
-        kept = 1 if 2 * sum(later) < oldest else 0
+        """Fold the newest parts into one, going back until a part is over twice their size."""
+        sizes = [storage.size_and_time(self.spark, self._path(part))[0] for part in parts]
+        kept = len(parts) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
         return [*parts[:kept], self._write(self._merged(parts[kept:], schema))]

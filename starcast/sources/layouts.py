@@ -1,21 +1,21 @@
 """The declared layouts of the eight raw files, and how their lines are parsed and judged.
 
-Parsing takes (line_no, raw_line) rows and keeps every one of them. It adds the typed columns, a
-``status`` that says where the line goes and a ``verdict`` that says why.
+Parsing takes (line_no, raw_line) rows and keeps every one of them. It adds the typed columns and a
+``status`` that says where the line goes. A ``verdict`` says in more detail what is wrong with it.
 """
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from starcast.functions.json_values import parse_sealed, sealed_object, typed_values
+from starcast.functions.json_values import parse_sealed, sealed_object, typed_value, typed_values
 from starcast.functions.numbers import finite
 from starcast.functions.text import decimal_number
 
@@ -39,7 +39,7 @@ class Layout(ABC):
 
     @abstractmethod
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the typed fields, ``status`` and ``verdict`` to every line."""
+        """Add the typed fields and ``status`` to every line."""
 
     def records(self, parsed: DataFrame) -> DataFrame:
         """``line_no`` and the typed fields of the accepted lines."""
@@ -50,23 +50,30 @@ class Layout(ABC):
 class CsvLayout(Layout):
     """Unquoted fields by position. Ids are verbatim, and fields beyond the schema are ignored."""
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        line = F.col("raw_line")
-        pieces = F.split(line, ",", len(self.fields) + 1)
+    def _values(self) -> dict[str, Column]:
+        fields = self.fields
+        pieces = F.split("raw_line", ",", len(fields) + 1)
         values = {}
-        for position, declared in enumerate(self.fields):
+        for position, declared in enumerate(fields):
             piece = F.get(pieces, position)
             is_number = declared.dataType == DoubleType()
             values[declared.name] = finite(decimal_number(piece)) if is_number else piece
-        header, malformed = line.startswith(HEADER_PREFIX), ~line.contains(",")
-        status = F.when(header, DROPPED).when(malformed, QUARANTINED).otherwise(ACCEPTED)
-        verdict = (
-            F.when(header, "header")
-            .when(malformed, "malformed")
-            .when(reduce(or_, map(F.isnull, values)), "incomplete")
-            .otherwise("ok")
-        )
-        return lines.withColumns(values).withColumns({"status": status, "verdict": verdict})
+        return values
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        status = _csv_case(header=DROPPED, malformed=QUARANTINED).otherwise(ACCEPTED)
+        return lines.withColumns(self._values() | {"status": status})
+
+    def verdict(self) -> Column:
+        """For a ``raw_line``: "header", "malformed", "incomplete" or "ok"."""
+        incomplete = reduce(or_, map(F.isnull, self._values().values()))
+        faults = _csv_case(header="header", malformed="malformed").when(incomplete, "incomplete")
+        return faults.otherwise("ok")
+
+
+def _csv_case(header: str, malformed: str) -> Column:
+    line = F.col("raw_line")
+    return F.when(line.startswith(HEADER_PREFIX), header).when(~line.contains(","), malformed)
 
 
 @dataclass(frozen=True)
@@ -79,31 +86,73 @@ class JsonLayout(Layout):
     ids: tuple[str, ...]
     keys: Mapping[str, str] = field(default_factory=dict)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        names_by_type = defaultdict(list)
+    def names_by_type(self) -> dict[DataType, list[str]]:
+        """The fields, grouped so that one loop can read all of a type.
+
+        Spelled out one by one, they make a generated method too long for the JVM to compile.
+        """
+        groups = defaultdict(list)
         for declared in self.fields:
-            names_by_type[declared.dataType].append(declared.name)
-
-        # Fields of one type share a loop: spelled out, they make a method too long to compile.
-        members, typed, values, unusable = F.col("members"), {}, {}, []
-        for data_type, names in names_by_type.items():
-            group, keys = f"_{len(typed)}", F.lit([self.keys.get(name, name) for name in names])
-            raw = F.transform(keys, lambda key: members[key])
-            typed[group] = typed_values(raw, data_type)
+            groups[declared.dataType].append(declared.name)
+        return groups
+
+    def json_keys(self, names: Sequence[str]) -> Column:
+        """The keys that the named fields are read from, as an array."""
+        return F.lit([self.keys.get(name, name) for name in names]).cast("array<string>")
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        groups, values = {}, {}
+        for data_type, names in self.names_by_type().items():
+            group = f"_group{len(groups)}"
+            groups[group] = typed_values(_members_at(self.json_keys(names)), data_type)
             values |= {name: F.get(group, position) for position, name in enumerate(names)}
-            lost = F.zip_with(raw, group, lambda was, now: now.isNull() & ~F.is_variant_null(was))
-            unusable.append(F.array_contains(lost, True))
-
-        no_id = reduce(or_, map(F.isnull, self.ids))
-        status = F.when(no_id, QUARANTINED).otherwise(ACCEPTED)
-        verdict = (
-            F.when(F.isnull("members"), "malformed")
-            .when(no_id, "no_id")
-            .when(reduce(or_, unusable), "incomplete")
-            .otherwise("ok")
+        no_id = reduce(or_, (values[name].isNull() for name in self.ids))
+        values["status"] = F.when(no_id, QUARANTINED).otherwise(ACCEPTED)
+        parsed = with_json_members(lines).withColumns(groups).withColumns(values)
+        return parsed.drop("members", *groups)
+
+
+def _members_at(keys: Column) -> Column:
+    return F.transform(keys, lambda key: F.col("members")[key])
+
+
+def _by_file(values: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("file_name") == name, v) for name, v in values.items()))
+
+
+def judge_csv_lines(lines: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
+    """Add the ``verdict`` of its file's layout to each line, or "unknown_file"."""
+    verdicts = {one.file_name: one.verdict() for one in layouts if isinstance(one, CsvLayout)}
+    return lines.withColumn("verdict", F.coalesce(_by_file(verdicts), F.lit("unknown_file")))
+
+
+def judge_json_lines(lines: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
+    """Add a ``verdict`` to the lines of all JSON files in one pass.
+
+    It is "unknown_file", "malformed", "no_id", "incomplete" if a field is absent or of the wrong
+    type (an explicit null is fine), or "ok".
+    """
+    known = {one.file_name: one for one in layouts if isinstance(one, JsonLayout)}
+    keys = defaultdict(dict)
+    for file_name, layout in known.items():
+        for data_type, names in layout.names_by_type().items():
+            keys[data_type][file_name] = layout.json_keys(names)
+
+    def any_unusable(data_type: DataType) -> Column:
+        return F.exists(
+            _members_at(_by_file(keys[data_type])),
+            lambda value: typed_value(value, data_type).isNull() & ~F.is_variant_null(value),
         )
-        parsed = with_json_members(lines).withColumns(typed).withColumns(values)
-        return parsed.withColumns({"status": status, "verdict": verdict}).drop("members", *typed)
+
+    ids = _members_at(_by_file({name: one.json_keys(one.ids) for name, one in known.items()}))
+    verdict = (
+        F.when(~F.col("file_name").isin(*known), "unknown_file")
+        .when(F.isnull("members"), "malformed")
+        .when(F.exists(typed_values(ids, StringType()), F.isnull), "no_id")
+        .when(reduce(or_, map(any_unusable, keys)), "incomplete")
+        .otherwise("ok")
+    )
+    return with_json_members(lines).withColumn("verdict", verdict)
 
 
 def with_json_members(lines: DataFrame) -> DataFrame:

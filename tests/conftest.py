@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starcast.operators import skew
 from starcast.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -54,6 +56,19 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan of every Parquet table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """The sample tables as they are, and the awkward ones as if they were large."""

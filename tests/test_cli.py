@@ -16,19 +16,20 @@ def test_predict_and_evaluate_files_with_other_names_and_keys(tmp_path, capsys):
     files = {f"{name}.json": [] for name in ("user", "checkin", "tip", "photo", "review")}
     files["business.json"] = map(json.dumps, businesses)
     files["history.csv"] = ["user_id,business_id,stars", *ratings]
-    files["asked.csv"] = ["user_id,business_id,stars", "u1,bad,1", "stranger,good,3"]
+    files["asked.csv"] = ["cut", "u1,bad,1", "user_id,business_id,stars", "stranger,good,3"]
+    files["labels.csv"] = ["user_id,business_id,stars", "u1,bad,1", "stranger,good,3"]
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
 
     pairs, output = f"{tmp_path}/asked.csv", f"{tmp_path}/out"
     names = ["--file", "train_ratings=history.csv", "--key", "stars=grade"]
-    main(["predict", str(tmp_path), pairs, output, *names, "--set", "n_trees=2"])
+    main(["predict", str(tmp_path), pairs, output, *names, "--set", "n_trees=2", "--report"])
     (written,) = (tmp_path / "out").glob("*.csv")
     lines = ["user_id, business_id, prediction", "u1,bad,1.0", "stranger,good,5.0"]
     assert written.read_text().splitlines() == lines
 
-    main(["evaluate", output, pairs])
-    assert capsys.readouterr().out.splitlines() == [
+    main(["evaluate", output, f"{tmp_path}/labels.csv"])
+    assert capsys.readouterr().out.splitlines() == 2 * [
         f"RMSE: {2**0.5}",
         ">=0 and <1: 1",
         ">=1 and <2: 0",

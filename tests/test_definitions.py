@@ -4,15 +4,17 @@ import pytest
 
 from starcast.cli import available_jobs
 from starcast.definitions import defined_names
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, assert_scalable, plan_of
 
 JOBS = available_jobs()
 DEFINED_JOBS = [name for name in defined_names() if name in JOBS]
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_as_defined(JOBS[name](spark, data_dir), data_dir, name)
+def test_job_matches_its_definition_with_a_plan_that_scales(spark, data_dir, stored_plans, name):
+    result = JOBS[name](spark, data_dir)
+    assert_as_defined(result, data_dir, name)
+    assert_scalable(*stored_plans, plan_of(result))
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

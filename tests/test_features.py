@@ -11,7 +11,15 @@ from starcast.operators.matrix import FEATURES, MEASUREMENTS
 from starcast.plans import feature_checks, features, rating_matrix
 from starcast.session import session_settings
 from tests.brute_force import as_rows, design_matrix, embedding
-from tests.support import assert_same_rows, defined, numbered, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    assert_scalable,
+    defined,
+    numbered,
+    plan_of,
+    rows_of,
+    write_tables,
+)
 
 
 def present(data_dir, table):
@@ -77,6 +85,12 @@ def test_every_row_gets_its_codes_and_features(spark, data_dir, job, table):
     assert_same_rows(as_rows(matrix), as_rows(expected[matrix.columns]))
 
 
+def test_features_are_built_in_the_jvm_from_pruned_scans(spark, sample_dir, stored_plans):
+    plans = [plan_of(features.training_matrix(spark, sample_dir)), *stored_plans]
+    assert_scalable(*plans)
+    assert len(plans) > 3 and not any("Arrow" in plan or "Python" in plan for plan in plans)
+
+
 def test_an_extreme_rating_does_not_disturb_its_own_leave_one_out_mean(spark, tmp_path):
     rows = numbered([("u", "a", 1e300), ("u", "b", 2.0), ("u", "c", 3.0)])
     means = features.leave_one_out_means(spark, write_tables(tmp_path, train_ratings=rows))

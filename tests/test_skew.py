@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators import ordering, skew
-from tests.support import assert_same_rows, rows_of
+from starcast.session import session_settings
+from starcast.sources.storage import materialize
+from tests.support import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,6 +55,16 @@ def test_lookup_spreads_the_hot_key(frame):
     assert largest_task_share(skew.lookup(frame, table, ["key"], "inner")) < 0.25
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_filter_a_large_table_before_the_join(spark, how):
+    table = materialize(spark.range(200_000).selectExpr("id AS key", "hash(id) AS value"))
+    few = materialize(spark.range(-2, 3, numPartitions=1).toDF("key"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = skew.lookup(few, table, ["key"], how)
+        assert "LeftSemi" in plan_of(found)
+        assert_same_rows(found, few.join(table, "key", how))
+
+
 def test_lookup_refuses_joins_that_would_return_its_copies(frame):
     with pytest.raises(ValueError):
         skew.lookup(frame, frame, ["key"], "full")
