@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
