@@ -42,7 +42,7 @@ class TreeSettings:
         return self.learning_rate / 2
 
     def learner(self) -> GBTRegressor:
-        """The MLlib estimator."""
+        """The estimator. For fitting and scoring, a subclass may return any Spark ML regressor."""
         return GBTRegressor(
             featuresCol="_vector",
             labelCol=LABEL,

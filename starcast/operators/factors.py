@@ -119,9 +119,9 @@ class FactorModel:
 def fit_factors(
     ratings: DataFrame,
     rank: int = 8,
-    bias_penalty: float = 3.0,
-    factor_penalty: float = 12.0,
-    sweeps: int = 4,
+    bias_penalty: float = 2.0,
+    factor_penalty: float = 8.0,
+    sweeps: int = 3,
 ) -> FactorModel:
     """Alternating least squares: a step fits each id's bias and factors by one ridge regression.
 

@@ -24,8 +24,10 @@ def load_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 def load_pairs_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered pairs to score, with ``row_no`` as their place in the request."""
-    pairs = load_stored(spark, data_dir, layouts.PAIRS, output_folder(spark, "pairs", output))
-    return number_rows(pairs, ["line_no"], "row_no").select("line_no", "row_no", *PAIR)
+    folder = output_folder(spark, "pairs", output)
+    pairs = load_stored(spark, data_dir, layouts.PAIRS, f"{folder}/loaded")
+    requests = number_rows(pairs, ["line_no"], "row_no").select("line_no", "row_no", *PAIR)
+    return publish_table(requests, f"{folder}/requests")
 
 
 def load_businesses_json(
