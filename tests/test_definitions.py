@@ -20,3 +20,19 @@ def test_job_matches_its_definition_with_a_plan_that_scales(spark, data_dir, sto
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_matches_its_definition_on_empty_tables(spark, empty_dir, name):
     assert_as_defined(JOBS[name](spark, empty_dir), empty_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_multi_hot",
+        "embed_delivered_businesses",
+        "encoded_ratings",
+        "extend_id_codes",
+        "rating_graph_components",
+        "similar_businesses_approx",
+        "training_matrix",
+    ],
+)
+def test_job_without_a_definition_returns_nothing_on_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
