@@ -5,8 +5,8 @@ not so for the usual "aggregate by id, then join back". Hot keys are therefore f
 salted. The sample decides only how work is spread; results never depend on it.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,6 @@ SMALL_INPUT_BYTES = 4 << 20
 SAMPLE_SETTING = "spark.starcast.skew.sampleFraction"
 SAMPLE_FRACTION = 0.01
 
-# A key beyond the most frequent 256 holds under 0.4% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 256
-
 # A hot key is cut into this many pieces for every shuffle partition that it would fill.
 PIECES_PER_PARTITION = 8
 ROWS_PER_TILE = 128
@@ -35,7 +32,8 @@ FEW_ROWS_RATIO = 100
 class HotKeys:
     """The values of ``keys`` that would each fill half a shuffle partition or more.
 
-    ``pieces`` maps the hash of each to the power of two that it should be cut into.
+    ``pieces`` maps the hash of each to the power of two that it should be cut into. By definition
+    there are fewer than twice as many as there are shuffle partitions.
     """
 
     keys: tuple[str, ...] = ()
@@ -47,16 +45,21 @@ class HotKeys:
 
     def matches(self) -> Column:
         """True on the rows of a hot key."""
-        return F.xxhash64(*self.keys).isin(*self.pieces)
+        return self._among(self.pieces)
 
     def salt_count(self) -> Column:
         """The number of pieces of a row's key, which is 1 unless it is hot."""
         count = F.lit(1)
         for size in sorted(set(self.pieces.values())):
             hashes = [key for key, pieces in self.pieces.items() if pieces == size]
-            count = F.when(F.xxhash64(*self.keys).isin(hashes), size).otherwise(count)
+            count = F.when(self._among(hashes), size).otherwise(count)
         return count
 
+    def _among(self, hashes: Iterable[int]) -> Column:
+        """A hash-set test, written as SQL so that thousands of values reach Spark in one call."""
+        columns = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
 
 def input_bytes(frame: DataFrame) -> int:
     """The stored size of everything that a frame reads, known without running it."""
@@ -80,18 +83,23 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Look for hot keys in a sample of the key columns."""
-    spark = rows.sparkSession
     if _is_small(rows):
         return HotKeys()
-    fraction = float(spark.conf.get(SAMPLE_SETTING, str(SAMPLE_FRACTION)))
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    counts = dict(commonest.collect())
-    partition = counts.pop(None, 0) / shuffle_partitions(spark)
+    fraction = float(rows.sparkSession.conf.get(SAMPLE_SETTING, str(SAMPLE_FRACTION)))
+    hot = weigh_keys(rows.select(*keys).sample(fraction, seed=0), keys, F.lit(1))
+    return replace(hot, estimated_rows=int(hot.estimated_rows / fraction))
+
+
+def weigh_keys(rows: DataFrame, keys: Sequence[str], weight: Column | str) -> HotKeys:
+    """The hot keys of a table in which each of these rows will have become ``weight`` rows."""
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    totals = rows.rollup(F.xxhash64(*keys).alias("key")).agg(F.sum(weight).alias("weight"))
+    counts = dict(totals.orderBy(F.desc("weight")).limit(2 * n_partitions + 1).collect())
+    partition = counts.pop(None, 0) / n_partitions
     hot = {key: n for key, n in sorted(counts.items()) if n > max(partition / 2, 1)}
     wanted = {key: int(PIECES_PER_PARTITION * n / partition) for key, n in hot.items()}
     pieces = {key: 1 << n_pieces.bit_length() for key, n_pieces in wanted.items()}
-    return HotKeys(tuple(keys), pieces, int(sum(hot.values()) / fraction))
+    return HotKeys(tuple(keys), pieces, int(sum(hot.values())))
 
 
 def lookup(
@@ -111,7 +119,7 @@ def lookup(
         raise ValueError(f"a {how} join would return the salted copies of the table")
     if input_bytes(table) > FEW_ROWS_RATIO * input_bytes(rows) and _will_be_broadcast(rows):
         table = table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
-    if _is_small(rows) or _will_be_broadcast(table):
+    if _will_be_broadcast(table):
         hot = HotKeys()
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
