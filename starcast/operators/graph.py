@@ -1,4 +1,4 @@
-"""Connected components of the rating graph, by random contraction (Boegeholz et al., ICDE 2020)."""
+"""Connected components by random contraction (Boegeholz et al., ICDE 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,14 @@ def _final_leaders(edges: DataFrame) -> DataFrame | None:
     return final
 
 
+def with_component(rows: DataFrame, links: DataFrame, one: str, other: str) -> DataFrame:
+    """Replace the node in each row's ``leader`` by one node that stands for its whole component.
+
+    ``links`` joins the nodes in its columns ``one`` and ``other``, which may be of any plain type.
+    """
+    return _follow(rows, _final_leaders(_edges(links, one, other)))
+
+
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Every rated id with its island: (side, entity_id, component_id, n_users, n_businesses).
 
@@ -63,12 +71,13 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     links = labelled(ratings).select(*PAIR)
     anchor = F.min_by("business_id", F.xxhash64("business_id")).alias("leader")
     anchors = materialize(links.groupBy("user_id").agg(anchor))
-    leaders = _final_leaders(_edges(lookup(links, anchors, ["user_id"]), "business_id", "leader"))
+    anchored = lookup(links, anchors, ["user_id"])
 
     columns = ("side", "entity_id", "leader")
     users = anchors.select(F.lit("user"), "user_id", "leader").toDF(*columns)
     businesses = links.select(F.lit("business"), "business_id", "business_id").toDF(*columns)
-    nodes = materialize(_follow(union_all([users, businesses.distinct()]), leaders))
+    ids = union_all([users, businesses.distinct()])
+    nodes = materialize(with_component(ids, anchored, "business_id", "leader"))
     is_business = F.col("side") == "business"
     components = nodes.groupBy("leader").agg(
         F.min(F.when(is_business, F.col("entity_id"))).alias("component_id"),

@@ -3,6 +3,7 @@
 import io
 import math
 import re
+import threading
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
@@ -141,3 +142,25 @@ def stopping_at_commit(monkeypatch, change, after=False):
     with stopping(monkeypatch, storage, "publish_json", commits, after):
         with pytest.raises(Exception, match="stopped in publish_json"):
             yield
+
+
+@contextmanager
+def losing_the_executor(spark, every_seconds=1.0):
+    """Keep making Spark forget all that the only executor of a local session has stored."""
+    context, done = spark.sparkContext._jsc, threading.Event()
+    environment = context.sc().env()
+
+    def lose():
+        while not done.wait(every_seconds):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+        assert thread.is_alive()
+    finally:
+        done.set()
+        thread.join()

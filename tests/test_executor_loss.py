@@ -1,7 +1,5 @@
 """Jobs give the same results while shuffle outputs and cached blocks keep disappearing."""
 
-import threading
-from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -9,33 +7,11 @@ import pytest
 from starcast.cli import available_jobs
 from starcast.operators.boosting import QUICK_MODEL
 from starcast.plans.prediction import predict_ratings
-from tests.support import assert_as_defined, assert_same_rows, rows_of
+from tests.support import assert_as_defined, assert_same_rows, losing_the_executor, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-@contextmanager
-def losing_the_executor(spark, every_seconds=1.0):
-    """Keep making Spark forget all that the only executor of a local session has stored."""
-    context, done = spark.sparkContext._jsc, threading.Event()
-    environment = context.sc().env()
-
-    def lose():
-        while not done.wait(every_seconds):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in context.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(rdd_id, False)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-        assert thread.is_alive()
-    finally:
-        done.set()
-        thread.join()
-
-
 @pytest.mark.parametrize("name", ["business_similarity", "point_in_time_features", "bias_baseline"])
 def test_jobs_recompute_what_is_lost(spark, awkward_dir, name):
     with losing_the_executor(spark):
