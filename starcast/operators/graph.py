@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.records import PAIR, labelled, union_all
 from starcast.operators.skew import find_hot_keys, lookup
-from starcast.sources.storage import materialize
+from starcast.sources.storage import materialize, release
 
 
 def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -47,7 +47,8 @@ def _final_leaders(edges: DataFrame) -> DataFrame | None:
         for end in "ab":
             leaders = levels[-1].withColumnsRenamed({"node": end, "leader": f"leader_{end}"})
             moved = lookup(moved, leaders, [end], hot=find_hot_keys(edges, [end]))
-        edges = _edges(moved, "leader_a", "leader_b")
+        edges, spent = _edges(moved, "leader_a", "leader_b"), edges
+        release(spent)
     final = None
     for level in reversed(levels):
         final = _follow(level, final)

@@ -76,7 +76,8 @@ def _is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(limit)
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds a table small enough to join without shuffling the other side."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
 
@@ -117,9 +118,9 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the salted copies of the table")
-    if input_bytes(table) > FEW_ROWS_RATIO * input_bytes(rows) and _will_be_broadcast(rows):
+    if input_bytes(table) > FEW_ROWS_RATIO * input_bytes(rows) and will_be_broadcast(rows):
         table = table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
-    if _will_be_broadcast(table):
+    if will_be_broadcast(table):
         hot = HotKeys()
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
@@ -135,7 +136,7 @@ def lookup_both_sides(
     pairs: DataFrame, users: DataFrame, businesses: DataFrame, how: str = "left"
 ) -> DataFrame:
     """Give each (user_id, business_id) row the columns of its user and of its business."""
-    hot_users = find_hot_keys(pairs, ["user_id"])
+    hot_users = HotKeys() if will_be_broadcast(users) else find_hot_keys(pairs, ["user_id"])
     with_business = lookup(pairs, businesses, ["business_id"], how)
     return lookup(with_business, users, ["user_id"], how, hot_users)
 

@@ -11,11 +11,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
 
+# The folder that :func:`materialize` has made for each frame that it returned.
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -150,4 +154,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     The table cuts the lineage and outlives any executor. Unlike an RDD checkpoint it is columnar
     and has a true size, so later scans are pruned and later joins are planned on facts.
     """
-    return write_table(frame, f"{scratch_folder(frame.sparkSession)}/table")
+    folder = scratch_folder(frame.sparkSession)
+    table = write_table(frame, f"{folder}/table")
+    _SCRATCH_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables of :func:`materialize` that nothing will read again, before the run ends."""
+    for table in tables:
+        file_system, location = _locate(table.sparkSession, _SCRATCH_FOLDERS.pop(table))
+        file_system.delete(location, True)
