@@ -48,6 +48,23 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def binary_array(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """Runs of bytes as an Arrow column, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def byte_rows(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as binary values, which Spark moves much faster than arrays."""
+    width = matrix.shape[1] * matrix.itemsize
+    return binary_array(matrix.ravel(), width * np.arange(len(matrix) + 1))
+
+
+def byte_matrix(rows: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix behind one or more :func:`byte_rows`."""
+    return np.frombuffer(b"".join(np.asarray(rows)), dtype).reshape(len(rows), -1)
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Rows of unequal length: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import hash_fraction, is_finite
-from starcast.llm.arrays import Ragged
+from starcast.llm.arrays import Ragged, byte_matrix, byte_rows
 from starcast.llm.frames import FINGERPRINT, broadcast, fingerprint, store
 from starcast.llm.product_quantiser import SUBSPACE_DIMENSIONS, ProductQuantiser, unit_rows
 from starcast.llm.tiles import in_tiles
@@ -76,7 +76,7 @@ def _codes(originals: DataFrame, quantiser: Broadcast) -> DataFrame:
             vectors = unit_rows(_matrix(batch, index.centres.shape[1]))
             probes = index.probes(vectors).astype(np.int32)
             codes, errors = index.encode(vectors, probes[:, 0])
-            columns = [batch["id"], probes[:, 0], as_lists(probes), list(map(bytes, codes)), errors]
+            columns = [batch["id"], probes[:, 0], as_lists(probes), byte_rows(codes), errors]
             yield pa.record_batch(columns, names=["id", "home", "probes", "code", "error"])
 
     schema = "id long, home int, probes array<int>, code binary, error double"
@@ -94,7 +94,7 @@ def _shortlist(
         queries = unit_rows(_matrix(hosts, index.centres.shape[1]))
         for part in guests.to_batches(_CODES_AT_ONCE) if len(hosts) and len(guests) else []:
             ids, homes, errors = (part[name].to_numpy() for name in ("id", "home", "error"))
-            code = np.frombuffer(b"".join(np.asarray(part["code"])), np.uint8).reshape(len(ids), -1)
+            code = byte_matrix(part["code"], np.uint8)
             limits = index.distance_limits(errors, settings.min_cosine).astype(np.float32)
             is_near = index.asymmetric_distances(queries, homes, code) <= limits[:, None]
             is_near &= ids[:, None] != host_ids

@@ -51,7 +51,7 @@ def _repeats(docs: DataFrame, banding: LineBanding) -> DataFrame:
     placed = docs.select(document_place().alias("doc"), "text")
     lines = placed.select("doc", F.posexplode(_lines()).alias("line_no", "text"))
     lines = lines.select(F.struct("doc", "line_no").alias("place"), "text")
-    return first_places(lines, banding.similarity()).where("place != first")
+    return first_places(lines, banding.similarity(), repeats_only=True)
 
 
 def duplicate_lines(docs: DataFrame, banding: LineBanding = LineBanding()) -> DataFrame:

@@ -2,12 +2,13 @@
 
 1. Identical texts become one *original*, by an aggregation.
 2. Originals that share a bucket, directly or through others, form a *neighbourhood*.
-3. A neighbourhood that fits one block is verified there, on the full sets. Each text travels once,
-   and only a spanning forest comes back, never the pairs.
-4. A larger one, made by boilerplate or a flood of near copies, is first thinned out by the lossless
-   prefix and position filters of Xiao et al. (WWW 2008) and then cut into blocks. The most central
-   text of each prefix shingle visits the blocks that have the shingle. That joins near copies in
-   linear time, and only texts that it leaves apart make visits of their own.
+3. A neighbourhood is verified on the full sets, two blocks at a time. Nearly all fit one such tile,
+   so each text travels once, and only a spanning forest comes back, never the pairs.
+4. A crowded one, made by boilerplate or a flood of near copies, would need too many tiles. It is
+   thinned out by the lossless prefix and position filters of Xiao et al. (WWW 2008). The most
+   central text of each prefix shingle then visits the blocks that have the shingle. That joins near
+   copies in linear time, and only texts that it leaves apart make visits of their own.
+5. Distributed union-find joins the verified links.
 
 Nothing is capped: whatever its size, a neighbourhood gets the components of all its true links.
 """
@@ -22,18 +23,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import Ragged, mix, ranges, run_offsets
+from starcast.llm.arrays import Ragged, byte_matrix, byte_rows, mix, ranges, run_offsets
 from starcast.llm.frames import FINGERPRINT, fingerprint, store, text_function, with_fields
 from starcast.llm.shared_keys import SharedKeys, map_with_shared_keys
 from starcast.llm.text import minhash_bands, slices
 from starcast.llm.tiles import in_tiles
 from starcast.llm.union_find import LINK, components, merge_sets
-from starcast.operators.batches import as_lists
+from starcast.operators.records import union_all
 from starcast.operators.skew import lookup, spread, weigh_keys
+from starcast.sources.storage import release
 
 # A text weighs its shingles plus a fixed amount, which also bounds the number of texts in a block.
 BLOCK_WEIGHT = 500_000
 TEXT_WEIGHT = 500
+
+# A neighbourhood of more blocks than this is crowded.
+MAX_TILED_BLOCKS = 8
+
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -60,12 +66,11 @@ class Similarity:
         """The number of shingles and the bands of each text."""
         sets = self.shingles(texts)
         bands = minhash_bands(sets, self.n_bands, self.band_size)
-        return {"size": sets.lengths, "bands": as_lists(bands.view(np.int64))}
+        return {"size": sets.lengths, "bands": byte_rows(bands)}
 
     def buckets(self, originals: pa.Table) -> Ragged:
         """Each original's bucket in every table."""
-        bands = Ragged.from_lists(originals["bands"]).values.view(np.uint64)
-        bands = bands.reshape(-1, self.n_bands)
+        bands = byte_matrix(originals["bands"], np.uint64)
         keys = sum(bands[:, list(column)] for column in zip(*self.tables))
         return Ragged(keys.ravel(), len(self.tables) * np.arange(len(bands) + 1))
 
@@ -148,7 +153,7 @@ def _links_of_visits(
 ) -> DataFrame | None:
     """Let the entries for which ``visits`` holds meet all texts that have the same shingle."""
     guests = entries.where(visits)
-    hosts = entries.join(guests.select("shingle").distinct(), "shingle", "left_semi")
+    hosts = lookup(entries, guests.select("shingle").distinct(), ["shingle"], "left_semi")
     venues = hosts.groupBy("shingle", "block").agg(F.min("size").alias("smallest"))
     guests = lookup(guests.drop("block"), venues, ["shingle"], "inner").where("reach >= smallest")
     sides = [
@@ -189,59 +194,67 @@ def _prefix_entries(members: DataFrame, weight: int, similarity: Similarity) ->
     )
 
 
-def _crowded_components(members: DataFrame, weight: int, similarity: Similarity) -> DataFrame | None:
-    """The (id, root) of linked texts in neighbourhoods too large for a block, if there are any."""
+def _crowded_links(members: DataFrame, weight: int, similarity: Similarity) -> list[DataFrame]:
+    """Tables of links that together connect what is similar in crowded neighbourhoods."""
     entries = _prefix_entries(members, weight, similarity)
     links = _links_of_visits(entries, F.col("id") == F.col("centre"), members, similarity)
     if links is None:
-        return None
+        return []
     roots = components(links)
     for text in ("id", "centre"):
         entries = lookup(entries, roots.toDF(text, f"{text}_root"), [text])
     is_apart = F.coalesce("id_root", "id") != F.coalesce("centre_root", "centre")
     entries = store(entries.withColumn("is_apart", is_apart))
     links = _links_of_visits(entries, F.col("is_apart"), members, similarity)
-    return roots if links is None else components(roots.union(links))
+    return [roots] if links is None else [roots, links]
+
+
+def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough (id, root) links to connect all similar texts of each ``neighbourhood``."""
+    weight = F.sum(F.col("size") + TEXT_WEIGHT)
+    n_blocks = F.greatest(F.ceil(weight / BLOCK_WEIGHT), F.lit(2))
+    sizes = members.groupBy("neighbourhood").agg(weight.alias("weight"), n_blocks.alias("n_blocks"))
+    is_crowded = F.col("n_blocks") > MAX_TILED_BLOCKS
+    copies = F.when(is_crowded, 1).otherwise(F.col("n_blocks") - 1)
+    totals = dict(sizes.groupBy(is_crowded).agg(F.sum(copies * F.col("weight"))).collect())
+    large = store(sizes.where("n_blocks > 2").drop("weight").hint("rebalance"))
+    members = lookup(members, large, ["neighbourhood"]).fillna(2, "n_blocks")
+
+    own = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1), own)
+    tile = F.xxhash64("neighbourhood", F.least(own, "other"), F.greatest(own, "other"))
+    tiled = members.where(~is_crowded).withColumn("other", F.explode(others))
+    links = [_links_within_blocks(tiled.withColumn("block", tile), totals.get(False, 0), similarity)]
+    if True in totals:
+        links += _crowded_links(store(members.where(is_crowded)), totals[True], similarity)
+    return union_all(links)
 
 
-def _linked_originals(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (id, root) of every original that is linked with one of a smaller id."""
+def _members(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """The originals that share a bucket with another, with ``neighbourhood`` and ``text``."""
     sketches = originals.where("size > 0").select("id", "bands")
     n_keys = sketches.count() * len(similarity.tables)
     candidates = map_with_shared_keys(sketches, n_keys, similarity.buckets, _leader_links, LINK)
     wanted = components(candidates).toDF("id", "neighbourhood").join(originals, "id")
     # The place picks one occurrence of a text, and spreads the others over the shuffle.
     spot = F.xxhash64("place", *FINGERPRINT).alias("spot")
-    members = store(
-        wanted.select(spot, *FINGERPRINT, "id", "neighbourhood", "size")
+    return store(
+        wanted.select(spot, *FINGERPRINT, "id", "place", "neighbourhood", "size")
         .hint("shuffle_hash")
         .join(texts.select(spot, *FINGERPRINT, "text"), ["spot", *FINGERPRINT])
-        .select("id", "neighbourhood", "size", F.make_valid_utf8("text").alias("text"))
+        .withColumn("text", F.make_valid_utf8("text"))
         .dropDuplicates(["id"])
     )
-    weight = F.sum(F.col("size") + TEXT_WEIGHT).alias("weight")
-    weights = members.groupBy("neighbourhood").agg(weight)
-    is_crowded = F.col("weight") > 2 * BLOCK_WEIGHT
-    totals = dict(weights.groupBy(is_crowded).agg(F.sum("weight")).collect())
-    crowded = None
-    if True in totals:
-        large = store(weights.where(is_crowded))
-        crowded = lookup(members, large, ["neighbourhood"], "left_semi")
-        crowded = _crowded_components(store(crowded), totals[True], similarity)
-        members = lookup(members, large, ["neighbourhood"], "left_anti")
-    blocks = members.withColumnRenamed("neighbourhood", "block")
-    links = _links_within_blocks(blocks, totals.get(False, 0), similarity)
-    return store(links if crowded is None else links.union(crowded.where("id != root")))
 
 
-def first_places(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def first_places(texts: DataFrame, similarity: Similarity, repeats_only: bool = False) -> DataFrame:
     """For each (place, text) row: (place, size, first), the least place of the text's component.
 
     ``place`` is any non-null value that can be ordered. A text without shingles is linked with
-    nothing, not even with its copies.
+    nothing, not even with its copies. ``repeats_only`` leaves out the rows that are first.
     """
     texts = texts.select("place", *fingerprint("text"), "text")
-    sketch = text_function(similarity.sketch, "size long, bands array<long>")
+    sketch = text_function(similarity.sketch, "size long, bands binary")
     originals = store(
         with_fields(texts, sketch("text"))
         .groupBy(*FINGERPRINT)
@@ -252,16 +265,24 @@ def first_places(texts: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    links = _linked_originals(texts, originals, similarity)
-    linked = links.union(links.select("root", "root").distinct())
-    linked = store(linked.join(originals.select("id", "place", *FINGERPRINT), "id"))
-    firsts = lookup(linked, linked.groupBy("root").agg(F.min("place").alias("first")), ["root"])
-    verdicts = originals.join(firsts.select(*FINGERPRINT, "first"), list(FINGERPRINT), "left")
-    first = F.when(F.col("size") > 0, F.coalesce("first", "place")).alias("first")
-    hot = weigh_keys(originals.where("n_copies > 1"), FINGERPRINT, "n_copies")
+    members = _members(texts, originals, similarity)
+    links = _verified_links(members.select("id", "neighbourhood", "size", "text"), similarity)
+    linked = store(components(links).join(members.drop("text"), "id"))
+    release(members)
+
+    joined = lookup(linked, linked.groupBy("root").agg(F.min("place").alias("first")), ["root"])
+    copied = originals.where("n_copies > 1")
+    alone = (copied if repeats_only else originals).withColumnRenamed("place", "first")
+    verdicts = (
+        union_all(table.select(*FINGERPRINT, "size", "first") for table in (alone, joined))
+        .groupBy(*FINGERPRINT)
+        .agg(*(F.min(name).alias(name) for name in ("size", "first")))
+    )
     rows = texts.select("place", F.xxhash64("place").alias("spot"), *FINGERPRINT)
-    rows = lookup(rows, verdicts.select(*FINGERPRINT, "size", first), FINGERPRINT, "inner", hot)
-    return rows.select("place", "size", F.coalesce("first", "place").alias("first"))
+    rows = lookup(rows, verdicts, FINGERPRINT, "inner", weigh_keys(copied, FINGERPRINT, "n_copies"))
+    first = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("place"))
+    rows = rows.select("place", "size", first.alias("first"))
+    return rows.where("place != first") if repeats_only else rows
 
 
 def document_place() -> Column:

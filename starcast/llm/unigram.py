@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import Ragged, offsets_of, run_offsets
+from starcast.llm.arrays import Ragged, binary_array, offsets_of, run_offsets
 from starcast.llm.double_array import DoubleArrayTrie
 from starcast.llm.frames import broadcast, text_function, with_fields
 from starcast.llm.text import SPACE, spaced_bytes
@@ -30,11 +30,6 @@ FALLBACK_PENALTY = 10.0
 SLICE_BYTES = 1 << 20
 
 
-def _binary_array(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 @dataclass(frozen=True)
 class UnigramModel:
     """A vocabulary with log scores. ``surfaces`` has the bytes that each id stands for."""
@@ -105,7 +100,7 @@ class UnigramModel:
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.surfaces)))
         pieces = self.surfaces.take(pc.if_else(known, flat, None)).fill_null(b"")
         rows = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        joined = _binary_array(pieces.buffers()[2], offsets_of(pc.binary_length(pieces))[rows])
+        joined = binary_array(pieces.buffers()[2], offsets_of(pc.binary_length(pieces))[rows])
         texts = [raw.removeprefix(b" ").decode(errors="replace") for raw in joined.to_pylist()]
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
@@ -118,7 +113,7 @@ class UnigramModel:
             is_start[1:-1] = is_space[1:] > is_space[:-1]
         is_start[raw.offsets] = True
         starts = np.flatnonzero(is_start)
-        coded = _binary_array(raw.values, starts).dictionary_encode()
+        coded = binary_array(raw.values, starts).dictionary_encode()
         offsets = offsets_of(pc.binary_length(coded.dictionary))
         data = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8, offsets[-1])
         words = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, raw.offsets))
