@@ -7,6 +7,7 @@ import numpy as np
 from starcast.llm.arrays import Ragged, offsets_of, ranges
 
 BLOCK_SIZE = 128
+_FIRST_WAVE = 8
 
 # Cosines are rounded to this many places, so that the order of a sum cannot break a tie.
 _PLACES = 12
@@ -30,11 +31,12 @@ class BlockMaxIndex:
     def build(
         cls, terms: Ragged, weights: np.ndarray, n_terms: int, block_size: int = BLOCK_SIZE
     ) -> "BlockMaxIndex":
-        """Index non-empty vectors. Those with the same heaviest term become neighbours in a block,
-        which keeps the bounds of the other blocks low.
+        """Index non-empty vectors. Those of one length and with the same rarest term become
+        neighbours in a block, which keeps the bounds of the other blocks low.
         """
-        heaviest = np.lexsort((weights, terms.rows))[terms.offsets[1:] - 1]
-        rows = np.lexsort((weights[heaviest], terms.values[heaviest]))
+        frequencies = np.bincount(terms.values)[terms.values]
+        rarest = np.lexsort((frequencies, terms.rows))[terms.offsets[:-1]]
+        rows = np.lexsort((weights[rarest], terms.values[rarest], terms.lengths))
         slots, n_blocks = rows.argsort()[terms.rows], -(-len(terms) // block_size)
         cells = terms.values * n_blocks + slots // block_size
         maxima = np.zeros(n_terms * n_blocks)
@@ -47,26 +49,29 @@ class BlockMaxIndex:
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The rows and values of the ``k`` greatest positive dot products, ties going by row.
 
-        Blocks are scored in waves of doubling size, the highest bound first, and the search ends
+        Blocks are scored in waves of growing size, the highest bound first, and the search ends
         when no remaining bound reaches the k-th best.
         """
         bounds = weights @ self.maxima[terms]
         blocks = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        rows, scores, wave = self.rows[:0], np.zeros(0), 2
+        rows, scores, wave, floor = self.rows[:0], np.zeros(0), _FIRST_WAVE, 0.0
         while len(blocks):
-            more_rows, more_scores = self._score(terms, weights, blocks[:wave])
-            rows, scores = np.append(rows, more_rows), np.append(scores, more_scores)
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, blocks, wave = rows[best], scores[best], blocks[wave:], 2 * wave
-            if len(rows) == k:
-                blocks = blocks[bounds[blocks] >= scores[-1] - 10.0**-_PLACES]
-        return rows, scores
+            totals = self._score(terms, weights, blocks[:wave])
+            slots = (totals > floor).nonzero()[0]
+            rows, scores = np.append(rows, self.rows[slots]), np.append(scores, totals[slots])
+            if len(rows) >= k:
+                floor = max(np.partition(scores, -k)[-k] - 2 * 10.0**-_PLACES, 0.0)
+                rows, scores = rows[scores > floor], scores[scores > floor]
+            blocks = blocks[wave:][bounds[blocks[wave:]] > floor]
+            wave *= 4
+        scores = scores.round(_PLACES)
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], scores[best]
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple:
+    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The dot product for each slot of these blocks, and 0 for the other slots."""
         cells = (terms[:, None] * self.maxima.shape[1] + blocks).ravel()
         lengths = self.first[cells + 1] - self.first[cells]
         postings = ranges(self.first[cells], lengths)
-        products = self.weights[postings] * weights.repeat(len(blocks)).repeat(lengths)
-        scores = np.bincount(self.slots[postings], products)
-        slots = (scores > 0).nonzero()[0]
-        return self.rows[slots], scores[slots].round(_PLACES)
+        products = self.weights.take(postings) * weights.repeat(len(blocks)).repeat(lengths)
+        return np.bincount(self.slots.take(postings), products)

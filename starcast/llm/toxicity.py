@@ -27,6 +27,7 @@ from starcast.operators.skew import spread
 
 THRESHOLD = 0.3
 STEM_BYTES = (4, 6)
+MIN_ODDS_RATIO = 2.0
 
 _SCORE = "score double, evidence array<struct<doc_id: long, cosine: double, toxic: boolean>>"
 
@@ -36,7 +37,8 @@ class ToxicitySettings:
     """The three maxima bound the model, which is broadcast, to about 100 MB.
 
     Examples are the first ``max_examples`` labelled documents in the order of a hash of their ids,
-    as far as they have no more than ``max_postings`` vocabulary terms in all.
+    as far as they have no more than ``max_postings`` vocabulary terms in all. The two numbers of
+    the calibration are fitted on up to ``n_calibration`` of them.
     """
 
     n_neighbours: int = 15
@@ -44,6 +46,7 @@ class ToxicitySettings:
     max_examples: int = 40_000
     max_terms: int = 8192
     max_postings: int = 5_000_000
+    n_calibration: int = 4000
 
 
 def _terms(texts: pa.Array) -> list[Ragged]:
@@ -96,11 +99,10 @@ class ToxicityModel:
         """The ``score`` and ``evidence`` of each text. Equal vectors are searched for once."""
         terms, counts = term_counts(self.vocabulary, texts)
         weights = terms.holding(tf_idf(terms, counts, self.idf))
-        twins = _first_twins(terms, counts)
-        searched, place = np.unique(twins, return_inverse=True)
-        shares, evidence = [], []
+        searched, place = np.unique(_first_twins(terms, weights), return_inverse=True)
+        shares, evidence, depth = [], [], self.settings.n_neighbours + 1
         for row in searched:
-            rows, cosines = self.index.search(terms[row], weights[row], self.settings.n_neighbours + 1)
+            rows, cosines = self.index.search(terms[row], weights[row], depth)
             shown = rows[: self.settings.n_evidence]
             columns = self.doc_ids[shown], cosines, self.is_toxic[shown]
             shares.append(self.toxic_share(rows, cosines))
@@ -109,10 +111,9 @@ class ToxicityModel:
         return {"score": scores[place], "evidence": [evidence[at] for at in place]}
 
 
-def _first_twins(terms: Ragged, counts: np.ndarray) -> list[int]:
-    """For each row, the first row with the same terms and counts."""
-    counts, seen = terms.holding(counts), {}
-    keys = (terms[row].tobytes() + counts[row].tobytes() for row in range(len(terms)))
+def _first_twins(terms: Ragged, weights: Ragged) -> list[int]:
+    """For each row, the first row with the same vector."""
+    keys, seen = (terms[row].tobytes() + weights[row].tobytes() for row in range(len(terms))), {}
     return [seen.setdefault(key, row) for row, key in enumerate(keys)]
 
 
@@ -164,7 +165,10 @@ def _log_likelihood(n_toxic: Column, n: Column) -> Column:
 
 
 def _vocabulary(examples: DataFrame, max_terms: int) -> HashSet:
-    """The terms whose presence explains the labels by more than ln(n) of log likelihood."""
+    """The terms whose presence explains the labels by more than ln(n) of log likelihood.
+
+    Among many examples even common words pass that test, so a term must also shift the odds.
+    """
     n_all, n_all_toxic = examples.agg(F.count("*"), F.count_if("is_toxic")).first()
     n, n_toxic = F.sum("n"), F.sum("n_toxic")
     gain = (
@@ -172,10 +176,13 @@ def _vocabulary(examples: DataFrame, max_terms: int) -> HashSet:
         + _log_likelihood(n_all_toxic - n_toxic, n_all - n)
         - _log_likelihood(F.lit(n_all_toxic), F.lit(n_all))
     )
+    odds_with = (n_toxic + 0.5) / (n - n_toxic + 0.5)
+    odds_without = (n_all_toxic - n_toxic + 0.5) / (n_all - n_all_toxic - n + n_toxic + 0.5)
     terms = (
         examples.mapInArrow(_document_frequencies, "term long, n long, n_toxic long")
         .groupBy("term")
-        .agg(gain.alias("gain"))
+        .agg(gain.alias("gain"), F.abs(F.log(odds_with / odds_without)).alias("shift"))
+        .where(F.col("shift") >= math.log(MIN_ODDS_RATIO))
         .where(F.col("gain") > math.log(max(n_all, 1)))
         .orderBy(F.desc("gain"), "term")
         .limit(max_terms)
@@ -223,6 +230,12 @@ def fit_toxicity_model(
     examples = _examples(docs, labels, settings.max_examples)
     vocabulary = _vocabulary(examples, settings.max_terms)
     table = _example_counts(examples, vocabulary, settings.max_postings)
+    return _calibrated_model(table, vocabulary, settings)
+
+
+def _calibrated_model(
+    table: pa.Table, vocabulary: HashSet, settings: ToxicitySettings
+) -> ToxicityModel:
     terms, counts = Ragged.from_lists(table["terms"]), Ragged.from_lists(table["counts"]).values
     doc_ids, is_toxic = table["doc_id"].to_numpy(), table["is_toxic"].to_numpy()
     frequencies = np.bincount(terms.values, minlength=len(vocabulary) + 1)
@@ -230,8 +243,8 @@ def fit_toxicity_model(
     weights = terms.holding(tf_idf(terms, counts, idf))
 
     # No search can reach further than this into a run of equal vectors, so the rest is not indexed.
-    depth, twins, n_seen, indexed = settings.n_neighbours + 2, _first_twins(terms, counts), Counter(), []
-    for row, twin in enumerate(twins):
+    depth, n_seen, indexed = settings.n_neighbours + 2, Counter(), []
+    for row, twin in enumerate(_first_twins(terms, weights)):
         n_seen[twin] += 1
         if n_seen[twin] <= depth:
             indexed.append(row)
@@ -243,13 +256,13 @@ def fit_toxicity_model(
     if not is_toxic.any():
         return model
 
-    nearest = {twin: index.search(terms[twin], weights[twin], depth) for twin in n_seen}
+    probed = np.random.default_rng(0).permutation(len(table))[: settings.n_calibration]
     shares = np.zeros(len(table))
-    for row, twin in enumerate(twins):
-        rows, cosines = nearest[twin]
+    for row in probed:
+        rows, cosines = index.search(terms[row], weights[row], depth)
         others = model.doc_ids[rows] != doc_ids[row]
         shares[row] = model.toxic_share(rows[others], cosines[others])
-    slope, intercept = _platt(shares, is_toxic)
+    slope, intercept = _platt(shares[probed], is_toxic[probed])
     return replace(model, slope=slope, intercept=intercept)
 
 
