@@ -21,9 +21,6 @@ from starcast.sources import storage
 # Sweeps in one query share their shuffles of the ratings; a stored table then cuts the lineage.
 SWEEPS_PER_QUERY = 2
 
-# Factors see a rating as at most this far from the mean; an absurd one would make them unsolvable.
-MAX_DEVIATION = 100.0
-
 
 def _alternate(
     ratings: DataFrame,
@@ -116,6 +113,21 @@ class FactorModel:
         return cls(constants["mean"], constants["rank"], users, businesses)
 
 
+def _ridge_solutions(grams: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Solve many small ridge regressions, whatever the size of the ratings behind them.
+
+    Beside an absurd rating the penalty is lost in rounding. Each system is therefore scaled to a
+    unit diagonal, which keeps a margin just above rounding. Sums that overflowed give zeros.
+    """
+    intact = np.isfinite(grams).all(axis=(1, 2)) & np.isfinite(moments).all(axis=1)
+    systems = grams[intact] + np.diag(penalties)
+    scale = systems.diagonal(axis1=1, axis2=2) ** -0.5
+    scaled = systems * scale[:, :, None] * scale[:, None, :] + 1e-12 * np.eye(len(penalties))
+    solutions = np.zeros_like(moments)
+    solutions[intact] = scale * np.linalg.solve(scaled, (moments[intact] * scale)[..., None])[..., 0]
+    return solutions
+
+
 def fit_factors(
     ratings: DataFrame,
     rank: int = 8,
@@ -130,10 +142,8 @@ def fit_factors(
     mean = _mean_stars(ratings)
     if mean is None:
         raise ValueError("there is no rating with finite stars to learn from")
-    limit = F.lit(MAX_DEVIATION)
-    deviation = F.least(F.greatest(F.col("stars") - mean, -limit), limit)
     rows_of, columns_of = np.triu_indices(rank + 1)
-    penalty = np.diag([bias_penalty, *[factor_penalty] * rank])
+    penalties = np.array([bias_penalty, *[factor_penalty] * rank])
     inputs = ["1.0D", *(f"factors[{index}]" for index in range(rank))]
     gram = ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(rows_of, columns_of))
     moments = ", ".join(f"sum({term} * target)" for term in inputs)
@@ -143,14 +153,13 @@ def fit_factors(
             systems = np.empty((len(batch), rank + 1, rank + 1))
             upper_half = as_matrix(batch["gram"])
             systems[:, rows_of, columns_of] = systems[:, columns_of, rows_of] = upper_half
-            targets = as_matrix(batch["moments"])[:, :, None]
-            solution = np.linalg.solve(systems + penalty, targets)[:, :, 0]
+            solution = _ridge_solutions(systems, as_matrix(batch["moments"]), penalties)
             fitted = batch.select([0]).append_column("bias", pa.array(solution[:, 0]))
             yield fitted.append_column("factors", as_lists(solution[:, 1:]))
 
     def refit(rows: DataFrame, key: str) -> DataFrame:
         return (
-            rows.withColumn("target", deviation - F.col("bias"))
+            rows.withColumn("target", F.col("stars") - mean - F.col("bias"))
             .groupBy(key)
             .agg(F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments"))
             .mapInArrow(solve, f"{key} string, bias double, factors array<double>")
