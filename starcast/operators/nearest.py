@@ -19,7 +19,7 @@ from starcast.sources.storage import materialize
 
 POINTS_PER_CELL = 1024
 SAMPLES_PER_CELL = 32
-MAX_DEPTH = 16
+QUERIES_PER_GROUP = 65_536
 DISTANCES_AT_ONCE = 1 << 20
 
 
@@ -33,9 +33,17 @@ class _Cells:
 
     @classmethod
     def fit(cls, points: DataFrame, columns: Sequence[str], points_per_cell: int) -> "_Cells":
-        """Split a sample of bounded size at the median of its widest axis, again and again."""
+        """Split a sample at the median of its widest axis, again and again.
+
+        The depth follows the number of points, as far as ``spark.driver.maxResultSize`` has room
+        for the sample.
+        """
         n_points = max(points.count(), 1)
-        depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(n_points / points_per_cell))))
+        depth = max(0, math.ceil(math.log2(n_points / points_per_cell)))
+        settings = points.sparkSession.sparkContext._jsc.sc().conf()
+        room = settings.getSizeAsBytes("spark.driver.maxResultSize", "1g") or math.inf
+        while depth and 2 * 8 * len(columns) * (SAMPLES_PER_CELL << depth) > room:
+            depth -= 1
         wanted = SAMPLES_PER_CELL << depth
         sample = points.select(*columns).sample(min(1.0, wanted / n_points), seed=0)
         axes, cuts = np.zeros(1 << depth, dtype=int), np.zeros(1 << depth)
@@ -95,9 +103,17 @@ def _search(queries: DataFrame, targets: DataFrame, columns: Sequence[str], k: i
             }
         )
 
+    # A cell's queries are dealt into groups of bounded size, and its targets copied to each.
+    n_groups = F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("n_groups")
+    sizes = materialize(queries.groupBy("cell").agg(n_groups))
+    one = F.pmod(F.xxhash64("id"), F.col("n_groups"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_groups") - 1))
+    asking = lookup(queries, sizes, ["cell"], "inner").withColumn("group", one)
+    offered = lookup(targets, sizes, ["cell"], "inner").withColumn("group", every)
     # Fresh aliases keep the two sides apart when both come from the same table.
-    offered = targets.select(*(F.col(name).alias(name) for name in ("cell", "id", *columns)))
-    asking, offered = (spread(side, "cell").groupBy("cell") for side in (queries, offered))
+    keys = ("cell", "group")
+    offered = offered.select(*(F.col(name).alias(name) for name in (*keys, "id", *columns)))
+    asking, offered = (spread(side, *keys).groupBy(*keys) for side in (asking, offered))
     schema = "id string, neighbour_id string, distance double"
     return asking.cogroup(offered).applyInArrow(in_cell, schema)
 
@@ -125,8 +141,8 @@ def nearest_neighbours(
     radius = F.when(F.count("*") > k, F.max("distance")).otherwise(math.inf)
     radii = at_home.groupBy("id").agg(radius.alias("radius"))
     reach = queries.withColumnRenamed("cell", "home").join(radii, "id")
-    visits = cells.within_reach(reach, columns)
-    abroad = _search(visits.where(F.col("cell") != F.col("home")), targets, columns, k + 1)
+    visits = materialize(cells.within_reach(reach, columns).where(F.col("cell") != F.col("home")))
+    abroad = _search(visits, targets, columns, k + 1)
 
     lists = (
         top_per_key(at_home.unionByName(abroad), ["id"], ["distance", "neighbour_id"], k + 1)

@@ -1,7 +1,7 @@
 """Row numbers, running totals and top-k lists that never put a large group into one task.
 
 A long sequence is cut into consecutive blocks. Windows run inside each block, and every block adds
-the totals of the blocks before it, which form a table of bounded size.
+the totals of the blocks before it, whose number follows the session's shuffle partitions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,17 +10,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import HotKeys, find_hot_keys
+from starcast.operators.skew import HotKeys, find_hot_keys, lookup
 from starcast.session import shuffle_partitions
+from starcast.sources.storage import materialize
 
-MAX_BLOCKS = 4096
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 20
 
 
 def block_count(rows: DataFrame) -> int:
     """Into how many blocks to cut a sequence so that every shuffle partition gets a few."""
-    return min(BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
+    return BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def _bounds_reached(value: Column, bounds: list) -> Column:
@@ -42,7 +42,7 @@ def _sample_bounds(rows: DataFrame, order: str, hot: HotKeys) -> list:
     wanted = block_count(rows) * SAMPLES_PER_BLOCK
     fraction = min(1.0, wanted / hot.estimated_rows)
     sample = rows.where(hot.matches()).select(order).sample(fraction, seed=0)
-    values = [row[0] for row in sample.orderBy(order).limit(4 * wanted).collect()]
+    values = sample.orderBy(order).limit(4 * wanted).toArrow()[order].to_pylist()
     step = max(1, len(values) // block_count(rows))
     return list(dict.fromkeys(values[step::step]))
 
@@ -62,11 +62,11 @@ def _totals_by_block(
 ) -> DataFrame:
     """Sum over the window ``inside`` a block and add the earlier blocks of the same key.
 
-    A key with a null ``_block`` is not split. What is broadcast has one row for each block of each
-    split key, and both of those counts are capped.
+    A key with a null ``_block`` is not split. The totals of the blocks are stored, so that Spark
+    broadcasts them only if they are small.
     """
     carried = {f"_before_{name}": F.col(name) for name in amounts}
-    earlier_blocks = (
+    earlier_blocks = materialize(
         blocked.where(F.col("_block").isNotNull())
         .groupBy(*keys, "_block")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
@@ -74,8 +74,7 @@ def _totals_by_block(
         .drop(*amounts)
     )
     return (
-        blocked.withColumns(_sums(amounts, inside))
-        .join(F.broadcast(earlier_blocks), [*keys, "_block"], "left")
+        lookup(blocked.withColumns(_sums(amounts, inside)), earlier_blocks, [*keys, "_block"])
         .withColumns({name: F.col(name) + F.zeroifnull(f"_before_{name}") for name in amounts})
         .drop("_block", *carried)
     )

@@ -23,9 +23,9 @@ from starcast.sources.tables import read_table
 _PROFILES = {"user": ("user_profiles", "average_stars"), "business": ("businesses", "stars")}
 _ENTITY = ["side", "entity_id"]
 
-# An id is heavy from 1% of the rows. The sketch is off by far less than the margin below that.
+# An id is heavy from 1% of the rows. The sketch is off by less than the margin below that.
 HEAVY_SHARE = 0.009
-HEAVY_SKETCH_SIZE = 10_000
+HEAVY_SKETCH_SIZE = 3_000
 
 # A reach sketch has 2**14 registers, for a standard error of 0.8%.
 REACH_PRECISION = 14
@@ -91,7 +91,8 @@ def holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = read_table(spark, data_dir, "holdout_pairs")
     ratings = read_table(spark, data_dir, "train_ratings").select(*PAIR, "stars")
     reviews = read_table(spark, data_dir, "reviews").select(*PAIR, "stars", "review_id")
-    asked = holdout.select(*PAIR).distinct()
+    asked = materialize(holdout.select(*PAIR).distinct())
+    ratings, reviews = (lookup(rows, asked, PAIR, "left_semi") for rows in (ratings, reviews))
     evidence = materialize(
         union_all([ratings, reviews.distinct()])
         .groupBy(*PAIR, finite("stars").alias("stars"))
@@ -99,7 +100,6 @@ def holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.isnull("review_id")).alias("train_rows"),
             F.count("review_id").alias("n_reviews"),
         )
-        .join(asked, list(PAIR))
     )
     counts = evidence.groupBy(*PAIR).agg(*(F.sum(c).alias(c) for c in ("train_rows", "n_reviews")))
     exposed = evidence.select(*PAIR, "stars", F.lit(True).alias("label_exposed"))

@@ -1,15 +1,19 @@
 """Hot keys are really spread over tasks, and spreading them changes no result."""
 
+import json
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from contextlib import contextmanager
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.cli import available_jobs
 from starcast.operators import ordering, skew
 from starcast.session import session_settings
 from starcast.sources.storage import materialize
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, numbered, plan_of, rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -101,3 +105,66 @@ def test_rows_are_numbered_without_gaps_in_many_tasks(frame, facts):
     expected = [(row[0], number) for number, row in enumerate(sorted(facts), 1)]
     assert_same_rows(numbers.select("id", "n"), expected)
     assert largest_task_share(numbers.where("n > 0")) < 0.3
+
+
+def test_hundreds_of_hot_keys_are_all_split(spark):
+    rows = spark.range(31_000).selectExpr("id", "if(id < 30000, id % 300, id) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        hot = skew.find_hot_keys(rows, ["key"])
+    assert len(hot.pieces) == 300 and rows.where(hot.salt_count() > 1).count() == 30_000
+
+
+@contextmanager
+def shuffle_reads(spark, folder):
+    """Yield a dict that ends up with the rows that each task of each stage read from shuffles."""
+    context, jvm, reads = spark.sparkContext._jsc.sc(), spark._jvm, defaultdict(list)
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield reads
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_text().splitlines():
+        if line.startswith('{"Event":"SparkListenerTaskEnd"'):
+            event = json.loads(line)
+            metrics = event["Task Metrics"]["Shuffle Read Metrics"]
+            reads[event["Stage ID"]].append(metrics["Total Records Read"])
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory):
+    """Tables in which one business, and in the delivery one pair, has half of the rows."""
+    rng, n_users = random.Random(2), 12_000
+
+    def pairs():
+        businesses = (rng.choice(["hot", f"b{rng.randrange(3000)}"]) for _ in range(2 * n_users))
+        return [(f"u{n // 2}", b, float(rng.randint(1, 5))) for n, b in enumerate(businesses)]
+
+    def friends():
+        return ", ".join(f"u{rng.randrange(n_users)}" for _ in range(4))
+
+    lines = (f"{'u0' if b == 'hot' else u},{b},{stars}" for u, b, stars in pairs())
+    return write_tables(
+        tmp_path_factory.mktemp("skewed"),
+        train_ratings=numbered(pairs()),
+        holdout_pairs=numbered(pairs()),
+        user_profiles=[{"line_no": n, "user_id": f"u{n}", "friends": friends()} for n in range(n_users)],
+        csv_lines=numbered(("train.csv", line) for line in lines),
+    )
+
+
+@pytest.mark.parametrize(
+    "name", ["friend_rating_feature", "merge_ratings", "business_similarity", "neighbour_predictions"]
+)
+def test_no_task_of_a_job_reads_three_times_the_median(spark, skewed_dir, tmp_path, name):
+    with shuffle_reads(spark, tmp_path) as reads:
+        available_jobs()[name](spark, skewed_dir).write.format("noop").mode("append").save()
+    busy = [[n for n in tasks if n] for tasks in reads.values() if max(tasks) > 2000]
+    assert busy and not [tasks for tasks in busy if len(tasks) < 4 or max(tasks) > 3 * median(tasks)]
