@@ -14,6 +14,7 @@ from starcast.operators.boosting import FULL_MODEL, TreeSettings
 from starcast.plans.evaluation import evaluate_files, evaluate_requests
 from starcast.plans.prediction import format_report, predict_from_folder, score_file
 from starcast.session import build_session
+from starcast.sources.delivery import missing_fields
 from starcast.sources.layouts import LAYOUTS, JsonLayout, Layout
 from starcast.streaming import jobs as streaming_jobs
 
@@ -82,6 +83,12 @@ def _predict(args: argparse.Namespace) -> None:
         _print_report(evaluate_requests(spark, args.output, args.pairs))
 
 
+def _check(args: argparse.Namespace) -> None:
+    files = _layouts(dict(args.file), dict(args.key))
+    if missing := missing_fields(build_session(), args.input, files):
+        raise SystemExit(f"no line has {', '.join(missing)}; name other keys with --key")
+
+
 def _score(args: argparse.Namespace) -> None:
     score_file(build_session(), args.model, args.pairs, args.output, args.loaded)
 
@@ -100,6 +107,7 @@ def _run(args: argparse.Namespace) -> None:
     parameters = inspect.signature(job).parameters
     trigger = args.every and {"processingTime": args.every}
     given = {"output": args.output, "saved": args.saved, "trigger": trigger, "settings": args.set}
+    given |= {"state": args.state, "delivery_dir": args.delivery, "batch_bytes": args.batch_bytes}
     options = {name: value for name, value in given.items() if value}
     _require_known(options, list(parameters)[2:], f"option of {args.job}")
     if args.set:
@@ -128,8 +136,10 @@ def _parser() -> argparse.ArgumentParser:
 
     request = {"pairs": "CSV of pairs to score", "output": "folder for the CSV; it is replaced"}
     predict = command("predict", _predict, "fit on raw files and score", input="folder", **request)
-    repeatable(predict, "--file", "INPUT=NAME", "another file name for an input")
-    repeatable(predict, "--key", "FIELD=KEY", "another JSON key for a field")
+    check = command("check", _check, "fail if raw files lack a needed field", input="folder")
+    for sub in (predict, check):
+        repeatable(sub, "--file", "INPUT=NAME", "another file name for an input")
+        repeatable(sub, "--key", "FIELD=KEY", "another JSON key for a field")
     predict.add_argument("--report", action="store_true", help="judge by the stars in the pairs")
     score = command("score", _score, "score with a saved model", model="model store", **request)
     for sub in (predict, score):
@@ -143,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for what the job saves")
     run.add_argument("--saved", help="saved model or embedding to use")
     run.add_argument("--every", help='keep a stream running, with batches e.g. "1 minute" apart')
+    run.add_argument("--batch-bytes", type=int, help="the most that a running stream reads at once")
+    run.add_argument("--state", help="folder of the totals and profiles that deliveries build on")
+    run.add_argument("--delivery", help="folder of the delivery, if it is not with the tables")
     run.add_argument("--result", help="new folder for the result as Parquet; else it is shown")
     for sub in (predict, run):
         repeatable(sub, "--set", "SETTING=VALUE", "change a tree setting, such as n_trees=50")

@@ -94,11 +94,13 @@ class RatingModel:
         if self._folder is None:
             self.save(spark, storage.scratch_folder(spark))
         split = F.col("nodeData.split")
-        weight = F.when(F.col("treeID") == 0, 1.0).otherwise(self.settings.step_size)
-        return spark.read.parquet(f"{self._folder}/trees/data").select(
+        trees = spark.read.parquet(f"{self._folder}/trees/treesMetadata")
+        weights = F.broadcast(trees.toDF("treeID", "metadata", "weight").drop("metadata"))
+        nodes = spark.read.parquet(f"{self._folder}/trees/data").join(weights, "treeID")
+        return nodes.select(
             F.col("treeID").alias("tree"),
             F.col("nodeData.id").alias("node"),
-            (weight * F.col("nodeData.prediction")).alias("value"),
+            (F.col("weight") * F.col("nodeData.prediction")).alias("value"),
             F.col("nodeData.leftChild").alias("left"),
             F.col("nodeData.rightChild").alias("right"),
             F.greatest(split["featureIndex"], F.lit(0)).alias("feature"),
@@ -109,10 +111,14 @@ class RatingModel:
         """The array of numbers that the trees see for a row of the design matrix."""
         return _filled(self.fill_values)
 
+    def score(self, matrix: DataFrame) -> DataFrame:
+        """Add ``score``: what the model makes of each row, on no particular scale."""
+        scored = self.trees.transform(matrix.withColumn("_vector", array_to_vector(self.inputs())))
+        return scored.select(*matrix.columns, "score")
+
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add ``prediction``: the trees' score for each row, clamped to the star scale."""
-        scored = self.trees.transform(matrix.withColumn("_vector", array_to_vector(self.inputs())))
-        return scored.select(*matrix.columns, clamp_stars("score").alias("prediction"))
+        return self.score(matrix).select(*matrix.columns, clamp_stars("score").alias("prediction"))
 
     def judge(self, examples: DataFrame) -> tuple[int, float | None]:
         """The number of :func:`examples_of` a matrix, and the RMSE on them."""
@@ -139,36 +145,40 @@ def examples_of(matrix: DataFrame) -> DataFrame:
     return storage.materialize(matrix.where(is_finite(LABEL)))
 
 
-def _training_tasks(spark: SparkSession, n_rows: int) -> int:
-    """As many tasks as pay for themselves on the cores at hand, and enough to fit in memory."""
-    balanced = min(spark.sparkContext.defaultParallelism, math.sqrt(n_rows / TASK_COST_IN_ROWS))
-    return math.ceil(max(balanced, n_rows / MAX_ROWS_PER_TASK))
+def _training_tasks(n_rows: int) -> int:
+    """As many tasks as pay for themselves, and enough to fit in memory.
+
+    MLlib samples its split points task by task, so this must follow the data and not the cluster.
+    """
+    balanced = 1 << max(math.isqrt(n_rows // TASK_COST_IN_ROWS).bit_length() - 1, 0)
+    return max(balanced, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def fit_trees(
-    examples: DataFrame, settings: TreeSettings = FULL_MODEL, features: Sequence[str] = FEATURES
+    examples: DataFrame,
+    settings: TreeSettings = FULL_MODEL,
+    features: Sequence[str] = FEATURES,
+    n_rows: int | None = None,
 ) -> RatingModel:
-    """Fit the model to :func:`examples_of` a matrix.
+    """Fit the model to rows with a finite label. Given ``n_rows``, they are read only once.
 
-    Rows are dealt to tasks by ``line_no`` and fill values keep six digits, so the model does not
-    depend on how the input happens to be laid out. The rows and, every few trees, the residuals are
-    checkpointed to shared storage, so losing an executor costs little.
+    Rows are dealt to tasks by ``line_no`` and fill values keep six digits, so the model depends
+    neither on how the input is laid out nor on the cluster. The rows and, every few trees, the
+    residuals are checkpointed to shared storage, so losing an executor costs little.
     """
-    spark = examples.sparkSession
-    storage.shared_root(spark)
-    means = (
-        examples.select(F.posexplode(F.array(*features).cast("array<double>")))
-        .groupBy("pos")
-        .agg(F.count("*").alias("n_rows"), F.zeroifnull(finite(F.avg(finite("col")))).alias("mean"))
-        .collect()
-    )
-    if not means:
+    storage.shared_root(examples.sparkSession)
+    n_rows = examples.count() if n_rows is None else n_rows
+    if not n_rows:
         raise ValueError("there is no rating with finite stars to learn from")
-    fill_values = {features[row.pos]: float(f"{row.mean:.6g}") for row in sorted(means)}
     rows = (
-        examples.repartition(_training_tasks(spark, means[0].n_rows), "line_no")
+        examples.repartition(_training_tasks(n_rows), "line_no")
         .sortWithinPartitions(*(name for name in _LEADING_FEATURES if name in features), "line_no")
-        .select(LABEL, array_to_vector(_filled(fill_values)).alias("_vector"))
+        .select(LABEL, *features)
         .checkpoint()
     )
-    return RatingModel(settings, fill_values, settings.learner().fit(rows))
+    # NaN ranks above infinity, so this test lets only finite values through.
+    averages = (f"avg(if(abs(double({name})) < double('inf'), {name}, NULL))" for name in features)
+    means = np.nan_to_num(np.array(rows.selectExpr(*averages).first(), float), posinf=0, neginf=0)
+    fill_values = {name: float(f"{mean:.6g}") for name, mean in zip(features, means)}
+    vectors = rows.select(LABEL, array_to_vector(_filled(fill_values)).alias("_vector"))
+    return RatingModel(settings, fill_values, settings.learner().fit(vectors))

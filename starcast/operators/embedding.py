@@ -1,11 +1,10 @@
 """Principal components of the category indicators: a few numbers for what kind of place it is.
 
 MLlib's ``PCA`` neither centres its scores nor fixes their signs, and stops at 65,535 columns. Here
-Spark counts the categories that occur together, exactly, and only the eigenproblem is solved
-locally. Its size depends on the vocabulary, never on the number of businesses.
+Spark counts the categories that occur together, exactly and once. The eigenproblem of a small
+vocabulary is solved locally. A wide one stays in tables throughout, however many categories it has.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +15,9 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions.numbers import hash_fraction
 from starcast.functions.text import split_categories
-from starcast.operators.categories import listed_categories
+from starcast.operators.eigenvectors import leading_eigenvectors
 from starcast.operators.skew import lookup
 from starcast.sources import storage
 
@@ -25,13 +25,8 @@ N_COMPONENTS = 8
 MIN_VARIANCE = 1e-12
 SIGN_TOLERANCE = 1e-9
 
-# Up to this many categories the whole covariance matrix is built (32 MB). Beyond it the matrix is
-# only ever multiplied with a few vectors, which works up to the second limit.
+# The covariance matrix of this many categories, the commonest, is solved locally (32 MB).
 MAX_DENSE_CATEGORIES = 2_000
-MAX_CATEGORIES = 1_000_000
-
-RESIDUAL_TOLERANCE = 1e-11
-MAX_ITERATIONS = 500
 
 # Loadings are multiples of this step, so that they add up exactly in any order.
 LOADING_STEP = 2.0**-40
@@ -44,12 +39,15 @@ def score_columns(n_components: int = N_COMPONENTS) -> list[str]:
 
 @dataclass(frozen=True)
 class CategoryEmbedding:
-    """A fitted embedding. A component that the data does not support is all zeros."""
+    """A fitted embedding. A component that the data does not support is all zeros.
+
+    ``table`` has each ``category`` with its ``category_mean`` and its loading on every component,
+    and ``centre`` has the scores of the mean record.
+    """
 
-    categories: list[str]
-    means: np.ndarray
-    loadings: np.ndarray
-    variances: np.ndarray
+    table: DataFrame
+    centre: list[float]
+    variances: list[float]
     total_variance: float
 
     @property
@@ -57,10 +55,6 @@ class CategoryEmbedding:
         """The names of the scores that :meth:`transform` adds."""
         return score_columns(len(self.variances))
 
-    def _table(self, spark: SparkSession) -> DataFrame:
-        columns = {"category": pa.array(self.categories, pa.string()), "category_mean": self.means}
-        return spark.createDataFrame(pa.table(columns | dict(zip(self.columns, self.loadings.T))))
-
     def transform(self, profiles: DataFrame) -> DataFrame:
         """Replace ``categories`` by its scores and by ``n_unknown``, the names never fitted on.
 
@@ -68,20 +62,19 @@ class CategoryEmbedding:
         """
         kept = [name for name in profiles.columns if name != "categories"]
         cells = profiles.select(*kept, F.explode(split_categories("categories")).alias("category"))
-        centre = (self.means @ self.loadings).tolist()
         return (
-            lookup(cells, self._table(profiles.sparkSession), ["category"])
+            lookup(cells, self.table, ["category"])
             .groupBy(*kept)
             .agg(
                 F.count_if(F.col("category_mean").isNull()).alias("n_unknown"),
                 *(
                     (F.zeroifnull(F.sum(name)) - offset).alias(name)
-                    for name, offset in zip(self.columns, centre)
+                    for name, offset in zip(self.columns, self.centre)
                 ),
             )
         )
 
-    def describe(self, spark: SparkSession) -> DataFrame:
+    def describe(self) -> DataFrame:
         """One row per existing component and category, with its loading and the variance kept."""
         components = [
             F.struct(
@@ -89,64 +82,69 @@ class CategoryEmbedding:
                 F.col(name).alias("loading"),
                 F.lit(variance).alias("variance"),
             )
-            for number, (name, variance) in enumerate(zip(self.columns, self.variances.tolist()), 1)
+            for number, (name, variance) in enumerate(zip(self.columns, self.variances), 1)
         ]
         share = F.try_divide("variance", F.lit(self.total_variance)).alias("variance_share")
         return (
-            self._table(spark)
-            .select("category", "category_mean", F.inline(F.array(*components)))
+            self.table.select("category", "category_mean", F.inline(F.array(*components)))
             .where(F.col("variance") > 0)
             .select("component", "category", "loading", "category_mean", "variance", share)
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, folder: str) -> None:
         """Write the vocabulary, means and components as one table, to a new folder."""
-        spectrum = {"variances": self.variances.tolist(), "total_variance": self.total_variance}
-        storage.write_table(self._table(spark).withMetadata("category", spectrum), folder)
+        figures = {name: getattr(self, name) for name in ("centre", "variances", "total_variance")}
+        storage.write_table(self.table.withMetadata("category", figures), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CategoryEmbedding":
-        """Read what :meth:`save` wrote."""
+        """Scan what :meth:`save` wrote."""
         saved = spark.read.parquet(folder)
-        spectrum = saved.schema["category"].metadata
-        table = saved.toArrow().sort_by("category")
-        loadings = [table[name].to_numpy() for name in score_columns(len(spectrum["variances"]))]
-        return cls(
-            categories=table["category"].to_pylist(),
-            means=table["category_mean"].to_numpy(),
-            loadings=np.column_stack(loadings),
-            variances=np.array(spectrum["variances"], dtype=float),
-            total_variance=float(spectrum["total_variance"]),
-        )
+        return cls(saved, **saved.schema["category"].metadata)
 
 
 def fit_embedding(
     businesses: DataFrame, n_components: int = N_COMPONENTS, max_dense: int = MAX_DENSE_CATEGORIES
 ) -> CategoryEmbedding:
-    """Fit centred, unscaled principal components to every record, superseded ones included."""
-    n_records, categories, counts = _count_categories(businesses)
-    means = counts / max(n_records, 1)
-    loadings = np.zeros((len(categories), n_components))
-    variances = np.zeros(n_components)
-    if n_records < 2:
-        return CategoryEmbedding(categories, means, loadings, variances, 0.0)
-
-    if len(categories) <= max_dense:
+    """Fit centred, unscaled principal components to every record, superseded ones included.
+
+    If there are more than ``max_dense`` categories, the components of the commonest are only the
+    first guess of an iteration over all of them.
+    """
+    # One extra, null category per record counts the records in the same pass.
+    and_total = F.array_append(split_categories("categories"), F.lit(None).cast("string"))
+    usage = businesses.select(F.explode(and_total).alias("category")).groupBy("category").count()
+    commonest = usage.orderBy(F.desc("count"), "category").limit(max_dense + 2).collect()
+    counts = dict(commonest[: max_dense + 1])
+    n_records = counts.pop(None, 0)
+    embedding = _fit_locally(businesses, counts, n_records, n_components)
+    if len(commonest) <= max_dense + 1:
+        return embedding
+    return _fit_on_tables(businesses, storage.materialize(usage.dropna()), n_records, embedding)
+
+
+def _fit_locally(
+    businesses: DataFrame, usage: dict[str, int], n_records: int, n_components: int
+) -> CategoryEmbedding:
+    categories = sorted(usage)
+    counts = np.array([usage[name] for name in categories], dtype=float)
+    means, degrees = counts / max(n_records, 1), max(n_records - 1, 1)
+    loadings, variances = np.zeros((len(categories), n_components)), np.zeros(n_components)
+    if categories:
         scatter = _co_occurrences(businesses, categories) - np.outer(counts, means)
         values, vectors = np.linalg.eigh(scatter)
-    else:
-        multiply = _co_occurrence_product(businesses, categories)
-        values, vectors = _leading_eigenpairs(
-            lambda block: multiply(block) - np.outer(counts, means @ block),
-            len(categories),
-            n_components,
-        )
-    for component, index in enumerate(np.argsort(-values, kind="stable")[:n_components]):
-        if values[index] / (n_records - 1) >= MIN_VARIANCE:
-            variances[component] = values[index] / (n_records - 1)
-            loadings[:, component] = _canonical(vectors[:, index])
-    total_variance = float(counts @ (1 - means)) / (n_records - 1)
-    return CategoryEmbedding(categories, means, loadings, variances, total_variance)
+        for component, index in enumerate(np.argsort(-values, kind="stable")[:n_components]):
+            if values[index] / degrees >= MIN_VARIANCE:
+                variances[component] = values[index] / degrees
+                loadings[:, component] = _canonical(vectors[:, index])
+    columns = {"category": pa.array(categories, pa.string()), "category_mean": means}
+    table = pa.table(columns | dict(zip(score_columns(n_components), loadings.T)))
+    return CategoryEmbedding(
+        businesses.sparkSession.createDataFrame(table),
+        (means @ loadings).tolist(),
+        variances.tolist(),
+        float(counts @ (1 - means)) / degrees,
+    )
 
 
 def _canonical(vector: np.ndarray) -> np.ndarray:
@@ -156,18 +154,6 @@ def _canonical(vector: np.ndarray) -> np.ndarray:
     return np.rint(vector * np.sign(vector[leader]) / LOADING_STEP) * LOADING_STEP + 0.0
 
 
-def _count_categories(businesses: DataFrame) -> tuple[int, list[str], np.ndarray]:
-    """The number of records, the categories in byte order, and the records that list each."""
-    and_total = F.array_append(split_categories("categories"), F.lit(None).cast("string"))
-    usage = businesses.select(F.explode(and_total).alias("category")).groupBy("category").count()
-    counts = dict(usage.limit(MAX_CATEGORIES + 2).collect())
-    n_records = counts.pop(None, 0)
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"over {MAX_CATEGORIES:,} distinct categories: is the column free text?")
-    categories = sorted(counts)
-    return n_records, categories, np.array([counts[name] for name in categories], dtype=float)
-
-
 def _co_occurrences(businesses: DataFrame, categories: list[str]) -> np.ndarray:
     """For every two categories, the number of records that list both."""
     encoder = CountVectorizerModel.from_vocabulary(categories, "names", "indicators")
@@ -176,72 +162,41 @@ def _co_occurrences(businesses: DataFrame, categories: list[str]) -> np.ndarray:
     return RowMatrix(rows, numCols=len(categories)).computeGramianMatrix().toArray()
 
 
-def _co_occurrence_product(
-    businesses: DataFrame, categories: list[str]
-) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that multiplies the co-occurrence matrix, never built, with a few vectors."""
-    spark = businesses.sparkSession
-    numbers = spark.createDataFrame(
-        pa.table({"category": categories, "column_no": np.arange(len(categories))})
+def _fit_on_tables(
+    businesses: DataFrame, usage: DataFrame, n_records: int, guess: CategoryEmbedding
+) -> CategoryEmbedding:
+    """The same fit for any number of categories. Only a few numbers per component are collected."""
+    names, degrees = guess.columns, max(n_records - 1, 1)
+    lists = businesses.groupBy(F.sort_array(split_categories("categories")).alias("names")).count()
+    together = storage.materialize(
+        lists.select(F.explode("names").alias("row"), "names", "count")
+        .select("row", F.explode("names").alias("column"), "count")
+        .groupBy("row", "column")
+        .agg(F.sum("count").alias("value"))
     )
-    records = storage.materialize(
-        lookup(listed_categories(businesses), numbers, ["category"])
-        .groupBy("line_no")
-        .agg(F.sort_array(F.collect_list("column_no")).alias("ones"))
-        .groupBy("ones")
-        .count()
+    noise = [1e-9 * (hash_fraction("category", F.lit(seed)) - 0.5) for seed in range(3 * len(names))]
+    start = [F.zeroifnull(name) + jitter for name, jitter in zip(names, noise)] + noise[len(names) :]
+    rows = usage.join(guess.table, "category", "left").select(
+        F.col("category").alias("row"),
+        (F.col("count") / n_records**0.5).alias("shift"),
+        F.array(*start).alias("vectors"),
     )
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        names = [f"v{index}" for index in range(block.shape[1])]
-        shared = spark.sparkContext.broadcast(block)
-
-        def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(shared.value)
-            for batch in batches:
-                ones = batch["ones"].flatten().to_numpy()
-                lengths = batch["ones"].value_lengths().to_numpy()
-                scores = np.add.reduceat(shared.value[ones], np.cumsum(lengths) - lengths)
-                weighted = scores * batch["count"].to_numpy()[:, None]
-                np.add.at(total, ones, np.repeat(weighted, lengths, axis=0))
-            touched = np.flatnonzero(total.any(axis=1))
-            yield pa.record_batch([touched, *total[touched].T], ["column_no", *names])
-
-        schema = ", ".join(["column_no bigint", *(f"{name} double" for name in names)])
-        sums = (
-            records.mapInArrow(partial_products, schema)
-            .groupBy("column_no")
-            .agg(*(F.sum(name).alias(name) for name in names))
-            .toArrow()
-        )
-        shared.destroy()
-        product = np.zeros_like(block)
-        product[sums["column_no"].to_numpy()] = np.column_stack([sums[name] for name in names])
-        return product
-
-    return multiply
-
-
-def _leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, wanted: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenpairs of a symmetric matrix known only by its products (LOBPCG).
-
-    Each iteration is one Spark job. It looks for better vectors among the current ones, their
-    residuals and the previous ones.
-    """
-    width = min(size, 2 * wanted)
-    vectors = np.random.default_rng(0).standard_normal((size, width))
-    directions = vectors
-    for _ in range(MAX_ITERATIONS):
-        basis = np.linalg.qr(directions).Q
-        image = multiply(basis)
-        values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[-width:], rotation[:, -width:]
-        previous, vectors = vectors, basis @ rotation
-        residuals = image @ rotation - vectors * values
-        error = np.linalg.norm(residuals[:, -wanted:], axis=0).max()
-        if error <= RESIDUAL_TOLERANCE * max(values[-1], 1.0):
-            return values, vectors
-        directions = np.hstack([vectors, residuals, previous])
-    raise ArithmeticError(f"the components did not converge in {MAX_ITERATIONS} iterations")
+    values, vectors = leading_eigenvectors(together, rows, len(names))
+    variances = np.where(values / degrees >= MIN_VARIANCE, values / degrees, 0.0).tolist()
+
+    raw = [F.col("vectors")[index] for index in range(len(names))]
+    largest = vectors.agg(*(F.max(F.abs(loading)) for loading in raw)).first()
+    leaders = (
+        F.min_by(F.signum(loading), F.when(F.abs(loading) >= most - SIGN_TOLERANCE, F.col("row")))
+        for loading, most in zip(raw, largest)
+    )
+    loadings = (
+        (F.rint(loading * sign * int(variance > 0) / LOADING_STEP) * LOADING_STEP + 0.0).alias(name)
+        for name, loading, sign, variance in zip(names, raw, vectors.agg(*leaders).first(), variances)
+    )
+    mean = (F.col("shift") / n_records**0.5).alias("category_mean")
+    table = storage.materialize(vectors.select(F.col("row").alias("category"), mean, *loadings))
+    weighted = (F.col("category_mean") * F.col(name) for name in names)
+    spread = F.col("category_mean") * (1 - F.col("category_mean")) * n_records / degrees
+    *centre, total_variance = table.agg(*map(F.sum, weighted), F.sum(spread)).first()
+    return CategoryEmbedding(table, centre, variances, total_variance)

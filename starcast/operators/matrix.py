@@ -1,17 +1,18 @@
 """The design matrix: every pair joined to the codes and features of its user and its business."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import features
-from starcast.operators.codes import build_codes, dictionary
+from starcast.operators.codes import CODE_COLUMNS, build_codes, codes_for_new_ids, dictionary
 from starcast.operators.embedding import CategoryEmbedding, fit_embedding
 from starcast.operators.records import PAIR, SIDES
 from starcast.operators.skew import lookup_both_sides
 from starcast.session import concurrently
-from starcast.sources.storage import write_table
+from starcast.sources.storage import materialize, write_table
 from starcast.sources.tables import Inputs
 
 # The 51 predictors in the order that the model sees them: two codes, then 49 measurements.
@@ -53,19 +54,28 @@ class FeatureTables:
     businesses: DataFrame
 
     @classmethod
-    def build(cls, inputs: Inputs, folder: str) -> "FeatureTables":
-        """Compute everything from ``inputs`` and write it to a new folder."""
+    def build(
+        cls, inputs: Inputs, folder: str, known_codes: DataFrame | None = None
+    ) -> "FeatureTables":
+        """Compute everything from ``inputs`` and write it to a new folder.
+
+        Ids in ``known_codes`` keep their codes, and the others get the next free ones.
+        """
         ratings, pairs = inputs.train_ratings, inputs.holdout_pairs
         spark = ratings.sparkSession
-        first = [
-            lambda: write_table(build_codes(ratings, pairs), f"{folder}/codes"),
-            lambda: fit_embedding(inputs.businesses),
-        ]
+
+        def write_codes() -> DataFrame:
+            if known_codes is None:
+                return write_table(build_codes(ratings, pairs), f"{folder}/codes")
+            added = codes_for_new_ids(known_codes, ratings.select(*PAIR).union(pairs.select(*PAIR)))
+            return write_table(known_codes.unionByName(added), f"{folder}/codes")
+
+        first = [write_codes, lambda: fit_embedding(inputs.businesses)]
         codes, embedding = concurrently(spark, first)
         then = [
             lambda: write_table(_user_table(inputs, codes), f"{folder}/users"),
             lambda: write_table(_business_table(inputs, codes, embedding), f"{folder}/businesses"),
-            lambda: embedding.save(spark, f"{folder}/embedding"),
+            lambda: embedding.save(f"{folder}/embedding"),
         ]
         users, businesses, _ = concurrently(spark, then)
         return cls(folder, users, businesses)
@@ -76,13 +86,34 @@ class FeatureTables:
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("users", "businesses"))
         return cls(folder, *tables)
 
-    def recomputed(self, inputs: Inputs) -> "FeatureTables":
-        """The features of newer inputs, under the codes and embedding that a model knows."""
-        spark = self.users.sparkSession
-        codes = spark.read.parquet(f"{self.folder}/codes")
-        embedding = CategoryEmbedding.load(spark, f"{self.folder}/embedding")
-        tables = _user_table(inputs, codes), _business_table(inputs, codes, embedding)
-        return FeatureTables(self.folder, *tables)
+    def codes(self) -> DataFrame:
+        """Both dictionaries."""
+        return self.users.sparkSession.read.parquet(f"{self.folder}/codes")
+
+    def refreshed(
+        self, pairs: DataFrame, profiles: Mapping[str, DataFrame], totals: Mapping[str, DataFrame]
+    ) -> "FeatureTables":
+        """Newer features for the ids of ``pairs``, under the codes and embedding that a model knows.
+
+        For each side, ``profiles`` has the profile features that have arrived since, one row per id,
+        and ``totals`` the running totals of all activity.
+        """
+        embedding = CategoryEmbedding.load(pairs.sparkSession, f"{self.folder}/embedding")
+
+        def refresh(side: str, saved: DataFrame) -> DataFrame:
+            key, flag = SIDES[side], f"{side}_profiled"
+            ids = materialize(pairs.select(key).distinct())
+            saved, new, activity = (ids.join(t, key) for t in (saved, profiles[side], totals[side]))
+            if side == "business":
+                new = embedding.transform(new).drop("n_unknown")
+            unchanged = saved.where(flag).join(new, key, "left_anti").select(new.columns)
+            current = features.attach_activity(unchanged.union(new), key, activity)
+            current = features.with_vote_means(current, side[0]).withColumn(flag, F.lit(True))
+            coded = saved.select(key, CODE_COLUMNS[side]).join(current, key, "full")
+            return materialize(coded.select(saved.columns))
+
+        sides = [lambda: refresh("user", self.users), lambda: refresh("business", self.businesses)]
+        return FeatureTables(self.folder, *concurrently(pairs.sparkSession, sides))
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the 51 features, ``user_profiled`` and ``business_profiled`` to every row.

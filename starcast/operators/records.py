@@ -31,6 +31,8 @@ def listing(spark: SparkSession, **columns: Iterable) -> DataFrame:
 def report_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows as a frame. Going through Arrow starts no Python workers."""
     fields = StructType.fromDDL(schema)
+    if not rows:
+        return spark.createDataFrame([], fields)
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=fields.names), fields)
 
 

@@ -36,8 +36,8 @@ def category_components(spark: SparkSession, data_dir: str, output: str | None =
     """Fit and save the embedding, and tell what each component loads on and how much it keeps."""
     embedding = fit_embedding(read_table(spark, data_dir, "businesses"))
     with new_version(spark, output_folder(spark, "category_embedding", output)) as folder:
-        embedding.save(spark, folder)
-    return embedding.describe(spark)
+        embedding.save(folder)
+    return embedding.describe()
 
 
 def embed_delivered_businesses(

@@ -105,3 +105,8 @@ def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("share", F.col("n_lines") / F.col("file_lines"))
         .drop("file_lines")
     )
+
+
+def check_declared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch other key names before a model trains on empty features: tally every needed field."""
+    return layouts.field_census(read_table(spark, data_dir, "json_lines"), layouts.LAYOUTS.values())

@@ -1,34 +1,5 @@
-WITH needed (file_name, kind, keys) AS (VALUES
-    ('business.json', 'id', ['business_id']),
-    ('business.json', 'number', ['stars']),
-    ('business.json', 'whole', ['review_count']),
-    ('business.json', 'text', ['categories']),
-    ('business.json', 'text_map', ['open_hours']),
-    ('user.json', 'id', ['user_id']),
-    ('user.json', 'number', ['average_stars']),
-    ('user.json', 'text', ['member_since', 'friends', 'elite']),
-    ('user.json', 'whole', ['review_count', 'useful', 'funny', 'cool', 'fans',
-        'compliment_hot', 'compliment_more', 'compliment_profile', 'compliment_cute',
-        'compliment_note', 'compliment_plain', 'compliment_cool', 'compliment_funny',
-        'compliment_writer', 'compliment_photos']),
-    ('checkin.json', 'id', ['business_id']),
-    ('checkin.json', 'count_map', ['time_slots']),
-    ('tip.json', 'id', ['user_id', 'business_id']),
-    ('photo.json', 'id', ['business_id']),
-    ('review.json', 'id', ['user_id', 'business_id']),
-    ('review.json', 'whole', ['useful', 'funny', 'cool'])
-),
-fields AS (
-    SELECT line_no, kind, coalesce(type = 'NULL', false) AS is_null,
-           CASE kind WHEN 'number' THEN number IS NOT NULL
-                     WHEN 'whole' THEN whole IS NOT NULL
-                     WHEN 'text_map' THEN text_map IS NOT NULL
-                     WHEN 'count_map' THEN count_map IS NOT NULL
-                     ELSE text IS NOT NULL END AS usable
-    FROM @json_objects
-    JOIN (SELECT file_name, kind, unnest(keys) AS key FROM needed) USING (file_name)
-    LEFT JOIN @json_members USING (line_no, key)
-),
+WITH needed AS @declared_fields,
+fields AS @field_values,
 judged AS (
     SELECT file_name, line_no,
            CASE WHEN file_name NOT IN (SELECT file_name FROM needed) THEN 'unknown_file'

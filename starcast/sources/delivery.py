@@ -7,10 +7,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.ordering import running_totals
 from starcast.session import concurrently
 from starcast.sources import storage
 from starcast.sources.file_order import in_file_order
-from starcast.sources.layouts import DROPPED, LAYOUTS, QUARANTINED, CsvLayout, Layout
+from starcast.sources.layouts import (
+    DROPPED,
+    LAYOUTS,
+    QUARANTINED,
+    CsvLayout,
+    JsonLayout,
+    Layout,
+    field_census,
+)
 from starcast.sources.tables import Inputs, read_table
 
 
@@ -48,12 +57,29 @@ def load_stored(spark: SparkSession, data_dir: str, layout: Layout, store: str)
     return _publish(layout, _sort_out(layout, stored_lines(spark, data_dir, layout)), store)
 
 
-def load_file(spark: SparkSession, path: str, layout: Layout, store: str) -> DataFrame:
-    """As :func:`load_stored`, for a raw file or a folder of its parts. Lines end in LF or CRLF."""
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    scan = spark.read.text(path, lineSep="\n").select(line.alias("raw_line"))
-    return _publish(layout, in_file_order(scan, partial(_sort_out, layout)), store)
+    return spark.read.text(path, lineSep="\n").select(line.alias("raw_line"))
+
+
+def load_file(spark: SparkSession, path: str, layout: Layout, store: str) -> DataFrame:
+    """As :func:`load_stored`, for a raw file or a folder of its parts. Lines end in LF or CRLF."""
+    lines = in_file_order(_raw_lines(spark, path), partial(_sort_out, layout))
+    return _publish(layout, lines, store)
+
+
+def missing_fields(
+    spark: SparkSession, input_dir: str, layouts: Mapping[str, Layout] = LAYOUTS
+) -> list[str]:
+    """The needed keys that no line of their JSON file has, each as "KEY in FILE"."""
+    files = [layout.file_name for layout in layouts.values() if isinstance(layout, JsonLayout)]
+    scans = (
+        _raw_lines(spark, f"{input_dir}/{name}").withColumn("file_name", F.lit(name))
+        for name in files
+    )
+    missing = field_census(reduce(DataFrame.union, scans), layouts.values()).where("is_missing")
+    return [f"{row.field} in {row.file_name}" for row in sorted(missing.collect())]
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
@@ -99,8 +125,13 @@ def unpack(spark: SparkSession, data_dir: str, folder: str) -> None:
 
 
 def delivery_id(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
-    """A name for what was delivered for the named inputs, by which a repeated delivery is known."""
+    """A name for what was delivered for the named inputs, by which a repeated delivery is known.
+
+    It rests on each file's lines and their order, not on the numbers that they were stored under.
+    """
     lines = stored_lines(spark, data_dir, *(LAYOUTS[name] for name in names))
-    checksum = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("file_name", "line_no", "raw_line"))))
-    n_lines, digest = lines.agg(F.count("*"), checksum).first()
+    hashed = lines.select("file_name", "line_no", F.xxhash64("raw_line").alias("text"))
+    ranked = running_totals(hashed, ["file_name"], ["line_no"], {"rank": F.lit(1)})
+    checksum = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("file_name", "rank", "text"))))
+    n_lines, digest = ranked.agg(F.count("*"), checksum).first()
     return f"delivery-{n_lines}-{digest}"

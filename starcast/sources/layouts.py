@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import starmap
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,10 @@ from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 from starcast.functions.json_values import parse_sealed, sealed_object, typed_value, typed_values
 from starcast.functions.numbers import finite
 from starcast.functions.text import decimal_number
+from starcast.operators.records import listing
 
 ACCEPTED, QUARANTINED, DROPPED = "accepted", "quarantined", "dropped"
+FIELD_STATES = ("absent", "null", "unusable", "usable")
 
 # Any CSV line that starts like this is a header, wherever it stands.
 HEADER_PREFIX = "user_id"
@@ -126,35 +129,92 @@ def judge_csv_lines(lines: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
     return lines.withColumn("verdict", F.coalesce(_by_file(verdicts), F.lit("unknown_file")))
 
 
+def _json_files(layouts: Iterable[Layout]) -> dict[str, JsonLayout]:
+    return {one.file_name: one for one in layouts if isinstance(one, JsonLayout)}
+
+
+def _keys_by_type(known: Mapping[str, JsonLayout]) -> dict[DataType, Column]:
+    """For each type, the keys that a line's file is read from as that type; null if none."""
+    keys = defaultdict(dict)
+    for file_name, layout in known.items():
+        for data_type, names in layout.names_by_type().items():
+            keys[data_type][file_name] = layout.json_keys(names)
+    return {data_type: _by_file(own) for data_type, own in keys.items()}
+
+
+def _id_keys(known: Mapping[str, JsonLayout]) -> Column:
+    return _by_file({name: one.json_keys(one.ids) for name, one in known.items()})
+
+
+def _lacks_an_id(known: Mapping[str, JsonLayout]) -> Column:
+    return F.exists(typed_values(_members_at(_id_keys(known)), StringType()), F.isnull)
+
+
 def judge_json_lines(lines: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
     """Add a ``verdict`` to the lines of all JSON files in one pass.
 
     It is "unknown_file", "malformed", "no_id", "incomplete" if a field is absent or of the wrong
     type (an explicit null is fine), or "ok".
     """
-    known = {one.file_name: one for one in layouts if isinstance(one, JsonLayout)}
-    keys = defaultdict(dict)
-    for file_name, layout in known.items():
-        for data_type, names in layout.names_by_type().items():
-            keys[data_type][file_name] = layout.json_keys(names)
+    known = _json_files(layouts)
 
-    def any_unusable(data_type: DataType) -> Column:
+    def any_unusable(data_type: DataType, keys: Column) -> Column:
         return F.exists(
-            _members_at(_by_file(keys[data_type])),
+            _members_at(keys),
             lambda value: typed_value(value, data_type).isNull() & ~F.is_variant_null(value),
         )
 
-    ids = _members_at(_by_file({name: one.json_keys(one.ids) for name, one in known.items()}))
     verdict = (
         F.when(~F.col("file_name").isin(*known), "unknown_file")
         .when(F.isnull("members"), "malformed")
-        .when(F.exists(typed_values(ids, StringType()), F.isnull), "no_id")
-        .when(reduce(or_, map(any_unusable, keys)), "incomplete")
+        .when(_lacks_an_id(known), "no_id")
+        .when(reduce(or_, starmap(any_unusable, _keys_by_type(known).items())), "incomplete")
         .otherwise("ok")
     )
     return with_json_members(lines).withColumn("verdict", verdict)
 
 
+def field_census(lines: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
+    """For each declared JSON field, on how many lines it is absent, null, unusable or usable.
+
+    Ids are counted on every line that is an object, and other fields on the accepted lines. A field
+    ``is_missing`` if there are such lines and none has it.
+    """
+    known = _json_files(layouts)
+
+    def states(data_type: DataType, keys: Column) -> Column:
+        def judged(key: Column) -> Column:
+            value = F.col("members")[key]
+            state = (
+                F.when(value.isNull(), "absent")
+                .when(F.is_variant_null(value), "null")
+                .when(typed_value(value, data_type).isNull(), "unusable")
+                .otherwise("usable")
+            )
+            return F.struct(key.alias("field"), state.alias("state"))
+
+        return F.transform(F.coalesce(keys, F.array()), judged)
+
+    fields = F.concat(*starmap(states, _keys_by_type(known).items()))
+    tallies = [F.count_if(F.col("state") == state).alias(f"n_{state}") for state in FIELD_STATES]
+    counts = (
+        with_json_members(lines.where(F.col("file_name").isin(*known)))
+        .where(F.isnotnull("members"))
+        .withColumn("lacks_id", _lacks_an_id(known))
+        .select("file_name", "lacks_id", F.inline(fields))
+        .where(~F.col("lacks_id") | F.array_contains(_id_keys(known), F.col("field")))
+        .groupBy("file_name", "field")
+        .agg(F.count("*").alias("n_lines"), *tallies)
+    )
+    files, keys = zip(
+        *((file, one.keys.get(name, name)) for file, one in known.items() for name in one.fields.names)
+    )
+    declared = listing(lines.sparkSession, file_name=files, field=keys)
+    is_missing = (F.col("n_lines") > 0) & (F.col("n_lines") == F.col("n_absent"))
+    report = declared.join(counts, declared.columns, "left").fillna(0)
+    return report.withColumn("is_missing", is_missing)
+
+
 def with_json_members(lines: DataFrame) -> DataFrame:
     """Add ``members``: the top-level keys and values of a line, null unless it is one JSON object.
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ CATCH_UP: Mapping[str, object] = {"availableNow": True}
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+BATCH_BYTES = 64 << 30
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = {
@@ -25,26 +27,52 @@ _ON_DISK_STATE = {
 }
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """Columns of a stored table as a stream of several batches.
+@dataclass(frozen=True)
+class TableStreams:
+    """The stored tables of ``data_dir`` as streams, for a job that keeps its work in ``folder``.
 
-    A table that is a folder is read where it lies, and files that are added to it later are picked
-    up. A single file is split once into ``folder``, where a restarted stream finds the same pieces.
+    A running stream takes whatever has arrived, up to ``batch_bytes`` at a time. One that only
+    catches up works off its backlog in thirds.
     """
-    table, source = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
 
-    def split(target: str) -> None:
-        piece = math.ceil(table.count() / MIN_BATCHES)
-        table.write.option("maxRecordsPerFile", piece).parquet(target)
-
-    if storage.is_file(spark, source):
-        source = storage.kept_version(spark, f"{folder}/input/{name}", split)
-    n_files = len(spark.read.schema(table.schema).parquet(source).inputFiles())
-    per_batch = min(max(math.ceil(n_files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(source)
+    spark: SparkSession
+    data_dir: str
+    folder: str
+    trigger: Mapping
+    batch_bytes: int
+
+    def read(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Columns of a table as a stream.
+
+        A table that is a folder is read where it lies, and files that are added later are picked
+        up. A single file is split once, so that a restarted stream finds the same pieces.
+        """
+        table = read_table(self.spark, self.data_dir, name).select(*columns)
+        source = table_path(self.data_dir, name)
+        if storage.is_file(self.spark, source):
+            source = self._pieces(table, source, f"{self.folder}/input/{name}")
+        reader = self.spark.readStream.schema(table.schema)
+        if self.trigger != CATCH_UP:
+            return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(source)
+        n_files = len(self.spark.read.schema(table.schema).parquet(source).inputFiles())
+        per_batch = min(max(math.ceil(n_files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", per_batch).parquet(source)
+
+    def _pieces(self, table: DataFrame, file: str, store: str) -> str:
+        state = list(storage.size_and_time(self.spark, file))
+
+        def split(target: str) -> None:
+            piece = math.ceil(table.count() / MIN_BATCHES)
+            table.write.option("maxRecordsPerFile", piece).parquet(target)
+            storage.publish_json(self.spark, f"{target}/_source.json", state)
+
+        pieces = storage.kept_version(self.spark, store, split)
+        if storage.read_json(self.spark, f"{pieces}/_source.json") != state:
+            raise RuntimeError(
+                f"{file} has been replaced, and a stream cannot take back rows. "
+                "Use a new output folder, or make the table a folder that files are added to."
+            )
+        return pieces
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:
@@ -77,23 +105,25 @@ def _state_settings(spark: SparkSession) -> Mapping[str, str]:
 
 def upsert_into(
     table: KeyedTable,
-    aggregate: DataFrame,
+    updates: DataFrame,
     trigger: Mapping = CATCH_UP,
-    after_batch: Callable[[str], None] = lambda change_id: None,
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, writing only the keys that a batch changed."""
-    table.create(aggregate.schema)
+    """Keep ``table`` equal to a streaming aggregate, writing only the keys that a batch changed.
+
+    For a table that exists already, ``rows_of`` may turn a batch of updates into its new rows.
+    """
+    table.create(updates.schema)
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         change_id = f"batch-{batch_id}"
         if table.has(change_id):
             # A batch that is replayed after a stop must still run, to commit the query's state.
-            changed.write.format("noop").mode("append").save()
+            batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, change_id)
-        after_batch(change_id)
+            table.upsert(rows_of(batch), change_id)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(apply)
+    writer = updates.writeStream.outputMode("update").foreachBatch(apply)
     with session_settings(table.spark, _state_settings(table.spark)):
         return start(writer, table.folder, trigger)
 

@@ -58,11 +58,22 @@ def test_saved_components_are_described_and_applied_to_the_delivery(spark, data_
     assert_same_rows(embedded, list(placed.values()))
 
 
-def test_a_wide_vocabulary_gets_the_same_components_without_the_matrix(spark, sample_dir):
-    businesses = read_table(spark, sample_dir, "businesses")
-    dense, iterated = fit_embedding(businesses), fit_embedding(businesses, max_dense=0)
-    np.testing.assert_allclose(iterated.loadings, dense.loadings, atol=1e-8)
+def assert_same_embedding(iterated, dense):
+    assert_same_rows(iterated.table, dense.table, tolerance=1e-8)
+    np.testing.assert_allclose(iterated.centre, dense.centre, atol=1e-8)
     np.testing.assert_allclose(iterated.variances, dense.variances, atol=1e-10)
+    assert iterated.total_variance == pytest.approx(dense.total_variance)
+
+
+def test_a_wide_vocabulary_gets_the_same_components_from_tables(spark, sample_dir):
+    businesses = read_table(spark, sample_dir, "businesses")
+    assert_same_embedding(fit_embedding(businesses, max_dense=20), fit_embedding(businesses))
+
+
+@pytest.mark.parametrize("lists", [["😀, Tea", None, "Tea", "￮"], ["Tea, Cafes"] * 3])
+def test_tables_also_fit_data_with_few_components_or_none(spark, tmp_path, lists):
+    businesses = read_table(spark, businesses_with(tmp_path, *lists), "businesses")
+    assert_same_embedding(fit_embedding(businesses, max_dense=1), fit_embedding(businesses))
 
 
 def test_components_that_the_data_lacks_score_zero(spark, tmp_path):

@@ -23,7 +23,11 @@ def test_predict_and_evaluate_files_with_other_names_and_keys(tmp_path, capsys):
 
     pairs, output = f"{tmp_path}/asked.csv", f"{tmp_path}/out"
     names = ["--file", "train_ratings=history.csv", "--key", "stars=grade"]
-    main(["predict", str(tmp_path), pairs, output, *names, "--set", "n_trees=2", "--report"])
+    missing = "has categories in business.json, open_hours in business.json, review_count in \\S+"
+    with pytest.raises(SystemExit, match=f"{missing}, stars in business.json;"):
+        main(["check", str(tmp_path)])
+    with pytest.warns(UserWarning, match=f"{missing}$"):
+        main(["predict", str(tmp_path), pairs, output, *names, "--set", "n_trees=2", "--report"])
     (written,) = (tmp_path / "out").glob("*.csv")
     lines = ["user_id, business_id, prediction", "u1,bad,1.0", "stranger,good,5.0"]
     assert written.read_text().splitlines() == lines

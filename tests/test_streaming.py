@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcast.sources.keyed_table import KeyedTable
-from starcast.streaming import jobs
+from starcast.streaming import jobs, runner
 from tests.support import (
     arrow_table,
     assert_as_defined,
@@ -14,6 +14,7 @@ from tests.support import (
     defined,
     rows_of,
     stopping_at_commit,
+    write_tables,
 )
 
 
@@ -69,3 +70,29 @@ def test_later_files_update_earlier_months_and_copies_count_once(spark, tmp_path
     expected = [("b", date(2020, 1, 1), 2, 2.5, 2, 0, 0), ("b", date(2020, 3, 1), 1, None, 1, 0, 0)]
     assert_same_rows(monthly, expected)
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/undated/rows")) == [("c", "b")]
+
+
+def test_a_running_stream_takes_a_later_burst_in_one_batch(spark, tmp_path):
+    def deliver(*numbers):
+        (tmp_path / "tips.parquet").mkdir(exist_ok=True)
+        for number in numbers:
+            pq.write_table(arrow_table("tips", [("u", "b")]), tmp_path / "tips.parquet" / str(number))
+
+    deliver(0)
+    trigger, sizes = {"processingTime": "1 second"}, []
+    tips = runner.TableStreams(spark, str(tmp_path), str(tmp_path), trigger, 1 << 20).read("tips")
+    deliver(*range(1, 10))
+    writer = tips.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    query = runner.start(writer, str(tmp_path), trigger)
+    query.processAllAvailable()
+    query.stop()
+    assert sizes == [10]
+
+
+def test_a_replaced_single_file_is_noticed(spark, tmp_path):
+    data = write_tables(tmp_path / "data", tips=[("u", "b")])
+    streams = runner.TableStreams(spark, data, str(tmp_path), runner.CATCH_UP, runner.BATCH_BYTES)
+    streams.read("tips")
+    write_tables(tmp_path / "data", tips=[("someone else", "b")])
+    with pytest.raises(RuntimeError, match="has been replaced"):
+        streams.read("tips")

@@ -91,3 +91,15 @@ def test_activity_is_refreshed_from_the_delivery_alone(spark, tmp_path):
     refreshed = updates.refresh_business_activity(spark, only_delivery, f"{tmp_path}/totals")
     figures = refreshed.select("business_id", "b_checkin_sum", "b_checkin_avg", "b_tip")
     assert_same_rows(figures, [("old", 7, 3.5, 1), ("late", 0, 0.0, 2)])
+
+
+@pytest.mark.parametrize("side", ["business", "user"])
+def test_a_renumbered_delivery_is_not_counted_again_but_a_new_one_is(spark, tmp_path, side):
+    def tips_after(*numbers):
+        tip = "tip.json", json.dumps({"user_id": "u", "business_id": "b"})
+        tables = {"businesses": [(1, "b")], "user_profiles": [(1, "u")]}
+        data = write_tables(tmp_path / str(numbers[0]), json_lines=[(n, *tip) for n in numbers], **tables)
+        totals = getattr(updates, f"refresh_{side}_activity")(spark, data, f"{tmp_path}/totals")
+        return totals.first()[f"{side[0]}_tip"]
+
+    assert [tips_after(1), tips_after(700), tips_after(2, 3)] == [1, 1, 3]
