@@ -13,6 +13,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ AMOUNTS = ("n_docs", "n_tokens")
 # How the byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The tokenizer's own splitter overflows on a million spaces in a row, so a text longer than this is
+# split beforehand, by the same pattern.
+_SAFE_CHARS = 400_000
+
 # As one struct, groups with a null source or language still equal themselves in a join.
 _TOTALS = "key struct<source: string, lang: string, tokenizer: string>, n_docs long, n_tokens long"
 
@@ -48,14 +53,21 @@ class BytePairTokenizer:
         self.version = f"bpe-{hashlib.sha256(rank_file + pattern.encode()).hexdigest()[:12]}"
         lines = map(bytes.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encoding = tiktoken.Encoding(
-            self.version, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        self._pattern = pattern
+        self._whole, self._single = (
+            tiktoken.Encoding(self.version, pat_str=own, mergeable_ranks=ranks, special_tokens={})
+            for own in (pattern, "(?s).+")
         )
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text. Special tokens in a text are ordinary text."""
-        counts = (len(self._encoding.encode_ordinary(text or "")) for text in texts.to_pylist())
-        return np.fromiter(counts, np.int64)
+        return np.fromiter((self._count(text or "") for text in texts.to_pylist()), np.int64)
+
+    def _count(self, text: str) -> int:
+        if len(text) <= _SAFE_CHARS:
+            return len(self._whole.encode_ordinary(text))
+        parts = regex.finditer(self._pattern, text)
+        return sum(len(self._single.encode_ordinary(part[0])) for part in parts)
 
 
 def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:

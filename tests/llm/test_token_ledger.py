@@ -27,7 +27,7 @@ def recount(rows):
 def test_counts_match_another_implementation(spark):
     other = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     other.encode_special_tokens = True
-    texts = [*ODD_TEXTS, "<|endoftext|>", "one"]
+    texts = [*ODD_TEXTS, "<|endoftext|>", "one", "\n" * 1_100_000 + "end"]
     docs = with_clashes(frame(spark, [(None, None, "en", text) for text in texts], DOCUMENTS))
     byte_pairs, pieces = jobs.tokenizers()
     expected = [(byte_pairs.version, len(other.encode(text or "").ids)) for text in texts]
