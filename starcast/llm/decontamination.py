@@ -74,7 +74,8 @@ def _spans(words: Words, row: int, hits: list[list[int]]) -> list[tuple]:
     """Runs of words of one text, with their places in characters."""
     first_words, end_words = np.array(hits).T
     shift, origin = words.offsets[row], words.text_starts[row]
-    edges = np.array([words.starts[first_words + shift], words.ends[end_words + shift - 1]]) - origin
+    edges = np.array([words.starts[first_words + shift], words.ends[end_words + shift - 1]])
+    edges -= origin
     raw = np.frombuffer(words.data, np.uint8, edges.max(), origin)
     starts, ends = edges - np.searchsorted(np.flatnonzero(raw & 0xC0 == 0x80), edges)
     return list(zip(*(column.tolist() for column in (first_words, end_words, starts, ends))))
@@ -133,13 +134,13 @@ def find_contamination(
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans`` to each row, from its whole ``text``.
 
     ``benchmark`` has (item_id, text). A window is ``window_words`` consecutive words of an item, or
-    all of a shorter one. A word inside any occurrence of a window is hit, and ``spans`` has the runs
-    of hit words, by word and by character, ends excluded. ``item_ids`` lists the items that occur,
-    as sorted strings.
+    all of a shorter one. A word inside any occurrence of a window is hit, and ``spans`` has the
+    runs of hit words, by word and by character, ends excluded. ``item_ids`` lists the items that
+    occur, as sorted strings.
 
     A null or empty text or item has no words, and an empty benchmark hits nothing. An item with a
-    null id hits words but is not listed. A repeated item is listed once, a window that several items
-    share lists them all, and repeated documents are each judged alike.
+    null id hits words but is not listed. A repeated item is listed once, a window that several
+    items share lists them all, and repeated documents are each judged alike.
     """
     docs, name = _with_findings(docs, benchmark, window_words, shard_bytes)
     return with_fields(docs, F.col(name)).drop(name)

@@ -27,6 +27,7 @@ from starcast.operators.batches import as_lists, as_matrix
 from starcast.operators.skew import lookup, spread, weigh_keys
 
 _SAMPLES_PER_LIST = 32
+_MIN_SAMPLES = 8192
 _CODES_AT_ONCE = 512
 
 
@@ -35,7 +36,8 @@ class IndexSettings:
     """Vectors are linked from ``min_cosine`` up. Probes suffice for ``recall`` at just that cosine.
 
     There are about twice the square root of the vector count in lists, up to ``max_lists``. The
-    quantiser is fitted on a hash sample of at most ``max_sample_values`` numbers; all rows are indexed.
+    quantiser is fitted on a hash sample of at most ``max_sample_values`` numbers; all rows are
+    indexed.
     """
 
     min_cosine: float = 0.9
@@ -58,7 +60,8 @@ def _fit(originals: DataFrame, settings: IndexSettings) -> ProductQuantiser:
     n_vectors, width = originals.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = SUBSPACE_DIMENSIONS * math.ceil((width or 1) / SUBSPACE_DIMENSIONS)
     n_lists = min(2 * math.isqrt(n_vectors), settings.max_lists)
-    wanted = max(1, min(max(_SAMPLES_PER_LIST * n_lists, 8192), settings.max_sample_values // width))
+    affordable = max(1, settings.max_sample_values // width)
+    wanted = min(max(_SAMPLES_PER_LIST * n_lists, _MIN_SAMPLES), affordable)
     draw = hash_fraction(*FINGERPRINT)
     sample = originals.where(draw < 2 * wanted / max(n_vectors, 1)).orderBy(draw).limit(wanted)
     sample = _matrix(sample.select("vector").toArrow(), width)
@@ -106,8 +109,9 @@ def _shortlist(
 
     # One row for each list, so never more than max_lists.
     visits = codes.withColumn("list", F.explode("probes")).drop("probes")
+    n_hosts = F.count_if(F.col("home") == F.col("list"))
     layout = visits.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("home") == F.col("list")) / settings.hosts_per_tile).alias("n_parts"),
+        F.ceil(n_hosts / settings.hosts_per_tile).alias("n_parts"),
         F.ceil(F.count("*") / settings.guests_per_tile).alias("n_slices"),
     )
     layout = F.broadcast(store(layout.where("n_parts > 0")))
@@ -158,13 +162,15 @@ def near_duplicate_vectors(
 
     ``n_links`` counts the other rows found at ``min_cosine`` or above, in double precision.
     ``component_id`` is the least id that links lead to, and ``kept`` marks that row. A vector that
-    is null, empty or zero, or has a null or non-finite component, links with nothing. Shorter vectors
-    are filled up with zeros. Every row is a vector of its own, so a repeated row links with its twin.
-    A null id ranks after all others. Other columns are ignored.
+    is null, empty or zero, or has a null or non-finite component, links with nothing. Shorter
+    vectors are filled up with zeros. Every row is a vector of its own, so a repeated row links with
+    its twin. A null id ranks after all others. Other columns are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     is_usable = F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0)
-    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), is_usable.alias("usable"))
+    rows = embeddings.select(
+        "vec_id", F.col("embedding").alias("vector"), is_usable.alias("usable")
+    )
     rows = rows.select("*", *fingerprint(F.when(F.col("usable"), F.col("vector"))))
     originals = store(
         rows.where("usable")

@@ -97,5 +97,5 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     changes = {"text": F.col(name)}
     if "n_chars" in docs.columns:
         length = F.length(name).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(F.col(name) != F.col("text"), length).otherwise(F.col("n_chars"))
+        changes["n_chars"] = F.coalesce(F.when(F.col(name) != F.col("text"), length), "n_chars")
     return docs.withColumn(name, text).withColumns(changes).drop(name)

@@ -47,7 +47,7 @@ def piece_model(path: str | None = None) -> unigram.UnigramModel:
 def tokenizers(
     rank_file: str | None = None, model_file: str | None = None
 ) -> list[token_ledger.Tokenizer]:
-    """The tokenizers whose counts are kept: a byte-level BPE and the one that encodes the corpus."""
+    """The tokenizers to count with: a byte-level BPE and the one that encodes the corpus."""
     byte_pairs = token_ledger.BytePairTokenizer(_vocabulary_file(rank_file, RANK_FILE))
     return [byte_pairs, piece_model(model_file)]
 
@@ -101,7 +101,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in benchmark passages, and from which items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -111,7 +112,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+def encoded_documents(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return unigram.encode(docs, piece_model(model_file), verify=True).drop("text")

@@ -1,8 +1,9 @@
 """Language identification for texts that may mix languages (after Lui et al., TACL 2014).
 
 Each language is a distribution over hashed byte n-grams. A text is a row of short segments, each
-drawn from one language, and expectation-maximisation estimates the languages' proportions. Languages
-join a text's set, the likeliest first, as long as each gains more log likelihood than it is charged.
+drawn from one language, and expectation-maximisation estimates the languages' proportions.
+Languages join a text's set, the likeliest first, as long as each gains more log likelihood than it
+is charged.
 """
 
 from collections import defaultdict
@@ -85,7 +86,9 @@ def select_languages(likelihoods: Ragged) -> np.ndarray:
     penalty = LANGUAGE_PENALTY + np.log(likelihoods.lengths) / 2
     growing = np.ones(n_texts, dtype=bool)
     for size in range(2, n_languages + 1):
-        tried, better = estimate_proportions(likelihoods, rank < np.where(growing, size, 1)[:, None])
+        tried, better = estimate_proportions(
+            likelihoods, rank < np.where(growing, size, 1)[:, None]
+        )
         growing &= better - fit > penalty
         if not growing.any():
             break
@@ -130,7 +133,9 @@ class LanguageModel:
         rows, columns = shares.nonzero()
         columns = columns[np.lexsort((-shares[rows, columns], rows))]
         names = pa.array([*self.languages, UNDETERMINED])
-        parts = pc.make_struct(names.take(columns), shares[rows, columns], field_names=["lang", "share"])
+        parts = pc.make_struct(
+            names.take(columns), shares[rows, columns], field_names=["lang", "share"]
+        )
         return {
             "lang_pred": names.take(np.where(has_letter, best, len(self.languages))),
             "score": shares[every, best] * odds[every, best] / odds.sum(axis=1),
@@ -143,10 +148,14 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for lang in batch["lang"].unique():
             for texts in slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                totals[lang.as_py()] += np.bincount(_ngram_buckets(texts).values, None, 1 << BUCKET_BITS)
+                totals[lang.as_py()] += np.bincount(
+                    _ngram_buckets(texts).values, None, 1 << BUCKET_BITS
+                )
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": counts[seen]})
+        yield pa.record_batch(
+            {"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": counts[seen]}
+        )
 
 
 def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
@@ -155,14 +164,15 @@ def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> L
     Rows with a null language or without text teach nothing. More than ``max_languages`` distinct
     labels are taken for a wrong column and refused.
     """
-    known = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL AND text != ''")
+    known = docs.select(F.col("lang").cast("string"), "text").dropna().where("text != ''")
     if known.select("lang").distinct().count() > max_languages:
         raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
     counts = known.mapInArrow(_count_ngrams, "lang string, bucket long, n long")
     counts = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = counts["lang"].unique().sort()
     table = np.zeros((len(languages), 1 << BUCKET_BITS), dtype=np.float32)
-    table[pc.index_in(counts["lang"], languages).to_numpy(), counts["bucket"].to_numpy()] = counts["n"]
+    rows = pc.index_in(counts["lang"], languages).to_numpy()
+    table[rows, counts["bucket"].to_numpy()] = counts["n"]
     table *= (1 - SMOOTHING) / table.sum(axis=1, keepdims=True)
     return LanguageModel(languages.to_pylist(), np.log(table + SMOOTHING / table.shape[1]))
 
@@ -170,10 +180,11 @@ def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> L
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``mixture`` from each whole ``text``, without a shuffle.
 
-    ``mixture`` lists the selected languages by falling share, ties by name, and ``lang_pred`` is the
-    first. ``score`` is its share times the probability that its part of the text is in no other
+    ``mixture`` lists the selected languages by falling share, ties by name, and ``lang_pred`` is
+    the first. ``score`` is its share times the probability that its part of the text is in no other
     language. A null text, one without a letter, and any text under a model that learned nothing are
     "und", with score 0 and an empty mixture. Repeated rows get the same answer.
     """
     shipped = broadcast(docs.sparkSession, model)
-    return with_fields(docs, text_function(lambda texts: shipped.value.identify(texts), _GUESS)("text"))
+    guess = text_function(lambda texts: shipped.value.identify(texts), _GUESS)
+    return with_fields(docs, guess("text"))

@@ -90,7 +90,8 @@ def dedup_lines(
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone)
     rest = F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
     cut = with_text(marked, F.coalesce(rest, "text"))
-    return cut.withColumn(count, F.zeroifnull(F.array_size(gone)).cast("long")).drop(doc, gone, lines)
+    n_gone = F.zeroifnull(F.array_size(gone)).cast("long")
+    return cut.withColumn(count, n_gone).drop(doc, gone, lines)
 
 
 def drop_repeated_lines(docs: DataFrame, banding: LineBanding = LineBanding()) -> DataFrame:

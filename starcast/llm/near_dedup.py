@@ -69,7 +69,9 @@ def near_duplicates(docs: DataFrame, banding: TensoredBanding = TensoredBanding(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, banding: TensoredBanding = TensoredBanding()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, banding: TensoredBanding = TensoredBanding()
+) -> DataFrame:
     """Keep exactly one row of each component of :func:`near_duplicates`, with all its columns.
 
     Of rows that tie in the least id, the text with the least hash stays, and of repeated rows one.

@@ -32,9 +32,12 @@ PRIOR = 0.35
 PRIOR_ACCURACY = 0.85
 PRIOR_VOTES = 20
 
-_SHAPES = ((re.compile(r"[^\W\d_A-Z]+"), "x"), (re.compile("[A-Z]+"), "X"), (re.compile(r"\d"), "9"))
+_SHAPES = (
+    (re.compile(r"[^\W\d_A-Z]+"), "x"), (re.compile("[A-Z]+"), "X"), (re.compile(r"\d"), "9")
+)
 _SPANS = """
-    pii array<struct<kind: string, start: long, end: long, certain: boolean, probability: double>>"""
+    pii array<struct<kind: string, start: long, end: long, certain: boolean, probability: double>>
+"""
 _BALLOTS = "ballots array<struct<kind: string, votes: array<int>, features: array<long>>>"
 
 
@@ -126,8 +129,8 @@ class PiiModel:
 
     def probability(self, span: Candidate) -> float:
         """The classifier's belief that a candidate is personal data."""
-        evidence = self.feature_weights[_span_features(span)].sum() + self.vote_weights @ _votes(span)
-        return float(sigmoid(_logit(PRIOR) + evidence))
+        evidence = self.feature_weights[_span_features(span)].sum()
+        return float(sigmoid(_logit(PRIOR) + evidence + self.vote_weights @ _votes(span)))
 
     def spans(self, texts: pa.Array) -> list[list[tuple]]:
         """Each text's (kind, start, end, certain, probability), by kind and then by start."""
@@ -168,11 +171,13 @@ def fit_pii_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiModel
     """Learn from the unlabelled ``text`` of a corpus. An empty one leaves the prior beliefs.
 
     Reliabilities rest on the votes of all candidates, counted by kind and combination, of which
-    there are a few thousand at most. The classifier sees up to ``max_examples`` candidates, drawn by
-    hash and about equally from each combination.
+    there are a few thousand at most. The classifier sees up to ``max_examples`` candidates, drawn
+    by hash and about equally from each combination.
     """
     found = docs.select(text_function(_ballots, _BALLOTS)("text").alias("found"))
-    ballots = store(found.select(F.inline("found.ballots")).groupBy("kind", "votes", "features").count())
+    ballots = store(
+        found.select(F.inline("found.ballots")).groupBy("kind", "votes", "features").count()
+    )
     sizes = F.sum("count").alias("n"), F.count("*").alias("n_distinct")
     combinations = store(ballots.groupBy("kind", "votes").agg(*sizes))
     counted = combinations.orderBy("kind", "votes").toArrow()
@@ -186,7 +191,9 @@ def fit_pii_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiModel
         .limit(max_examples)
         .toArrow()
     )
-    return PiiModel.train(accuracies, _vote_matrix(examples), Ragged.from_lists(examples["features"]))
+    return PiiModel.train(
+        accuracies, _vote_matrix(examples), Ragged.from_lists(examples["features"])
+    )
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:

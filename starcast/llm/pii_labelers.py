@@ -39,7 +39,9 @@ CUES = {
     "phone": {"call", "cell", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone"},
     "national_id": {"security", "social", "ssn", "taxpayer"},
     "secret": {"key", "passwd", "password", "passwort", "pwd", "secret", "token"},
-    "name": {"dear", "dr", "frau", "herr", "madame", "monsieur", "mr", "mrs", "ms", "name", "señor"},
+    "name": {
+        "dear", "dr", "frau", "herr", "madame", "monsieur", "mr", "mrs", "ms", "name", "señor"
+    },
 }
 COUNTER_CUES = frozenset(
     "build checksum commit invoice isbn md5 order page serial sha sha256 sku version".split()
@@ -65,7 +67,9 @@ _USUAL_FORMS = {
     "email": re.compile(r".+(?:@|[\[(]at[\])]).+"),
     "ip": re.compile(r"[1-9][0-9]{0,2}(?:\.[0-9]{1,3}){3}"),
     "card": re.compile(r"[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4,6}){2,3}"),
-    "phone": re.compile(r"\+.+|\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?: [0-9]{2,8})+"),
+    "phone": re.compile(
+        r"\+.+|\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?: [0-9]{2,8})+"
+    ),
     "national_id": re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "secret": re.compile(r"A[A-Z0-9]{19}|[a-z_]{2,8}[_-](?=.*[0-9])[A-Za-z0-9]{20,}"),
 }
@@ -115,7 +119,7 @@ def _is_octet(digits: str) -> bool:
 
 
 def certain_spans(line: str) -> Iterator[tuple[str, int, int]]:
-    """The leftmost matches of each certain kind that do not overlap, less those that fail a check."""
+    """Each certain kind's leftmost matches that do not overlap, less those that fail a check."""
     free = 0
     for domain in _DOMAIN.finditer(line):
         start = max(free, line.rfind("@", 0, domain.start()) + 1)

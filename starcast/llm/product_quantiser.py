@@ -42,7 +42,8 @@ def _k_means(points: np.ndarray, k: int, steps: int = 6) -> np.ndarray:
 class ProductQuantiser:
     """Coarse ``centres``, and for each subspace of the residuals a book of ``codewords``.
 
-    A vector is at home in the list whose centre points most nearly its way, and probes ``n_probes``.
+    A vector is at home in the list whose centre points most nearly its way, and probes
+    ``n_probes``.
     """
 
     centres: np.ndarray
@@ -50,7 +51,9 @@ class ProductQuantiser:
     n_probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float) -> "ProductQuantiser":
+    def fit(
+        cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float
+    ) -> "ProductQuantiser":
         """Train on unit rows in random order, whose width is a whole number of subspaces."""
         sample = sample.astype(np.float32)
         coarse = cls(_k_means(sample, n_lists), np.zeros(0), 1)
@@ -72,7 +75,7 @@ class ProductQuantiser:
         return np.concatenate(lists)
 
     def encode(self, vectors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One byte per subspace for each vector, and its distance from what that code stands for."""
+        """One byte per subspace for each vector, and its distance from the decoded point."""
         subspaces = np.split(vectors - self.centres[homes], len(self.codewords), axis=1)
         codes = np.column_stack(list(map(_nearest, subspaces, self.codewords))).astype(np.uint8)
         return codes, np.linalg.norm(vectors - self.decode(homes, codes), axis=1)

@@ -79,7 +79,7 @@ class Similarity:
         return Ragged.stack(map(self.shingles, slices(members["text"])))
 
     def verify(self, members: pa.Table) -> pa.Table:
-        """Join the similar texts of each ``block``, and link each to the least id that it reaches."""
+        """Link each text to the least id that similar texts of its ``block`` lead to."""
         members = members.sort_by([("block", "ascending"), ("id", "ascending")])
         sets, ids = self.shingle_rows(members), members["id"].to_numpy()
         owners, roots = sets.rows, ids.copy()
@@ -170,10 +170,12 @@ def _links_of_visits(
 
 
 def _prefix_entries(members: DataFrame, weight: int, similarity: Similarity) -> DataFrame:
-    """(shingle, id, size, reach, centre, block) for every prefix shingle that can lead to a link."""
+    """(shingle, id, size, reach, centre, block) of each prefix shingle that can give a link."""
     schema = "id long, shingle long, size long, reach long"
     entries = store(
-        map_with_shared_keys(members, weight, similarity.scoped_shingles, similarity.prefixes, schema)
+        map_with_shared_keys(
+            members, weight, similarity.scoped_shingles, similarity.prefixes, schema
+        )
     )
     ends = entries.groupBy("shingle").agg(
         F.max_by("id", F.struct(F.col("reach") / F.col("size"), "id")).alias("centre"),
@@ -184,8 +186,8 @@ def _prefix_entries(members: DataFrame, weight: int, similarity: Similarity) ->
     viable = lookup(entries, ends.where("n_texts > 1"), ["shingle"], "inner")
     viable = viable.where("reach >= smallest AND size <= farthest")
     prefix = F.collect_list(F.struct("shingle", "reach", "centre")).alias("prefix")
-    texts = viable.groupBy("id", "size").agg(prefix).join(members.select("id", "neighbourhood"), "id")
-    texts = store(texts)
+    texts = viable.groupBy("id", "size").agg(prefix)
+    texts = store(texts.join(members.select("id", "neighbourhood"), "id"))
     n_blocks = F.ceil(F.sum(F.col("size") + TEXT_WEIGHT) / BLOCK_WEIGHT).alias("n_blocks")
     blocked = lookup(texts, texts.groupBy("neighbourhood").agg(n_blocks), ["neighbourhood"])
     block = F.xxhash64("neighbourhood", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
@@ -224,7 +226,9 @@ def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1), own)
     tile = F.xxhash64("neighbourhood", F.least(own, "other"), F.greatest(own, "other"))
     tiled = members.where(~is_crowded).withColumn("other", F.explode(others))
-    links = [_links_within_blocks(tiled.withColumn("block", tile), totals.get(False, 0), similarity)]
+    links = [
+        _links_within_blocks(tiled.withColumn("block", tile), totals.get(False, 0), similarity)
+    ]
     if True in totals:
         links += _crowded_links(store(members.where(is_crowded)), totals[True], similarity)
     return union_all(links)

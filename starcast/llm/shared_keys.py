@@ -50,7 +50,7 @@ def _unpack(tallies: pa.Table) -> tuple[np.ndarray, ...]:
 
 
 def _add_up(tallies: pa.Table) -> pa.Table:
-    """Total a shard's keys, and address those that several rows have to the blocks that sent them."""
+    """Total a shard's keys, and address the shared ones to the blocks that sent them."""
     keys, counts, leaders, blocks = _unpack(tallies)
     order = keys.argsort()
     runs = run_offsets(keys[order])
@@ -95,7 +95,9 @@ def map_with_shared_keys(
         shared, counts, leaders, _ = _unpack(totals)
         positions, places = HashSet(shared).find(keys.values)
         entry = shared.argsort()[places]
-        return use(block, SharedKeys(keys.at(positions), counts[entry], leaders[entry], keys.lengths))
+        return use(
+            block, SharedKeys(keys.at(positions), counts[entry], leaders[entry], keys.lengths)
+        )
 
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks))).groupBy("block")
     totals = blocks.applyInArrow(tally, _TALLIES).groupBy("shard").applyInArrow(_add_up, _TALLIES)

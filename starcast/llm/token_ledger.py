@@ -84,7 +84,8 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     counted = text_function(count, "counts array<long>", 1 << 20)("text").alias("counted")
     versions = F.lit([tokenizer.version for tokenizer in tokenizers])
     counts = F.explode(F.map_from_arrays(versions, "counted.counts")).alias("tokenizer", "n_tokens")
-    return docs.select("doc_id", "source", "lang", counted).select("doc_id", "source", "lang", counts)
+    carried = "doc_id", "source", "lang"
+    return docs.select(*carried, counted).select(*carried, counts)
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
@@ -149,11 +150,12 @@ class TokenLedger:
         return rows.where("n_docs != 0 OR n_tokens != 0").select("key.*", *AMOUNTS)
 
     def rollup(self) -> DataFrame:
-        """The totals with each tokenizer's subtotals; ``level`` names the columns that they keep."""
+        """The totals and each tokenizer's subtotals; ``level`` names the columns kept."""
         kept = [F.when(F.grouping(name) == 0, name) for name in GROUP]
         sets = [GROUP, ("source", "tokenizer"), ("lang", "tokenizer"), ("tokenizer",)]
         sums = [F.sum(name).alias(name) for name in AMOUNTS]
-        return self.totals().groupingSets(sets, *GROUP).agg(*sums, F.concat_ws(",", *kept).alias("level"))
+        level = F.concat_ws(",", *kept).alias("level")
+        return self.totals().groupingSets(sets, *GROUP).agg(*sums, level)
 
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.folder, ["key"])

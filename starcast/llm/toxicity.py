@@ -77,7 +77,7 @@ def tf_idf(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples in order of ``doc_ids``, their index, and the calibration of their votes."""
+    """Labelled examples in order of ``doc_ids``, their index and their calibration."""
 
     settings: ToxicitySettings
     vocabulary: HashSet
@@ -89,7 +89,7 @@ class ToxicityModel:
     intercept: float = -math.inf
 
     def toxic_share(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        """The vote of the nearest examples, each weighted by its lead over the first one left out."""
+        """The neighbours' vote, each weighted by its lead over the first example left out."""
         k = self.settings.n_neighbours
         weights = cosines[:k] - (cosines[k] if len(rows) > k else 0)
         weights = weights if weights.any() else np.ones_like(weights)
@@ -153,10 +153,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for is_toxic in (False, True):
-            for texts in slices(batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic)), 1 << 22):
+            for texts in slices(
+                batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic)), 1 << 22
+            ):
                 present = np.concatenate([kind.distinct().values for kind in _terms(texts)])
                 terms, n = np.unique(present, return_counts=True)
-                yield pa.record_batch({"term": terms.view(np.int64), "n": n, "n_toxic": n * is_toxic})
+                yield pa.record_batch(
+                    {"term": terms.view(np.int64), "n": n, "n_toxic": n * is_toxic}
+                )
 
 
 def _log_likelihood(n_toxic: Column, n: Column) -> Column:
@@ -200,10 +204,11 @@ def _example_counts(examples: DataFrame, vocabulary: HashSet, max_postings: int)
 
     counts = text_function(count, "terms array<long>, counts array<long>")("text")
     rows = store(with_fields(examples, counts).drop("text").where(F.size("terms") > 0))
-    sizes = rows.select(F.xxhash64("doc_id").alias("rank"), F.size("terms")).toArrow().sort_by("rank")
+    rank = F.xxhash64("doc_id")
+    sizes = rows.select(rank.alias("rank"), F.size("terms")).toArrow().sort_by("rank")
     beyond = np.searchsorted(np.cumsum(sizes[1]), max_postings, "right")
     if beyond < len(sizes):
-        rows = rows.where(F.xxhash64("doc_id") < sizes["rank"][beyond].as_py())
+        rows = rows.where(rank < sizes["rank"][beyond].as_py())
     return rows.toArrow().sort_by("doc_id")
 
 

@@ -44,7 +44,7 @@ class UnigramModel:
 
     @classmethod
     def of(cls, pieces: Sequence[str | None], scores: Sequence[float]) -> "UnigramModel":
-        """Pieces by id, with None for control ids. All of ``<0x00>`` to ``<0xFF>`` must be there."""
+        """Pieces by id, None for control ids. All of ``<0x00>`` to ``<0xFF>`` must be there."""
         byte_of = {f"<0x{byte:02X}>": byte for byte in range(256)}
         if not byte_of.keys() <= set(pieces):
             raise ValueError("the vocabulary lacks the 256 byte pieces that fallback needs")
@@ -56,8 +56,9 @@ class UnigramModel:
                 surfaces[index] = piece.replace(SPACE_MARKER, " ").encode()
                 entries.setdefault(surfaces[index], index)
         scores = np.array(scores, dtype=np.float64)
+        digest = hashlib.sha256(repr(surfaces).encode() + scores.tobytes()).hexdigest()
         return cls(
-            f"unigram-{hashlib.sha256(repr(surfaces).encode() + scores.tobytes()).hexdigest()[:12]}",
+            f"unigram-{digest[:12]}",
             DoubleArrayTrie.build(entries),
             scores,
             pa.array(surfaces, pa.binary()),
@@ -71,12 +72,17 @@ class UnigramModel:
         """Read the content of a SentencePiece ``.model`` file.
 
         A unigram model's scores are used as they are. A BPE model has whole-number ranks instead,
-        which Zipf's law turns into log scores; its ids are valid, but not those that BPE would pick.
+        which Zipf's law turns into log scores; its ids are valid, but not those that BPE would
+        pick.
         """
         model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
         ids = list(range(model.get_piece_size()))
-        is_special = map(any, zip(model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)))
-        pieces = [None if skip else piece for piece, skip in zip(model.id_to_piece(ids), is_special)]
+        is_special = map(
+            any, zip(model.is_control(ids), model.is_unknown(ids), model.is_unused(ids))
+        )
+        pieces = [
+            None if skip else piece for piece, skip in zip(model.id_to_piece(ids), is_special)
+        ]
         scores = np.array(model.get_score(ids))
         if (scores == scores.round()).all():
             ranks = np.argsort(np.argsort(-scores, kind="stable")) + 1
@@ -129,7 +135,8 @@ class UnigramModel:
         first = character[starts]
         is_piece[first[first == character[ends - 1]]] = True
         loose = np.flatnonzero(~is_piece[character])
-        fallback = loose, loose + 1, self.byte_ids[data[loose]], is_lead[loose] * self.fallback_score
+        penalties = is_lead[loose] * self.fallback_score
+        fallback = loose, loose + 1, self.byte_ids[data[loose]], penalties
         return list(map(np.append, (starts, ends, ids, self.scores.take(ids)), fallback))
 
     def _viterbi(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:

@@ -1,8 +1,8 @@
 """Distributed union-find: connected components of links between 64-bit ids.
 
-In each round, tasks merge blocks of links in memory. An id that different blocks put under different
-roots links those roots in the next round. Roots are chosen by a fresh hash each time, so a constant
-share of them goes, and even a long chain takes a logarithmic number of rounds.
+In each round, tasks merge blocks of links in memory. An id that different blocks put under
+different roots links those roots in the next round. Roots are chosen by a fresh hash each time, so
+a constant share of them goes, and even a long chain takes a logarithmic number of rounds.
 """
 
 import math

@@ -89,7 +89,11 @@ def jaccard_components(sets: dict, percent: int) -> dict:
     common = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
     return least_reachable(
         sets,
-        ((a, b) for a, b, n in common if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)),
+        (
+            (a, b)
+            for a, b, n in common
+            if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
+        ),
     )
 
 

@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    """A folder of tables, and the (doc_id, text) rows that must come out. The insults are made up."""
+    """A folder of tables, and the (doc_id, text) rows that must come out. The insults are made up.
+    """
     rng, folder = random.Random(11), tmp_path_factory.mktemp("corpus")
     clean = [" ".join(words(rng, 60)) for _ in range(60)]
     toxic = [" ".join([*words(rng, 60), "snarfle", "zonk"]) for _ in range(20)]
@@ -45,7 +46,9 @@ def test_planted_cases_go_while_executors_are_lost_and_a_rerun_resumes(
     assert encoded.columns == columns
     assert_same_rows(unigram.decode(encoded, jobs.piece_model()).select("doc_id", "text"), expected)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES]
+    )
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path)).count() == len(expected)
 
 

@@ -35,7 +35,9 @@ def test_the_sample_corpus_is_scanned_as_defined_without_a_shuffle(spark, sample
     result = jobs.benchmark_contamination(spark, sample_dir)
     assert "Exchange" not in plan_of(result)
     actual, expected = result.toArrow(), support.defined(sample_dir, "benchmark_contamination")
-    assert actual.schema.types == expected.schema.types and any(expected["contaminated"].to_pylist())
+    assert actual.schema.types == expected.schema.types and any(
+        expected["contaminated"].to_pylist()
+    )
     assert_same_rows(actual, expected)
 
 
@@ -44,9 +46,13 @@ def test_odd_documents_and_items(spark, shard_bytes):
     long = words(random.Random(4), 30)
     items = [(10, " ".join(long)), (9, "-".join(long[5:17])), (9, "Two words"), (9, "Two words")]
     items += [(None, "w59999"), (3, "école 日本語"), (4, None), (5, "?!"), (6, "one one")]
-    texts = [*ODD_TEXTS, " ".join(long[:9]), " ".join(long[9:18]), ", ".join(long[3:20]).upper() * 2]
+    texts = [
+        *ODD_TEXTS, " ".join(long[:9]), " ".join(long[9:18]), ", ".join(long[3:20]).upper() * 2
+    ]
     found = decontamination.find_contamination(
-        with_clashes(documents(spark, texts * 2)), frame(spark, items, ITEMS), shard_bytes=shard_bytes
+        with_clashes(
+            documents(spark, texts * 2)
+        ), frame(spark, items, ITEMS), shard_bytes=shard_bytes
     )
     assert_same_rows(
         found.select("doc_id", "n_words", "n_hit", "item_ids"),

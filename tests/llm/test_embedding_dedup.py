@@ -34,7 +34,9 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, stored_p
     rng = np.random.default_rng(7)
     base = unit_rows(rng.normal(size=(2000, 64)))
     vectors = np.vstack([base, turned(rng, base, rng.uniform(0.89, 0.91, 2000))])
-    found, exact = (np.array([row[1] for row in f]) for f in (search(spark, vectors), brute_force(vectors)))
+    found, exact = (
+        np.array([row[1] for row in f]) for f in (search(spark, vectors), brute_force(vectors))
+    )
     assert (found <= exact).all() and found.sum() >= 0.98 * exact.sum() > 1500
     assert_scalable(*stored_plans)
 

@@ -60,8 +60,12 @@ def test_odd_texts_are_judged_each_on_its_own(spark, model):
     rows = by_id(language_id.identify_languages(with_clashes(documents(spark, texts)), model))
     for row, text in zip(rows, texts, strict=True):
         has_letter = any(map(str.isalpha, text or ""))
-        assert (row["lang_pred"] in PROSE) == bool(row["mixture"]) == (row["score"] > 0) == has_letter
-        assert row["score"] == pytest.approx(model.identify(pa.array([text], pa.string()))["score"][0])
+        assert (
+            row["lang_pred"] in PROSE
+        ) == bool(row["mixture"]) == (row["score"] > 0) == has_letter
+        assert row["score"] == pytest.approx(
+            model.identify(pa.array([text], pa.string()))["score"][0]
+        )
     assert (rows[-1]["lang_pred"], rows[-1]["score"]) == ("de", pytest.approx(1 / 3))
 
 

@@ -18,7 +18,9 @@ def brute_force(texts):
         for doc, text in enumerate(texts)
         for number, line in enumerate((text or "").split("\n"))
     }
-    sets = {at: support.windows(line.encode().strip().lower().decode(), 8) for at, line in lines.items()}
+    sets = {
+        at: support.windows(line.encode().strip().lower().decode(), 8) for at, line in lines.items()
+    }
     firsts = support.jaccard_components(sets, 80)
     for doc, text in enumerate(texts):
         own = [at for at in lines if at[0] == doc]
@@ -34,7 +36,9 @@ def test_one_line_of_each_component_stays(spark, monkeypatch, block_weight):
 
     def line():
         own = edited(rng, rng.choice(common), rng.randrange(3))
-        return rng.choice([" ".join(own), " ".join(own).upper() + "\r", " ".join(words(rng, 6)), ""])
+        return rng.choice(
+            [" ".join(own), " ".join(own).upper() + "\r", " ".join(words(rng, 6)), ""]
+        )
 
     texts = ["\n".join(line() for _ in range(rng.randint(1, 8))) for _ in range(150)]
     texts += [*ODD_TEXTS, *ODD_TEXTS[:-1], "same\n" * 50]
@@ -44,12 +48,20 @@ def test_one_line_of_each_component_stays(spark, monkeypatch, block_weight):
 
 
 def test_null_ids_repeated_rows_and_other_columns(spark):
-    rows = [(None, "shared\nown"), (5, "shared\nshared"), (5, "shared\nshared"), (6, "Shared\n"), (7, None)]
+    rows = [
+        (None, "shared\nown"),
+        (5, "shared\nshared"),
+        (5, "shared\nshared"),
+        (6, "Shared\n"),
+        (7, None),
+    ]
     docs = frame(spark, rows, "doc_id long, text string").withColumn("n_chars", F.lit(99))
     kept = drop_repeated_lines(with_clashes(docs))
     assert kept.schema.simpleString() == with_clashes(docs).schema.simpleString()
     assert_same_rows(
-        kept.select(docs.columns), [(None, "own", 3), (5, "shared", 6), (5, "shared", 6), (7, None, 99)]
+        kept.select(docs.columns), [
+            (None, "own", 3), (5, "shared", 6), (5, "shared", 6), (7, None, 99)
+        ]
     )
 
 

@@ -53,7 +53,9 @@ def test_crowded_neighbourhoods_lose_no_link(spark, monkeypatch, stored_plans):
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, "a b"), (7, "A b"), (7, "A b"), (7, "other"), (None, "alone"), (9, None), (8, None)]
+    rows = [
+        (None, "a b"), (7, "A b"), (7, "A b"), (7, "other"), (None, "alone"), (9, None), (8, None)
+    ]
     docs = with_clashes(frame(spark, rows, "doc_id long, text string"))
     assert_same_rows(
         near_duplicates(docs),

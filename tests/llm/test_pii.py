@@ -50,10 +50,12 @@ def model(spark):
     def lines():
         name = words(rng, 1)[0].title()
         yield f"write to {name}@example.org or call +1 (555) {digits(3)}-{digits(4)}"
-        yield f"our patient Dr. {rng.choice(['Maria', 'John', 'Yuki', 'Olga', 'Paul'])} {name} is well"
+        yield f"our patient Dr. {rng.choice(['Maria', 'John', 'Yuki', 'Olga', 'Paul'])} {name}"
         yield f"for order {digits(9)} of 2021-03-1{digits(1)}, visit {name} Museum"
 
-    return pii.fit_pii_model(with_clashes(documents(spark, ["\n".join(lines()) for _ in range(80)])))
+    return pii.fit_pii_model(
+        with_clashes(documents(spark, ["\n".join(lines()) for _ in range(80)]))
+    )
 
 
 FRAGMENTS = ["a", "@", ".", "-", " ", "+", "(", "é", "0", "25", "256", "1.2.3", "b.c", "4242" * 4]
@@ -110,13 +112,21 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(model, text, expected)
 
 
 def test_odd_texts_and_long_runs(spark, model):
-    runs = ["1" * 200_000, "1." * 100_000 + "300", "+1" + " " * 200_000, "a@" * 50_000, "0" * 9000 + ".1.1.1"]
+    runs = [
+        "1" * 200_000,
+        "1." * 100_000 + "300",
+        "+1" + " " * 200_000,
+        "a@" * 50_000,
+        "0" * 9000 + ".1.1.1",
+    ]
     texts = [*ODD_TEXTS, *runs, *[ODD_TEXTS[-1] + " x@y.zz"] * 2]
     docs = with_clashes(documents(spark, texts))
     found = [len(row["pii"]) for row in by_id(pii.find_pii(docs, model))]
     assert found == [*[0] * len(ODD_TEXTS), 0, 25_000, 0, 0, 1, 1, 1]
     redacted = pii.redact_pii(docs.where(f"doc_id < {len(ODD_TEXTS)}"), model)
-    assert redacted.columns == docs.columns and [row["text"] for row in by_id(redacted)] == ODD_TEXTS
+    assert redacted.columns == docs.columns and [
+        row["text"] for row in by_id(redacted)
+    ] == ODD_TEXTS
 
 
 def test_an_empty_corpus_leaves_the_prior_beliefs(spark):

@@ -25,14 +25,18 @@ def recount(rows):
 
 
 def test_counts_match_another_implementation(spark):
-    other = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    other = tokenizers.Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    )
     other.encode_special_tokens = True
     texts = [*ODD_TEXTS, "<|endoftext|>", "one", "\n" * 1_100_000 + "end"]
     docs = with_clashes(frame(spark, [(None, None, "en", text) for text in texts], DOCUMENTS))
     byte_pairs, pieces = jobs.tokenizers()
     expected = [(byte_pairs.version, len(other.encode(text or "").ids)) for text in texts]
     expected += [(pieces.version, n) for n in pieces.encode(pa.array(texts)).lengths.tolist()]
-    assert_same_rows(count_tokens(docs, [byte_pairs, pieces]), [(None, None, "en", *e) for e in expected])
+    assert_same_rows(
+        count_tokens(docs, [byte_pairs, pieces]), [(None, None, "en", *e) for e in expected]
+    )
     assert rows_of(count_tokens(frame(spark, [], DOCUMENTS), [pieces])) == []
 
 
@@ -46,7 +50,9 @@ def test_inserts_deletes_and_revisions_equal_a_recount(spark, tmp_path):
     assert rows_of(ledger.totals()) == []
     for batch in range(3):
         added, gone, before, after = some(40), live[:15], live[15:25], some(len(live[15:25]))
-        new, old, was, now = (with_clashes(frame(spark, r, COUNTS)) for r in (added, gone, before, after))
+        new, old, was, now = (
+            with_clashes(frame(spark, r, COUNTS)) for r in (added, gone, before, after)
+        )
         changes = inserts(new).union(deletes(old)).union(revisions(was, now))
         assert ledger.commit(changes, batch) and not ledger.commit(changes, 0)
         live = [*live[25:], *added, *after]

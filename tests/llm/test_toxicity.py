@@ -40,7 +40,9 @@ def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     dense[:, 0] = 1
     dense = dense / np.linalg.norm(dense, axis=1, keepdims=True)
     terms = Ragged(dense.nonzero()[1], offsets_of(np.count_nonzero(dense, axis=1)))
-    index, scored, score = BlockMaxIndex.build(terms, dense[dense > 0], 60, 16), [], BlockMaxIndex._score
+    index, scored, score = BlockMaxIndex.build(
+        terms, dense[dense > 0], 60, 16
+    ), [], BlockMaxIndex._score
     monkeypatch.setattr(BlockMaxIndex, "_score", lambda *a: scored.append(len(a[3])) or score(*a))
     for query in dense[::20]:
         rows, cosines = index.search(query.nonzero()[0], query[query > 0], 10)
@@ -68,7 +70,9 @@ def test_held_out_documents_are_judged_right_and_scores_are_calibrated(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = jobs.toxicity_scores(spark, data_dir)
     assert "Exchange" not in plan_of(scores)
-    rows = scores.where("held_out").join(jobs.read_table(spark, data_dir, "labels"), "doc_id").toArrow()
+    rows = scores.where("held_out").join(
+        jobs.read_table(spark, data_dir, "labels"), "doc_id"
+    ).toArrow()
     score, predicted, toxic = (rows[name].to_numpy() for name in ("score", "predicted", "toxic"))
     # One toxic label in twenty of these tables is on a text without any offensive word.
     assert predicted[toxic == 1].mean() > 0.9 and predicted[toxic == 0].mean() < 0.01

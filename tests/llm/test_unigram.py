@@ -64,7 +64,9 @@ def test_any_vocabulary_gives_a_best_path_that_decodes(pieces, texts):
     assert model.decode(ids.to_lists()).to_pylist() == texts
     scores = {piece.replace("▁", " "): score for piece, score in pieces.items()}
     for row, text in enumerate(texts):
-        assert path_score(model, ids[row]) == plain_viterbi(f" {text}", scores, model.fallback_score)
+        assert path_score(model, ids[row]) == plain_viterbi(
+            f" {text}", scores, model.fallback_score
+        )
 
 
 def test_the_real_vocabulary_gives_best_paths(model, sample_dir):
@@ -99,7 +101,9 @@ def test_odd_texts_come_back_exactly(spark, model):
 
 def test_ids_that_stand_for_nothing_or_for_broken_bytes(spark, model):
     ids = [1, int(model.byte_ids[ord("a")]), None, -5, 10**6, int(model.byte_ids[0xFF])]
-    decoded = unigram.decode(frame(spark, [(None, ids)], "doc_id long, token_ids array<int>"), model)
+    decoded = unigram.decode(
+        frame(spark, [(None, ids)], "doc_id long, token_ids array<int>"), model
+    )
     assert decoded.first()["text"] == "a\ufffd"
 
 

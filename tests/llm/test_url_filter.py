@@ -23,7 +23,9 @@ def plain_match(url):
     fitting = [
         rule
         for rule in VERDICTS
-        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(
+            rule[rule.index("/") :]
+        )
     ]
     return host, path, max(fitting, key=len, default=None)
 
@@ -44,11 +46,15 @@ def test_the_sample_pages_are_judged_without_python(spark, sample_dir, stored_pl
 
 
 def test_odd_urls_and_tied_rules(spark):
-    urls = [None, "", "a.net/x", "://", "x://NET/", "http://É.Example.NET/en/?q#f", "http://planet/"]
+    urls = [
+        None, "", "a.net/x", "://", "x://NET/", "http://É.Example.NET/en/?q#f", "http://planet/"
+    ]
     urls += ["http://a.org?u=http://b.net/", "http://a.net", "http://a.org/fr/" + "x" * 100_000]
     rows = [(None, urls[4]), *enumerate(urls), *enumerate(urls)]
     rules = url_filter.rule_table(spark, jobs.ALLOWED_URLS, [*jobs.BLOCKED_URLS, "org/fr/"])
-    rules = rules.union(frame(spark, [(None, "/", "block")], "host string, path string, verdict string"))
+    rules = rules.union(
+        frame(spark, [(None, "/", "block")], "host string, path string, verdict string")
+    )
     pages = with_clashes(frame(spark, rows, "page_id long, url string"))
     judged = rows_of(url_filter.judge_urls(pages, rules))
     assert_same_rows([row[:4] for row in judged], [(n, *plain_match(url)) for n, url in rows])
@@ -73,11 +79,15 @@ def test_blocks_spread_to_aliases_unless_one_is_allowed(spark, rules):
     ]
     cases += [(f"http://m{n}.io/", canonical("http://a.io/1"), "block", "net/") for n in range(200)]
     hops = ["http://b.io/hop?a=1&b=2", *(f"http://hop{n}.io/" for n in range(12))]
-    redirects = frame(spark, list(zip(hops, [*hops[1:], "http://example.com/de/"])), "url string, target string")
+    redirects = frame(
+        spark, list(zip(hops, [*hops[1:], "http://example.com/de/"])), "url string, target string"
+    )
     pages = frame(spark, [(n, *case[:2]) for n, case in enumerate(cases)], PAGES)
     judged = by_id(url_filter.judge_urls(pages, rules, redirects))
     assert [(row["verdict"], row["alias_rule"]) for row in judged] == [case[2:] for case in cases]
 
 
 def test_no_pages_and_no_rules(spark):
-    assert rows_of(url_filter.judge_urls(frame(spark, [], PAGES), url_filter.rule_table(spark, [], []))) == []
+    assert rows_of(
+        url_filter.judge_urls(frame(spark, [], PAGES), url_filter.rule_table(spark, [], []))
+    ) == []
