@@ -174,8 +174,11 @@ def _fit_on_tables(
         .groupBy("row", "column")
         .agg(F.sum("count").alias("value"))
     )
-    noise = [1e-9 * (hash_fraction("category", F.lit(seed)) - 0.5) for seed in range(3 * len(names))]
-    start = [F.zeroifnull(name) + jitter for name, jitter in zip(names, noise)] + noise[len(names) :]
+    known = [*map(F.zeroifnull, names), *[F.lit(0.0)] * (2 * len(names))]
+    start = [
+        loading + 1e-9 * (hash_fraction("category", F.lit(seed)) - 0.5)
+        for seed, loading in enumerate(known)
+    ]
     rows = usage.join(guess.table, "category", "left").select(
         F.col("category").alias("row"),
         (F.col("count") / n_records**0.5).alias("shift"),
@@ -190,9 +193,10 @@ def _fit_on_tables(
         F.min_by(F.signum(loading), F.when(F.abs(loading) >= most - SIGN_TOLERANCE, F.col("row")))
         for loading, most in zip(raw, largest)
     )
+    signs = vectors.agg(*leaders).first()
     loadings = (
         (F.rint(loading * sign * int(variance > 0) / LOADING_STEP) * LOADING_STEP + 0.0).alias(name)
-        for name, loading, sign, variance in zip(names, raw, vectors.agg(*leaders).first(), variances)
+        for name, loading, sign, variance in zip(names, raw, signs, variances)
     )
     mean = (F.col("shift") / n_records**0.5).alias("category_mean")
     table = storage.materialize(vectors.select(F.col("row").alias("category"), mean, *loadings))

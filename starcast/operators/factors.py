@@ -124,7 +124,8 @@ def _ridge_solutions(grams: np.ndarray, moments: np.ndarray, penalties: np.ndarr
     scale = systems.diagonal(axis1=1, axis2=2) ** -0.5
     scaled = systems * scale[:, :, None] * scale[:, None, :] + 1e-12 * np.eye(len(penalties))
     solutions = np.zeros_like(moments)
-    solutions[intact] = scale * np.linalg.solve(scaled, (moments[intact] * scale)[..., None])[..., 0]
+    targets = (moments[intact] * scale)[:, :, None]
+    solutions[intact] = scale * np.linalg.solve(scaled, targets)[:, :, 0]
     return solutions
 
 

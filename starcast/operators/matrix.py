@@ -93,10 +93,10 @@ class FeatureTables:
     def refreshed(
         self, pairs: DataFrame, profiles: Mapping[str, DataFrame], totals: Mapping[str, DataFrame]
     ) -> "FeatureTables":
-        """Newer features for the ids of ``pairs``, under the codes and embedding that a model knows.
+        """Newer features for the ids of ``pairs``, under the saved codes and embedding.
 
-        For each side, ``profiles`` has the profile features that have arrived since, one row per id,
-        and ``totals`` the running totals of all activity.
+        For each side, ``profiles`` has the profile features that have arrived since, one row per
+        id, and ``totals`` the running totals of all activity.
         """
         embedding = CategoryEmbedding.load(pairs.sparkSession, f"{self.folder}/embedding")
 

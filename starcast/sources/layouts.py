@@ -207,7 +207,11 @@ def field_census(lines: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), *tallies)
     )
     files, keys = zip(
-        *((file, one.keys.get(name, name)) for file, one in known.items() for name in one.fields.names)
+        *(
+            (file, one.keys.get(name, name))
+            for file, one in known.items()
+            for name in one.fields.names
+        )
     )
     declared = listing(lines.sparkSession, file_name=files, field=keys)
     is_missing = (F.col("n_lines") > 0) & (F.col("n_lines") == F.col("n_absent"))

@@ -66,7 +66,9 @@ def test_files_are_judged_line_by_line(spark, tmp_path):
 
 
 def test_infinite_scores_are_clamped_and_loose_numbers_skipped(spark, tmp_path):
-    columns = {"scores": ["inf", "-Infinity", "3", "0x1p1", "nan"], "labels": ["4", "2", "4f", "2", "2"]}
+    columns = {
+        "scores": ["inf", "-Infinity", "3", "0x1p1", "nan"], "labels": ["4", "2", "4f", "2", "2"]
+    }
     for name, values in columns.items():
         (tmp_path / name).write_text("\n".join([HEADER, *(f"u,b,{value}" for value in values)]))
     report = evaluate_files(spark, f"{tmp_path}/scores", f"{tmp_path}/labels").first()

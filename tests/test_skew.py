@@ -155,16 +155,22 @@ def skewed_dir(tmp_path_factory):
         tmp_path_factory.mktemp("skewed"),
         train_ratings=numbered(pairs()),
         holdout_pairs=numbered(pairs()),
-        user_profiles=[{"line_no": n, "user_id": f"u{n}", "friends": friends()} for n in range(n_users)],
+        user_profiles=[
+            {"line_no": n, "user_id": f"u{n}", "friends": friends()} for n in range(n_users)
+        ],
         csv_lines=numbered(("train.csv", line) for line in lines),
     )
 
 
 @pytest.mark.parametrize(
-    "name", ["friend_rating_feature", "merge_ratings", "business_similarity", "neighbour_predictions"]
+    "name", [
+        "friend_rating_feature", "merge_ratings", "business_similarity", "neighbour_predictions"
+    ]
 )
 def test_no_task_of_a_job_reads_three_times_the_median(spark, skewed_dir, tmp_path, name):
     with shuffle_reads(spark, tmp_path) as reads:
         available_jobs()[name](spark, skewed_dir).write.format("noop").mode("append").save()
     busy = [[n for n in tasks if n] for tasks in reads.values() if max(tasks) > 2000]
-    assert busy and not [tasks for tasks in busy if len(tasks) < 4 or max(tasks) > 3 * median(tasks)]
+    assert busy and not [
+        tasks for tasks in busy if len(tasks) < 4 or max(tasks) > 3 * median(tasks)
+    ]

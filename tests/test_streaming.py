@@ -76,7 +76,9 @@ def test_a_running_stream_takes_a_later_burst_in_one_batch(spark, tmp_path):
     def deliver(*numbers):
         (tmp_path / "tips.parquet").mkdir(exist_ok=True)
         for number in numbers:
-            pq.write_table(arrow_table("tips", [("u", "b")]), tmp_path / "tips.parquet" / str(number))
+            pq.write_table(
+                arrow_table("tips", [("u", "b")]), tmp_path / "tips.parquet" / str(number)
+            )
 
     deliver(0)
     trigger, sizes = {"processingTime": "1 second"}, []

@@ -98,7 +98,9 @@ def test_a_renumbered_delivery_is_not_counted_again_but_a_new_one_is(spark, tmp_
     def tips_after(*numbers):
         tip = "tip.json", json.dumps({"user_id": "u", "business_id": "b"})
         tables = {"businesses": [(1, "b")], "user_profiles": [(1, "u")]}
-        data = write_tables(tmp_path / str(numbers[0]), json_lines=[(n, *tip) for n in numbers], **tables)
+        data = write_tables(
+            tmp_path / str(numbers[0]), json_lines=[(n, *tip) for n in numbers], **tables
+        )
         totals = getattr(updates, f"refresh_{side}_activity")(spark, data, f"{tmp_path}/totals")
         return totals.first()[f"{side[0]}_tip"]
 
