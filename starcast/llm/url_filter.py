@@ -112,8 +112,10 @@ def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
     parents = F.transform(labels, lambda _, at: F.array_join(F.slice(labels, -1 - at, 1 + at), "."))
     text = F.concat("domain", "path")
-    entry = F.struct(F.length(text), F.col("verdict") == ALLOW, text.alias("rule"), "path", "verdict")
-    by_host = (
+    entry = F.struct(
+        F.length(text), F.col("verdict") == ALLOW, text.alias("rule"), "path", "verdict"
+    )
+    by_host = store(
         urls.select("host")
         .distinct()
         .withColumn("domain", F.explode(parents))
