@@ -1,3 +1,3 @@
 """Starcast: star-rating prediction for users and businesses, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
