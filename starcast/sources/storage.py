@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -20,6 +21,9 @@ _COMPLETE = "_COMPLETE"
 # The folder that :func:`materialize` has made for each frame that it returned.
 _SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The scratch folders that this thread has made in its innermost :func:`scratch_scope`.
+_SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -133,9 +137,31 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _SCOPED_FOLDERS.get([]).append(folder)
     return folder
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block has made as soon as it ends.
+
+    What is to outlast the block must be written to a folder that was chosen before it.
+    """
+    folders = []
+    outer = _SCOPED_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(outer)
+        for folder in folders:
+            _remove_scratch(spark, folder)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table to a new path, and return a scan of it."""
     frame.write.parquet(path)
@@ -163,5 +189,4 @@ def materialize(frame: DataFrame) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Remove tables of :func:`materialize` that nothing will read again, before the run ends."""
     for table in tables:
-        file_system, location = _locate(table.sparkSession, _SCRATCH_FOLDERS.pop(table))
-        file_system.delete(location, True)
+        _remove_scratch(table.sparkSession, _SCRATCH_FOLDERS.pop(table))

@@ -79,15 +79,17 @@ def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(**{name: read_table(spark, data_dir, name) for name in INPUT_TABLES})
 
 
-def inputs_fingerprint(spark: SparkSession, data_dir: str, settings: object) -> str:
+def inputs_fingerprint(
+    spark: SparkSession, data_dir: str, settings: object, tables: Sequence[str] = INPUT_TABLES
+) -> str:
     """A short name for these input files, these settings and this version of the library.
 
     Saved work is filed under it, so that it is never resumed or reused after an input has changed.
     Only file names, sizes and times are read.
     """
     digest = hashlib.sha256(repr((__version__, settings)).encode())
-    for name in INPUT_TABLES:
-        files = sorted(read_table(spark, data_dir, name).inputFiles())
-        state = storage.size_and_time(spark, table_path(data_dir, name))
-        digest.update(repr((files, state)).encode())
+    for name in tables:
+        path = table_path(data_dir, name)
+        files = sorted(spark.read.format("binaryFile").load(path).inputFiles())
+        digest.update(repr((files, storage.size_and_time(spark, path))).encode())
     return digest.hexdigest()[:20]
