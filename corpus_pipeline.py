@@ -11,9 +11,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.llm import decontamination, jobs, line_dedup, near_dedup, toxicity, unigram
-from starcast.llm.frames import store
 from starcast.session import build_session
 from starcast.sources import storage
+from starcast.sources.tables import inputs_fingerprint
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,20 +55,28 @@ STAGES = [
 ]
 
 
+def _stages_folder(spark: SparkSession, sf_dir: str, output: str | None) -> str:
+    """Where the stages' tables go: a folder for exactly these input files and this vocabulary."""
+    if output is None:
+        return storage.scratch_folder(spark)
+    return f"{output}/{inputs_fingerprint(spark, sf_dir, jobs.piece_model().version, INPUT_TABLES)}"
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read again by the next.
 
-    With ``output``, every stage's table is kept there, and a rerun resumes after the last complete
-    one. Use a new folder for other input. Without it they are scratch tables in shared storage.
+    With ``output``, every stage's table is kept there. A rerun resumes after the last complete one,
+    unless an input table or the vocabulary has changed; then it starts anew beside them. Without
+    ``output`` they are scratch tables. A stage's interim tables go as soon as it has been written.
     """
+    folder = _stages_folder(spark, sf_dir, output)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if output is None:
-            docs = store(stage(spark, docs, sf_dir))
-        elif finished := storage.latest_version(spark, f"{output}/{name}"):
+        if finished := storage.latest_version(spark, f"{folder}/{name}"):
             docs = spark.read.parquet(finished)
         else:
-            docs = storage.publish_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+            with storage.scratch_scope(spark):
+                docs = storage.publish_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
@@ -78,7 +88,8 @@ def main() -> None:
     args = parser.parse_args()
     encoded = run(build_session(), args.tables, args.output)
     n_docs, n_tokens = encoded.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
-    print(f"{n_docs} documents, {n_tokens} tokens")
+    folder = encoded.inputFiles()[0].rpartition("/")[0]
+    print(f"{n_docs} documents, {n_tokens} tokens in {folder}")
 
 
 if __name__ == "__main__":
