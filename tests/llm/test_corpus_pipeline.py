@@ -1,11 +1,13 @@
 """Each stage's decisions take effect, on odd rows too, and a run survives being disturbed."""
 
 import random
+import shutil
 
 import pytest
 
 import corpus_pipeline
 from starcast.llm import jobs, unigram
+from starcast.sources import storage
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, frame, with_clashes, words
 from tests.support import assert_same_rows, losing_the_executor
 
@@ -52,6 +54,25 @@ def test_planted_cases_go_while_executors_are_lost_and_a_rerun_resumes(
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path)).count() == len(expected)
 
 
+def test_a_rerun_notices_new_input_and_leaves_no_interim_tables(
+    spark, corpus, tmp_path, monkeypatch
+):
+    data_dir, output = str(shutil.copytree(corpus[0], tmp_path / "tables")), f"{tmp_path}/output"
+    interim = []
+
+    def copy(spark, docs, sf_dir):
+        interim.append(storage.materialize(docs))
+        return interim[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", copy), ("two", copy)])
+    n_docs = corpus_pipeline.run(spark, data_dir, output).count()
+    late = with_clashes(frame(spark, [(400, "late", None, None, None)], DOCUMENTS))
+    late.write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    for folder in (output, output, None):
+        assert corpus_pipeline.run(spark, data_dir, folder).count() == n_docs + 1
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in interim] == [False] * 6
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus):
     nothing = frame(spark, [], DOCUMENTS)
     results = [stage(spark, nothing, corpus[0]) for _, stage in corpus_pipeline.STAGES]
