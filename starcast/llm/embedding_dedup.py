@@ -48,6 +48,13 @@ class IndexSettings:
     guests_per_tile: int = 16384
 
 
+def _vectors(embeddings: DataFrame) -> DataFrame:
+    """(vec_id, vector, usable), where a usable vector is one that has a direction."""
+    vector = F.col("embedding").cast("array<double>")
+    usable = F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0)
+    return embeddings.select("vec_id", F.col("embedding").alias("vector"), usable.alias("usable"))
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     """The rows' vectors, filled up with zeros and scaled by a power of two, which is exact."""
     vectors = Ragged.from_lists(rows["vector"])
@@ -166,12 +173,7 @@ def near_duplicate_vectors(
     vectors are filled up with zeros. Every row is a vector of its own, so a repeated row links with
     its twin. A null id ranks after all others. Other columns are ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
-    is_usable = F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0)
-    rows = embeddings.select(
-        "vec_id", F.col("embedding").alias("vector"), is_usable.alias("usable")
-    )
-    rows = rows.select("*", *fingerprint(F.when(F.col("usable"), F.col("vector"))))
+    rows = _vectors(embeddings).select("*", *fingerprint(F.when(F.col("usable"), F.col("vector"))))
     originals = store(
         rows.where("usable")
         .groupBy(*FINGERPRINT)
@@ -213,3 +215,45 @@ def near_duplicate_vectors(
         component_id.alias("component_id"),
         F.col("vec_id").eqNullSafe(component_id).alias("kept"),
     )
+
+
+def measure_recall(
+    embeddings: DataFrame,
+    verdicts: DataFrame,
+    settings: IndexSettings = IndexSettings(),
+    query_every: int = 20,
+) -> DataFrame:
+    """Audit the ``verdicts`` of :func:`near_duplicate_vectors`: one (n_true, n_found, recall).
+
+    Every row whose id is divisible by ``query_every`` is compared exactly with all rows, a tile at
+    a time. The index reports no false link, so the share of those links that it counted is its
+    recall, which is null if there are none to find. The work grows with queries times rows.
+    """
+    is_query = F.col("vec_id") % query_every == 0
+    rows = _vectors(embeddings).where("usable")
+    sizes = F.count("*"), F.count_if(is_query), F.max(F.size("vector"))
+    n_rows, n_queries, width = rows.agg(*sizes).first()
+    n_blocks = {
+        name: n // settings.guests_per_tile + 1
+        for name, n in (("part", n_queries), ("slice", n_rows))
+    }
+
+    def tiled(side: DataFrame, dealt: str, copied: str):
+        own = F.pmod(F.hash("vec_id"), F.lit(n_blocks[dealt])).alias(dealt)
+        every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[copied] - 1))).alias(copied)
+        side = side.select(own, every, F.col("vector").alias("vector"))
+        return spread(side, "part", "slice").groupBy("part", "slice")
+
+    def count_matches(queries: pa.Table, others: pa.Table) -> pa.Table:
+        columns = unit_rows(_matrix(others, width)).T
+        counts = [
+            np.count_nonzero(unit_rows(_matrix(part, width)) @ columns >= settings.min_cosine)
+            for part in queries.to_batches(_CODES_AT_ONCE)
+        ]
+        return pa.table({"n": pa.array(counts, pa.int64())})
+
+    tiles = tiled(rows.where(is_query), "part", "slice").cogroup(tiled(rows, "slice", "part"))
+    n_matches = tiles.applyInArrow(count_matches, "n long").agg(F.sum("n")).first()[0] or 0
+    n_true, n_found = F.lit(n_matches - n_queries).cast("long"), F.zeroifnull(F.sum("n_links"))
+    recall = F.try_divide(n_found, n_true).alias("recall")
+    return verdicts.where(is_query).agg(n_true.alias("n_true"), n_found.alias("n_found"), recall)

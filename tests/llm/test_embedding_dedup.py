@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from starcast.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
+from starcast.llm.embedding_dedup import IndexSettings, measure_recall, near_duplicate_vectors
 from starcast.llm.product_quantiser import ProductQuantiser, unit_rows
 from tests.llm.support import frame, least_reachable, with_clashes
 from tests.support import assert_same_rows, assert_scalable, rows_of
@@ -75,3 +75,28 @@ def test_odd_vectors_and_ids(spark):
 
 def test_no_vectors(spark):
     assert rows_of(near_duplicate_vectors(frame(spark, [], VECTORS))) == []
+
+
+@pytest.mark.parametrize("guests_per_tile", [16, 10**4])
+def test_the_recall_audit_counts_every_true_link_of_its_queries(spark, guests_per_tile):
+    rng = np.random.default_rng(10)
+    centres = unit_rows(rng.normal(size=(30, 16)))[rng.integers(30, size=400)]
+    vectors = turned(rng, centres, rng.uniform(0.9, 1, 400))
+    exact = [row[:2] for row in brute_force(vectors)]
+    halved = [(n, n_links // 2) for n, n_links in exact]
+    rows = [*enumerate(vectors.tolist()), (400, None), (420, [0.0]), (None, [math.nan])]
+    report = measure_recall(
+        with_clashes(frame(spark, rows, VECTORS)),
+        frame(spark, halved, "vec_id long, n_links long"),
+        IndexSettings(guests_per_tile=guests_per_tile),
+    )
+    n_true, n_found = (sum(n_links for _, n_links in own[::20]) for own in (exact, halved))
+    assert 0 < n_found < n_true
+    assert_same_rows(report, [(n_true, n_found, n_found / n_true)])
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [1.0])], [(0, [1.0, 0.0]), (20, [0.0, 1.0])]])
+def test_recall_is_null_without_links_to_find(spark, rows):
+    verdicts = frame(spark, [(n, 0) for n, _ in rows], "vec_id long, n_links long")
+    report = measure_recall(frame(spark, rows, VECTORS), verdicts, IndexSettings(guests_per_tile=1))
+    assert rows_of(report) == [(0, 0, None)]
