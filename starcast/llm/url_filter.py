@@ -4,6 +4,7 @@ Redirects and canonical links say that two addresses are the same page. The conn
 those edges are its aliases, so a blocked page cannot come back under another address.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,11 +32,9 @@ _TARGET = r"""(?i)[\s;](?:href|url)\s*=\s*["']?\s*([^"'\s>]+)"""
 
 def rule_table(spark: SparkSession, allow: Iterable[str], block: Iterable[str]) -> DataFrame:
     """(host, path, verdict) rows from rules written like ``example.com/de/``."""
-    written = [(rule, ALLOW) for rule in allow] + [(rule, BLOCK) for rule in block]
-    rows = [F.struct(F.lit(rule), F.lit(verdict)) for rule, verdict in written]
-    rules = spark.range(0, 1, 1, 1).select(
-        F.inline(F.array(*rows).cast("array<struct<rule: string, verdict: string>>"))
-    )
+    written = F.lit(json.dumps({ALLOW: list(allow), BLOCK: list(block)}))
+    lists = F.explode(F.from_json(written, "map<string, array<string>>")).alias("verdict", "rules")
+    rules = spark.range(0, 1, 1, 1).select(lists).withColumn("rule", F.explode("rules"))
     host, path = (F.regexp_extract("rule", "(?s)([^/]*)(.*)", part) for part in (1, 2))
     return rules.select(host.alias("host"), path.alias("path"), "verdict")
 
@@ -106,26 +105,23 @@ def _edges(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
 def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the longest ``rule`` that fits each stored row's ``host`` and ``path``, and its verdict.
 
-    Rules are matched to the distinct hosts by a join, so there may be any number of them.
+    A path is cut to each length that a rule for its host has, and the cuts are joined with the
+    rules. There may therefore be any number of rules, also for one host.
     """
-    rules = rules.select(_ascii_lower("host").alias("domain"), "path", "verdict").dropna()
+    domain, prefix = _ascii_lower("host").alias("domain"), F.col("path").alias("prefix")
+    rules = store(rules.select(domain, prefix, "verdict").dropna().distinct())
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
     labels = F.split("host", r"\.")
     parents = F.transform(labels, lambda _, at: F.array_join(F.slice(labels, -1 - at, 1 + at), "."))
-    text = F.concat("domain", "path")
-    entry = F.struct(
-        F.length(text), F.col("verdict") == ALLOW, text.alias("rule"), "path", "verdict"
-    )
-    by_host = store(
-        urls.select("host")
-        .distinct()
-        .withColumn("domain", F.explode(parents))
-        .transform(lookup, rules, ["domain"], "inner")
-        .groupBy("host")
-        .agg(F.collect_set(entry).alias("entries"))
-    )
-    best = F.array_max(F.filter("entries", lambda rule: F.col("path").startswith(rule["path"])))
-    ruled = lookup(urls, by_host, ["host"])
-    return ruled.withColumns({"rule": best["rule"], "verdict": best["verdict"]}).drop("entries")
+    hosts = urls.select("host").distinct().withColumn("domain", F.explode(parents))
+    cuts = lookup(urls, store(lookup(hosts, lengths, ["domain"], "inner")), ["host"], "inner")
+    cuts = cuts.where("length <= length(path)").withColumn("prefix", F.left("path", "length"))
+    fitting = lookup(cuts, rules, ["domain", "prefix"], "inner")
+    rule = F.concat("domain", "prefix")
+    precedence = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
+    best = fitting.groupBy("host", "path").agg(F.max(precedence).alias("best"))
+    best = store(best.select("host", "path", "best.rule", "best.verdict"))
+    return lookup(urls, best, ["host", "path"])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Rules against a plain matcher, and verdicts along redirects. All addresses are made up."""
 
+import random
 import re
 
 import pytest
@@ -17,15 +18,14 @@ def rules(spark):
     return url_filter.rule_table(spark, jobs.ALLOWED_URLS, jobs.BLOCKED_URLS)
 
 
-def plain_match(url):
+def plain_match(url, rules=VERDICTS):
     parts = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
     fitting = [
         rule
-        for rule in VERDICTS
-        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(
-            rule[rule.index("/") :]
-        )
+        for rule in rules
+        if f".{host}".endswith("." + rule.split("/")[0])
+        and path.startswith(rule[rule.index("/") :])
     ]
     return host, path, max(fitting, key=len, default=None)
 
@@ -87,6 +87,22 @@ def test_blocks_spread_to_aliases_unless_one_is_allowed(spark, rules):
     assert [(row["verdict"], row["alias_rule"]) for row in judged] == [case[2:] for case in cases]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_host_may_have_most_rules_and_most_pages(spark, stored_plans):
+    rng = random.Random(3)
+    allowed = [f"video.io/{n}" for n in range(0, 3000, 7)]
+    blocked = [f"video.io/{n}" for n in range(0, 3000, 2)]
+    urls = [f"http://{rng.choice(['', 'eu.'])}video.io/{rng.randrange(9999)}" for _ in range(400)]
+    rows = list(enumerate([*urls, *["http://video.io/14"] * 200, "http://other.io/14"]))
+    rules = url_filter.rule_table(spark, allowed, blocked)
+    judged = url_filter.judge_urls(frame(spark, rows, "page_id long, url string"), rules)
+    verdicts = dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+    matched = [(page_id, *plain_match(url, verdicts)) for page_id, url in rows]
+    expected = [(*row, verdicts.get(row[-1], "allow")) for row in matched]
+    assert_same_rows(judged.drop("alias_rule"), expected)
+    assert not any("collect_" in plan for plan in stored_plans)
+
+
 def test_no_pages_and_no_rules(spark):
     assert rows_of(
         url_filter.judge_urls(frame(spark, [], PAGES), url_filter.rule_table(spark, [], []))
