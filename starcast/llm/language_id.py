@@ -164,9 +164,9 @@ def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> L
     Rows with a null language or without text teach nothing. More than ``max_languages`` distinct
     labels are taken for a wrong column and refused.
     """
-    known = docs.select(F.col("lang").cast("string"), "text").dropna().where("text != ''")
-    if known.select("lang").distinct().count() > max_languages:
+    if docs.select("lang").dropna().distinct().count() > max_languages:
         raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
+    known = docs.select(F.col("lang").cast("string"), "text").dropna().where("text != ''")
     counts = known.mapInArrow(_count_ngrams, "lang string, bucket long, n long")
     counts = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = counts["lang"].unique().sort()
