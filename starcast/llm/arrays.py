@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -79,6 +80,12 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def from_bytes(cls, rows: pa.Array | pa.ChunkedArray, dtype: type) -> "Ragged":
+        """The rows behind :meth:`to_bytes`."""
+        values = np.frombuffer(b"".join(np.asarray(rows)), dtype)
+        return cls(values, offsets_of(pc.binary_length(rows).to_numpy() // values.itemsize))
+
     @classmethod
     def stack(cls, parts: Iterable["Ragged"]) -> "Ragged":
         """The rows of one or more parts, in order."""
@@ -128,6 +135,10 @@ class Ragged:
         """The total of each row of integers."""
         return np.diff(offsets_of(self.values)[self.offsets])
 
+    def to_bytes(self) -> pa.Array:
+        """Each row as one binary value, for rows that Spark only has to move."""
+        return binary_array(self.values, self.offsets * self.values.itemsize)
+
     def to_lists(self, nulls: pa.Array | None = None) -> pa.ListArray:
         """An Arrow column of lists. Hashes become signed, as Spark has no unsigned type."""
         is_hash = isinstance(self.values, np.ndarray) and self.values.dtype == np.uint64

@@ -17,6 +17,9 @@ from starcast.llm.frames import store, unused_name, with_text
 from starcast.llm.set_similarity import Similarity, document_place, first_places
 from starcast.llm.text import code_points, shingles
 
+# Every character starts a shingle, so less text fits a processor's cache than with word shingles.
+SLICE_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class LineBanding:
@@ -39,7 +42,8 @@ class LineBanding:
     def similarity(self) -> Similarity:
         """One hash table for every band."""
         tables = tuple((band,) for band in range(self.n_bands))
-        return Similarity(self.shingles, self.percent, self.n_bands, self.band_size, tables)
+        sizes = self.n_bands, self.band_size
+        return Similarity(self.shingles, self.percent, *sizes, tables, SLICE_BYTES)
 
 
 def _lines() -> Column:

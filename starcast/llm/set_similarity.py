@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import Ragged, byte_matrix, byte_rows, mix, ranges, run_offsets
 from starcast.llm.frames import FINGERPRINT, fingerprint, store, text_function, with_fields
 from starcast.llm.shared_keys import SharedKeys, map_with_shared_keys
-from starcast.llm.text import minhash_bands, slices
+from starcast.llm.text import SLICE_BYTES, minhash_bands, slices
 from starcast.llm.tiles import in_tiles
 from starcast.llm.union_find import LINK, components, merge_sets
 from starcast.operators.records import union_all
@@ -49,7 +49,7 @@ class Similarity:
 
     Texts are linked if their ``shingles`` have a Jaccard similarity of ``percent`` or more. Each
     gets ``n_bands`` keys of ``band_size`` min-hashes, and each entry of ``tables`` names the bands
-    that are combined into the bucket of one hash table.
+    that are combined into the bucket of one hash table. Tasks take ``slice_bytes`` at a time.
     """
 
     shingles: Callable[[pa.Array], Ragged]
@@ -57,6 +57,7 @@ class Similarity:
     n_bands: int
     band_size: int
     tables: tuple[tuple[int, ...], ...]
+    slice_bytes: int = SLICE_BYTES
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:
@@ -76,11 +77,28 @@ class Similarity:
 
     def shingle_rows(self, members: pa.Table) -> Ragged:
         """The shingles of a table's texts."""
-        return Ragged.stack(map(self.shingles, slices(members["text"])))
+        return Ragged.stack(map(self.shingles, slices(members["text"], self.slice_bytes)))
 
     def verify(self, members: pa.Table) -> pa.Table:
         """Link each text to the least id that similar texts of its ``block`` lead to."""
         members = members.sort_by([("block", "ascending"), ("id", "ascending")])
+        ids, runs = members["id"].to_numpy(), np.diff(run_offsets(members["block"].to_numpy()))
+        roots, block_sizes = ids.copy(), runs.repeat(runs)
+        if (paired := block_sizes == 2).any():
+            roots[paired] = self._roots_in_pairs(members.filter(paired))
+        if (grouped := block_sizes > 2).any():
+            roots[grouped] = self._roots_in_groups(members.filter(grouped))
+        return pa.table({"id": ids, "root": roots}).filter(ids != roots)
+
+    def _roots_in_pairs(self, members: pa.Table) -> np.ndarray:
+        """Most blocks have just two texts, and the size of their union settles those."""
+        sets, pairs = self.shingle_rows(members).distinct(), members["id"].to_numpy().reshape(-1, 2)
+        both = Ragged(sets.values, sets.offsets[::2])
+        unions = both.distinct().lengths
+        similar = 100 * (both.lengths - unions) >= self.percent * unions
+        return np.where(similar[:, None], pairs[:, :1], pairs).ravel()
+
+    def _roots_in_groups(self, members: pa.Table) -> np.ndarray:
         sets, ids = self.shingle_rows(members), members["id"].to_numpy()
         owners, roots = sets.rows, ids.copy()
         for first, beyond in pairwise(run_offsets(members["block"].to_numpy()).tolist()):
@@ -90,7 +108,7 @@ class Similarity:
             similar = 100 * common >= self.percent * (sizes + sizes[:, None] - common)
             least = 0 if similar[0].all() else merge_sets(*similar.nonzero(), beyond - first)
             roots[first:beyond] = ids[first + least]
-        return pa.table({"id": ids, "root": roots}).filter(ids != roots)
+        return roots
 
     def scoped_shingles(self, members: pa.Table) -> Ragged:
         """Each text's set, hashed so that it has nothing in common with other neighbourhoods."""
@@ -258,7 +276,7 @@ def first_places(texts: DataFrame, similarity: Similarity, repeats_only: bool =
     nothing, not even with its copies. ``repeats_only`` leaves out the rows that are first.
     """
     texts = texts.select("place", *fingerprint("text"), "text")
-    sketch = text_function(similarity.sketch, "size long, bands binary")
+    sketch = text_function(similarity.sketch, "size long, bands binary", similarity.slice_bytes)
     originals = store(
         with_fields(texts, sketch("text"))
         .groupBy(*FINGERPRINT)

@@ -19,7 +19,7 @@ from starcast.llm.arrays import HashSet, Ragged, run_offsets
 
 KEYS_PER_BLOCK = 500_000
 
-_TALLIES = "block long, shard long, keys array<long>, counts array<long>, leaders array<long>"
+_TALLIES = "block long, shard long, keys binary, counts binary, leaders binary"
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,13 @@ def _pack(by: str, labels: dict[str, np.ndarray], *tallies: np.ndarray) -> pa.Ta
     """One row of arrays for each run of the label ``by``."""
     runs = run_offsets(labels[by])
     columns = [labels[name][runs[:-1]] for name in ("block", "shard")]
-    columns += [Ragged(values, runs).to_lists() for values in tallies]
+    columns += [Ragged(values, runs).to_bytes() for values in tallies]
     return pa.table(columns, names=["block", "shard", "keys", "counts", "leaders"])
 
 
 def _unpack(tallies: pa.Table) -> tuple[np.ndarray, ...]:
-    keys, counts, leaders = (Ragged.from_lists(tallies[c]) for c in ("keys", "counts", "leaders"))
+    packed = tallies.select(["keys", "counts", "leaders"]).columns
+    keys, counts, leaders = (Ragged.from_bytes(column, np.int64) for column in packed)
     blocks = np.repeat(tallies["block"].to_numpy(), keys.lengths)
     return keys.values.view(np.uint64), counts.values, leaders.values, blocks
 

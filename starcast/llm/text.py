@@ -104,12 +104,15 @@ class Words:
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive values."""
-    n_windows = max(len(values) - width + 1, 0)
-    hashes = values[:n_windows] * GOLDEN
-    for shift in range(1, width):
-        hashes += values[shift : shift + n_windows]
-        hashes *= GOLDEN
+    """A polynomial hash of every ``width`` consecutive values, joined from those of its halves."""
+    if width == 1:
+        return values * GOLDEN
+    if width % 2:
+        return (window_hashes(values[:-1], width - 1) + values[width - 1 :]) * GOLDEN
+    half = width // 2
+    halves = window_hashes(values, half)
+    hashes = halves[:-half] * np.uint64(pow(int(GOLDEN), half, 1 << 64))
+    hashes += halves[half:]
     return hashes
 
 

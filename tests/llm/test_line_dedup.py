@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast.llm import set_similarity
@@ -77,3 +80,18 @@ def test_no_documents(spark):
 
 def test_banding_has_high_recall_at_the_threshold():
     assert LineBanding().miss_probability(0.8) < 3e-4
+
+
+@given(st.lists(st.tuples(st.integers(0, 4), st.text("abcde", min_size=1)), max_size=12))
+@example([(0, "abcd"), (0, "abcde"), (1, "abc"), (1, "abcd"), (2, "abcd")])
+@settings(deadline=None)
+def test_blocks_of_every_size_are_verified_exactly(lines):
+    expected = {}
+    for block in {block for block, _ in lines}:
+        sets = {n: set(line) for n, (own, line) in enumerate(lines) if own == block}
+        roots = support.jaccard_components(sets, 80)
+        expected |= {n: root for n, root in roots.items() if n != root}
+    rows = [{"block": block, "id": n, "text": line} for n, (block, line) in enumerate(lines)]
+    schema = pa.schema({"block": pa.int64(), "id": pa.int64(), "text": pa.string()})
+    links = LineBanding(shingle_chars=1).similarity().verify(pa.Table.from_pylist(rows, schema))
+    assert {link["id"]: link["root"] for link in links.to_pylist()} == expected

@@ -24,7 +24,7 @@ def test_words_have_the_same_hash_exactly_if_they_are_equal(texts):
     assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
 
 
-@given(TEXTS, st.integers(1, 6))
+@given(TEXTS, st.integers(1, 13))
 @settings(deadline=None)
 def test_shingle_sets_overlap_like_the_windows_themselves(texts, width):
     sets = text.shingles(text.code_points(pa.array(texts, pa.string())), width).distinct()
@@ -63,3 +63,10 @@ def test_a_hash_set_finds_its_members_and_nothing_else():
 def test_values_are_counted_within_their_rows():
     rows, counts = Ragged(np.array([2, 1, 2, 2, 2]), offsets_of([3, 0, 2])).counted()
     assert (rows.to_lists().to_pylist(), counts.tolist()) == ([[1, 2], [], [2]], [1, 2, 2])
+
+
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=4), max_size=4))
+@settings(deadline=None)
+def test_rows_survive_packing_as_bytes(rows):
+    packed = Ragged.from_lists(pa.array(rows, pa.list_(pa.int64()))).to_bytes()
+    assert Ragged.from_bytes(packed, np.int64).to_lists().to_pylist() == rows
