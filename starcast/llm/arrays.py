@@ -49,6 +49,19 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of hashes, at about the cost of the much quicker ``sort``.
+
+    Each position rides in the low bits of its hash. A last pass over the nearly sorted hashes
+    settles the few that agree in all other bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    return order[hashes[order].argsort(kind="stable")]
+
+
 def binary_array(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
     """Runs of bytes as an Arrow column, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]

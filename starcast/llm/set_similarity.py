@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import Ragged, byte_matrix, byte_rows, mix, ranges, run_offsets
+from starcast.llm.arrays import Ragged, byte_matrix, byte_rows, hash_order, mix, ranges, run_offsets
 from starcast.llm.frames import FINGERPRINT, fingerprint, store, text_function, with_fields
 from starcast.llm.shared_keys import SharedKeys, map_with_shared_keys
 from starcast.llm.text import SLICE_BYTES, minhash_bands, slices
@@ -136,7 +136,7 @@ class Similarity:
 
 def _overlaps(values: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
     """The size of the intersection of every two sets, given as values that may repeat."""
-    order = values.argsort()
+    order = hash_order(values)
     repeats = np.diff(run_offsets(values[order]))
     owners, is_lone = owners[order], np.repeat(repeats == 1, repeats)
     common = np.diag(np.bincount(owners[is_lone], minlength=n_sets))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import HashSet, Ragged, run_offsets
+from starcast.llm.arrays import HashSet, Ragged, hash_order, run_offsets
 
 KEYS_PER_BLOCK = 500_000
 
@@ -53,7 +53,7 @@ def _unpack(tallies: pa.Table) -> tuple[np.ndarray, ...]:
 def _add_up(tallies: pa.Table) -> pa.Table:
     """Total a shard's keys, and address the shared ones to the blocks that sent them."""
     keys, counts, leaders, blocks = _unpack(tallies)
-    order = keys.argsort()
+    order = hash_order(keys)
     runs = run_offsets(keys[order])
     run_of = np.empty_like(order)
     run_of[order] = Ragged(order, runs).rows
@@ -80,7 +80,7 @@ def map_with_shared_keys(
 
     def tally(block: pa.Table) -> pa.Table:
         keys = keys_of(block)
-        order = keys.values.argsort()
+        order = hash_order(keys.values)
         runs = run_offsets(keys.values[order])
         distinct = keys.values[order[runs[:-1]]]
         owners = np.repeat(block["id"].to_numpy(), keys.lengths)[order]

@@ -12,6 +12,7 @@ from starcast.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_off
 
 # Work proceeds in slices of about this size, whose temporary arrays fit a processor's cache.
 SLICE_BYTES = 1 << 18
+_REUSED_BYTES = 1 << 23
 
 SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
@@ -29,6 +30,9 @@ ALPHANUMERIC = _alphabet(bytes(byte for byte in range(128) if not chr(byte).isal
 
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``size`` bytes. No text is ever cut."""
+    # Once it has freed a block this large, glibc keeps the temporary arrays of one slice for the
+    # next, instead of handing their pages back and faulting them in again.
+    np.empty(_REUSED_BYTES, dtype=np.uint8)
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for first, beyond in pairwise(run_offsets(starts // size).tolist()):
@@ -135,19 +139,21 @@ def shingles(tokens: Ragged, width: int) -> Ragged:
 def minhash_bands(sets: Ragged, n_bands: int, band_size: int) -> np.ndarray:
     """For each row, ``n_bands`` keys that each stand for ``band_size`` min-hashes of its own.
 
-    Two sets of Jaccard similarity ``s`` agree in a key with probability ``s ** band_size``.
+    Two sets of Jaccard similarity ``s`` agree in a key with probability ``s ** band_size``. The
+    reverse of a random order is random too, so each order serves two bands, one with either end.
     """
     halves = sets.values.view(np.uint32)
     folded = halves[::2] ^ halves[1::2]
     filled = np.flatnonzero(sets.lengths)
     starts, permuted = sets.offsets[filled], np.empty_like(folded)
     seeds = mix(np.arange(1, n_bands * band_size + 1, dtype=np.uint64))
-    minima = np.empty((len(seeds), len(filled)), dtype=np.uint32)
-    for least, multiplier in zip(minima, seeds.astype(np.uint32) | 1):
-        np.minimum.reduceat(np.multiply(folded, multiplier, out=permuted), starts, out=least)
-    combined = seeds[:n_bands, None]
-    for layer in minima.reshape(band_size, n_bands, len(filled)):
-        combined = mix(combined + layer)
+    combined, ends = seeds[:n_bands, None], np.empty((n_bands, len(filled)), dtype=np.uint32)
+    for multipliers in (seeds.astype(np.uint32) | 1).reshape(band_size, n_bands):
+        for band in range(0, n_bands, 2):
+            np.multiply(folded, multipliers[band], out=permuted)
+            for extreme, end in zip((np.minimum, np.maximum), ends[band:]):
+                extreme.reduceat(permuted, starts, out=end)
+        combined = mix(combined + ends)
     keys = np.zeros((len(sets), n_bands), dtype=np.uint64)
     keys[filled] = combined.T
     return keys

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm import text
-from starcast.llm.arrays import HashSet, Ragged, mix, offsets_of
+from starcast.llm.arrays import HashSet, Ragged, hash_order, mix, offsets_of
 from tests.llm.support import windows
 
 TEXTS = st.lists(st.none() | st.text("aAb \t\n\0é,1", max_size=40), min_size=1, max_size=6)
@@ -70,3 +70,10 @@ def test_values_are_counted_within_their_rows():
 def test_rows_survive_packing_as_bytes(rows):
     packed = Ragged.from_lists(pa.array(rows, pa.list_(pa.int64()))).to_bytes()
     assert Ragged.from_bytes(packed, np.int64).to_lists().to_pylist() == rows
+
+
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1), max_size=60))
+@settings(deadline=None)
+def test_hashes_are_ordered_exactly_even_if_only_their_low_bits_differ(numbers):
+    hashes = np.array(numbers, dtype=np.uint64)
+    assert hash_order(hashes).tolist() == hashes.argsort(kind="stable").tolist()
