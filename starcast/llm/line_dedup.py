@@ -90,7 +90,8 @@ def dedup_lines(
     )
     lines = unused_name(docs, "lines")
     marked = docs.withColumn(doc, document_place()).join(removals.hint("shuffle_hash"), doc, "left")
-    marked = marked.withColumn(lines, F.when(F.isnotnull(gone), _lines()))
+    # A later filter on the text would inline a plain column, and split anew for every line.
+    marked = marked.withColumn(lines, F.explode(F.array(F.when(F.isnotnull(gone), _lines()))))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone)
     rest = F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
     cut = with_text(marked, F.coalesce(rest, "text"))

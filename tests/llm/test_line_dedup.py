@@ -1,6 +1,7 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from starcast.llm import set_similarity
 from starcast.llm.line_dedup import LineBanding, dedup_lines, drop_repeated_lines, duplicate_lines
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, edited, frame, with_clashes, words
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def brute_force(texts):
@@ -68,6 +69,12 @@ def test_null_ids_repeated_rows_and_other_columns(spark):
     )
 
 
+def test_dropping_blank_documents_does_not_split_a_text_for_each_line(spark):
+    kept = drop_repeated_lines(documents(spark, ["one\ntwo", "two\nthree", "one"]))
+    assert not re.search(r"lambdafunction\([^,]*split\(", plan_of(kept))
+    assert_same_rows(kept, [(0, "one\ntwo"), (1, "three")])
+
+
 def test_each_removed_line_names_the_one_that_stays(spark):
     line = "the quick brown fox jumps over the lazy dog and then runs far away"
     docs = documents(spark, [f"title\n{line}", f"{line}!"])
