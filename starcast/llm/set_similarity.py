@@ -4,13 +4,15 @@
 2. Originals that share a bucket, directly or through others, form a *neighbourhood*.
 3. A neighbourhood is verified on the full sets, two blocks at a time. Nearly all fit one such tile,
    so each text travels once, and only a spanning forest comes back, never the pairs.
-4. A crowded one, made by boilerplate or a flood of near copies, would need too many tiles. It is
-   thinned out by the lossless prefix and position filters of Xiao et al. (WWW 2008). The most
-   central text of each prefix shingle then visits the blocks that have the shingle. That joins near
-   copies in linear time, and only texts that it leaves apart make visits of their own.
-5. Distributed union-find joins the verified links.
-
-Nothing is capped: whatever its size, a neighbourhood gets the components of all its true links.
+4. A crowded one would need too many tiles. In a large corpus, chance collisions chain unrelated
+   texts into one. It then has more pairs than its buckets have, and each bucket is verified apart.
+5. What is still crowded, through boilerplate or a flood of near copies, is thinned out by the
+   lossless prefix and position filters of Xiao et al. (WWW 2008). The most central text of each
+   prefix shingle then visits the blocks that have the shingle. That joins near copies in linear
+   time, and only texts that it leaves apart make visits of their own.
+6. Distributed union-find joins the verified links.
+
+Nothing is capped: whatever its size, a bucket gets the components of all its true links.
 """
 
 import math
@@ -40,8 +42,14 @@ TEXT_WEIGHT = 500
 # A neighbourhood of more blocks than this is crowded.
 MAX_TILED_BLOCKS = 8
 
+# Prefixes cost about as much as the tiles of this many blocks, even where they rule out every pair.
+PREFIX_COST_IN_BLOCKS = 16
+
 _CELLS_AT_ONCE = 1 << 22
 
+# Listing the pairs that share a value beats a matrix product if under one set in so many has it.
+_RARE_ONE_IN = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -69,6 +77,10 @@ class Similarity:
         bands = minhash_bands(sets, self.n_bands, self.band_size)
         return {"size": sets.lengths, "bands": byte_rows(bands)}
 
+    def sketch_of(self, text: str) -> Column:
+        """The :meth:`sketch` of a column, as a struct."""
+        return text_function(self.sketch, "size long, bands binary", self.slice_bytes)(text)
+
     def buckets(self, originals: pa.Table) -> Ragged:
         """Each original's bucket in every table."""
         bands = byte_matrix(originals["bands"], np.uint64)
@@ -134,13 +146,27 @@ class Similarity:
         return pa.table(entries).filter(100 * overlap >= self.percent * size)
 
 
+def _pair_counts(owners: np.ndarray, repeats: np.ndarray, n_sets: int) -> np.ndarray:
+    """How often every two different sets are in the same run of ``owners``."""
+    n_later = -ranges(1 - repeats, repeats)
+    later = owners[ranges(np.arange(1, len(owners) + 1), n_later)]
+    counts = np.bincount(owners.repeat(n_later) * n_sets + later, minlength=n_sets**2)
+    counts = counts.reshape(n_sets, n_sets)
+    return counts + counts.T
+
+
 def _overlaps(values: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
-    """The size of the intersection of every two sets, given as values that may repeat."""
+    """The size of the intersection of every two sets, given in order as values that may repeat."""
     order = hash_order(values)
-    repeats = np.diff(run_offsets(values[order]))
-    owners, is_lone = owners[order], np.repeat(repeats == 1, repeats)
-    common = np.diag(np.bincount(owners[is_lone], minlength=n_sets))
-    owners, repeats = owners[~is_lone], repeats[repeats > 1]
+    values, owners, is_new = values[order], owners[order], np.ones(len(order), dtype=bool)
+    is_new[1:] = (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])
+    owners, repeats = owners[is_new], np.diff(run_offsets(values[is_new]))
+    is_frequent = repeats > max(1, n_sets // _RARE_ONE_IN)
+    of_frequent = is_frequent.repeat(repeats)
+    common = np.diag(np.bincount(owners[~of_frequent], minlength=n_sets))
+    if (is_rare := ~is_frequent & (repeats > 1)).any():
+        common += _pair_counts(owners[is_rare.repeat(repeats)], repeats[is_rare], n_sets)
+    owners, repeats = owners[of_frequent], repeats[is_frequent]
     columns = np.repeat(np.arange(len(repeats)), repeats)
     width = max(1, min(len(repeats), _CELLS_AT_ONCE // n_sets))
     for start in range(0, len(repeats), width):
@@ -159,6 +185,13 @@ def _leader_links(originals: pa.Table, shared: SharedKeys) -> pa.Table:
     return links.group_by(["id", "root"], use_threads=False).aggregate([])
 
 
+def _shared_buckets(sketches: pa.Table, shared: SharedKeys) -> pa.Table:
+    """The ``buckets`` that each text shares, and how many others it meets in them."""
+    n_candidates = shared.keys.holding(shared.counts - 1).sums()
+    listed = sketches.select(["id", "neighbourhood"]).append_column("n_candidates", [n_candidates])
+    return listed.append_column("buckets", shared.keys.to_lists())
+
+
 def _links_within_blocks(members: DataFrame, weight: int, similarity: Similarity) -> DataFrame:
     """Verify (block, id, text) rows of this total weight. Small blocks share a call."""
     bins = F.pmod(F.xxhash64("block"), F.lit(math.ceil(4 * weight / BLOCK_WEIGHT) + 1))
@@ -229,12 +262,30 @@ def _crowded_links(members: DataFrame, weight: int, similarity: Similarity) -> l
     return [roots] if links is None else [roots, links]
 
 
-def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough (id, root) links to connect all similar texts of each ``neighbourhood``."""
+def _split_sparse(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make each bucket a ``neighbourhood`` of its own, wherever that leaves fewer pairs.
+
+    A text then has one row for every bucket that it shares.
+    """
+    sketches = store(with_fields(members, similarity.sketch_of("text")).drop("text", "size"))
+    n_keys = sketches.count() * len(similarity.tables)
+    schema = "id long, neighbourhood long, n_candidates long, buckets array<long>"
+    met = store(map_with_shared_keys(sketches, n_keys, similarity.buckets, _shared_buckets, schema))
+    is_sparse = (F.avg("n_candidates") < F.count("*") - 1).alias("is_sparse")
+    met = lookup(met, met.groupBy("neighbourhood").agg(is_sparse), ["neighbourhood"])
+    parts = F.when(F.col("is_sparse"), F.col("buckets")).otherwise(F.array("neighbourhood"))
+    split = store(members.join(met.select("id", parts.alias("parts")), "id"))
+    return split.select("id", F.explode("parts").alias("neighbourhood"), "size", "text")
+
+
+def _tiled_links(
+    members: DataFrame, similarity: Similarity, max_blocks: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The links in neighbourhoods of up to ``max_blocks``, and the others' members and weight."""
     weight = F.sum(F.col("size") + TEXT_WEIGHT)
     n_blocks = F.greatest(F.ceil(weight / BLOCK_WEIGHT), F.lit(2))
     sizes = members.groupBy("neighbourhood").agg(weight.alias("weight"), n_blocks.alias("n_blocks"))
-    is_crowded = F.col("n_blocks") > MAX_TILED_BLOCKS
+    is_crowded = F.col("n_blocks") > max_blocks
     copies = F.when(is_crowded, 1).otherwise(F.col("n_blocks") - 1)
     totals = dict(sizes.groupBy(is_crowded).agg(F.sum(copies * F.col("weight"))).collect())
     large = store(sizes.where("n_blocks > 2").drop("weight").hint("rebalance"))
@@ -244,12 +295,28 @@ def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1), own)
     tile = F.xxhash64("neighbourhood", F.least(own, "other"), F.greatest(own, "other"))
     tiled = members.where(~is_crowded).withColumn("other", F.explode(others))
-    links = [
-        _links_within_blocks(tiled.withColumn("block", tile), totals.get(False, 0), similarity)
-    ]
-    if True in totals:
-        links += _crowded_links(store(members.where(is_crowded)), totals[True], similarity)
-    return union_all(links)
+    links = _links_within_blocks(tiled.withColumn("block", tile), totals.get(False, 0), similarity)
+    return links, members.where(is_crowded).drop("n_blocks"), totals.get(True, 0)
+
+
+def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough (id, root) links to connect all similar texts that share a bucket."""
+    links, crowded, weight = _tiled_links(members, similarity, MAX_TILED_BLOCKS)
+    if weight:
+        split = _split_sparse(store(crowded), similarity)
+        more, crowded, weight = _tiled_links(split, similarity, PREFIX_COST_IN_BLOCKS)
+        links = links.union(store(more.distinct()))
+    if not weight:
+        return links
+    # A text may be in several crowded buckets, and takes part in each under another id.
+    seats = store(crowded.withColumns({"own": F.col("id"), "id": F.monotonically_increasing_id()}))
+    if not (found := _crowded_links(seats.drop("own"), weight, similarity)):
+        return links
+    more = store(union_all(found))
+    for end in ("root", "id"):
+        owners = seats.select(F.col("id").alias(end), "own")
+        more = lookup(more, owners, [end], "inner").drop(end).withColumnRenamed("own", end)
+    return links.unionByName(more)
 
 
 def _members(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -276,9 +343,8 @@ def first_places(texts: DataFrame, similarity: Similarity, repeats_only: bool =
     nothing, not even with its copies. ``repeats_only`` leaves out the rows that are first.
     """
     texts = texts.select("place", *fingerprint("text"), "text")
-    sketch = text_function(similarity.sketch, "size long, bands binary", similarity.slice_bytes)
     originals = store(
-        with_fields(texts, sketch("text"))
+        with_fields(texts, similarity.sketch_of("text"))
         .groupBy(*FINGERPRINT)
         .agg(
             F.min("place").alias("place"),
