@@ -51,3 +51,21 @@ def test_fits_that_would_not_fit_in_memory_together_take_turns(spark):
 def test_the_ablation_copies_its_rows_once(spark, few_ratings, copies):
     report = model_studies.feature_source_ablation(spark, few_ratings, STUMP)
     assert rows_of(report.select("rmse")) == [(1.0,)] * 9 and len(copies) == 1
+
+
+@pytest.fixture
+def fits_in_twos(monkeypatch):
+    """Make each fit wait for another, so that a job fails if it runs them in turn."""
+    together, fit_on = threading.Barrier(2, timeout=180), Predictor.fit_on
+
+    def waiting(*args):
+        together.wait()
+        return fit_on(*args)
+
+    monkeypatch.setattr(Predictor, "fit_on", waiting)
+
+
+@pytest.mark.usefixtures("fits_in_twos")
+def test_the_blend_is_learned_while_the_saved_model_is_fitted(spark, few_ratings):
+    blend = recommenders.hybrid_predictions(spark, few_ratings, settings=STUMP)
+    assert rows_of(blend) == [(1, "u0", "c", 2.0, 2.0, 1.0, 2.0)]
