@@ -69,3 +69,10 @@ def fits_in_twos(monkeypatch):
 def test_the_blend_is_learned_while_the_saved_model_is_fitted(spark, few_ratings):
     blend = recommenders.hybrid_predictions(spark, few_ratings, settings=STUMP)
     assert rows_of(blend) == [(1, "u0", "c", 2.0, 2.0, 1.0, 2.0)]
+
+
+@pytest.mark.usefixtures("fits_in_twos")
+def test_retraining_goes_on_while_the_saved_model_is_fitted(spark, few_ratings):
+    report = prediction.retrain_on_delivery(spark, few_ratings, settings=STUMP)
+    expected = [("saved", 40, True), ("retrained", 40, False)]
+    assert rows_of(report.select("model", "n_train", "in_service")) == expected
