@@ -76,3 +76,8 @@ def test_retraining_goes_on_while_the_saved_model_is_fitted(spark, few_ratings):
     report = prediction.retrain_on_delivery(spark, few_ratings, settings=STUMP)
     expected = [("saved", 40, True), ("retrained", 40, False)]
     assert rows_of(report.select("model", "n_train", "in_service")) == expected
+
+
+def test_the_search_copies_its_rows_once(spark, few_ratings, copies):
+    report = model_studies.tune_rating_model(spark, few_ratings, tree_counts=(1,))
+    assert rows_of(report.select("rmse")) == [(1.0,)] * 4 and len(copies) == 1
