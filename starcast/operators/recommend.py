@@ -87,13 +87,16 @@ def _picks(scored: DataFrame) -> DataFrame:
     return listed.select("user_id", "level", "col.*", (F.col("pos") + 1).alias("place"))
 
 
-def _challengers(scored: DataFrame, others: DataFrame, cells: pa.Table, rank: int) -> DataFrame:
-    """The businesses in each user's open cells that do clear the bar."""
-    sizes = F.broadcast(scored.sparkSession.createDataFrame(cells.select(["cell", "cell_size"])))
+def _challengers(scored: DataFrame, others: DataFrame, rank: int) -> DataFrame:
+    """The businesses in each user's open cells that do clear the bar.
+
+    A cell's visitors decide how often its businesses are copied: not at all if it has none.
+    """
     visits = scored.select("user_id", "level", "tastes", "bar", F.explode("cells").alias("cell"))
-    sides = (side.join(sizes, "cell") for side in (visits, others))
+    demand = F.broadcast(materialize(visits.groupBy("cell").agg(F.count("*").alias("n_visits"))))
+    sides = (side.join(demand, "cell") for side in (visits, others))
     return (
-        join_in_tiles(*sides, key="cell", group_size="cell_size", divide_by="user_id")
+        join_in_tiles(*sides, key="cell", group_size="n_visits", divide_by="user_id")
         .withColumn("appeal", F.col("bias") + dot("tastes", "factors", rank))
         .where(F.col("appeal") > F.col("bar"))
         .select("user_id", "level", "business_id", "appeal")
@@ -112,7 +115,7 @@ def recommend(
     slots = F.broadcast(rated.sparkSession.createDataFrame(slots))
     others = _in_cells(businesses).join(slots, "business_id", "left_anti")
     bounds = F.max("bias").alias("bias"), F.max("length").alias("length")
-    cells = others.groupBy("cell").agg(*bounds, F.count("*").alias("cell_size")).toArrow()
+    cells = others.groupBy("cell").agg(*bounds).toArrow()
 
     rated_slots = (
         rated.join(slots, "business_id")
@@ -126,7 +129,7 @@ def recommend(
     scored = materialize(_score_shortlist(users, shortlist, cells, k))
 
     settled, unsettled = scored.where(F.size("cells") == 0), scored.where(F.size("cells") > 0)
-    challengers = _challengers(unsettled, others, cells, model.rank)
+    challengers = _challengers(unsettled, others, model.rank)
     unrated = challengers.join(rated.select(*PAIR).distinct(), list(PAIR), "left_anti")
     contenders = _picks(unsettled).drop("place").unionByName(unrated)
     revised = top_per_key(contenders, ["user_id"], [F.desc("appeal"), "business_id"], k)
