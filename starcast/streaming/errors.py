@@ -1,9 +1,12 @@
 """Prediction errors as a stream of signed changes, from streams of scores and true ratings.
 
 A later line replaces a pair's earlier one, which a stream-to-stream join could not take back. The
-state store keeps each pair's last score and stars instead, and a batch looks up only its own pairs.
+state store keeps each pair's last score and stars instead. Every group with state costs a call of
+Python, so pairs are grouped into shards by their hash, and a batch reads only the shards it touches.
 """
 
+import json
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,8 +20,14 @@ from starcast.operators.records import PAIR
 
 HISTOGRAM = "bucket int, n bigint, squares double"
 
+# A shard must fit a task's memory. A stream has to keep the number that it began with.
+N_SHARDS = 1 << 14
 
-def error_changes(scores: DataFrame, labels: DataFrame) -> DataFrame:
+# The last line of a pair's scores and of its stars, and then the value on each.
+_UNSEEN = None, None, math.nan, math.nan
+
+
+def error_changes(scores: DataFrame, labels: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     """(error, sign) rows: -1 takes back a pair's earlier error, and 1 adds its new one."""
 
     def last_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -27,14 +36,18 @@ def error_changes(scores: DataFrame, labels: DataFrame) -> DataFrame:
             yield batch.sort_values("line_no").drop_duplicates(["pair", "side"], keep="last")
 
     def update(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = state.getOption or (None, None, float("nan"), float("nan"))
-        lines, values = list(known[:2]), list(known[2:])
+        known, before = json.loads(state.get[0]) if state.exists else {}, {}
         for batch in batches:
-            for side, line_no, value in zip(batch["side"], batch["line_no"], batch["value"]):
-                if lines[side] is None or line_no > lines[side]:
-                    lines[side], values[side] = line_no, value
-        state.update((*lines, *values))
-        yield pd.DataFrame({"error": [known[2] - known[3], values[0] - values[1]], "sign": [-1, 1]})
+            columns = (batch[name].tolist() for name in ("pair", "side", "line_no", "value"))
+            for pair, side, line_no, value in zip(*columns):
+                last = known.setdefault(pair, list(_UNSEEN))
+                if last[side] is None or line_no > last[side]:
+                    before.setdefault(pair, last[2] - last[3])
+                    last[side], last[side + 2] = line_no, value
+        state.update((json.dumps(known),))
+        errors = [*before.values(), *(known[pair][2] - known[pair][3] for pair in before)]
+        if errors:
+            yield pd.DataFrame({"error": errors, "sign": [-1] * len(before) + [1] * len(before)})
 
     pair = F.to_json(F.array(*PAIR)).alias("pair")
     sides = [(scores, usable_prediction("score")), (labels, finite("stars"))]
@@ -42,11 +55,12 @@ def error_changes(scores: DataFrame, labels: DataFrame) -> DataFrame:
         rows.select(pair, F.lit(side).alias("side"), "line_no", value.alias("value"))
         for side, (rows, value) in enumerate(sides)
     )
-    state = "score_line bigint, stars_line bigint, score double, stars double"
+    state = "pairs string"
     return (
         scored.union(rated)
         .mapInPandas(last_lines, "pair string, side int, line_no bigint, value double")
-        .groupBy("pair")
+        .withColumn("shard", F.pmod(F.xxhash64("pair"), F.lit(n_shards)))
+        .groupBy("shard")
         .applyInPandasWithState(
             update, "error double, sign bigint", state, "update", GroupStateTimeout.NoTimeout
         )

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcast.sources.keyed_table import KeyedTable
-from starcast.streaming import jobs, runner
+from starcast.streaming import errors, jobs, runner
 from tests.support import (
     arrow_table,
     assert_as_defined,
     assert_same_rows,
     defined,
+    numbered,
     rows_of,
     stopping_at_commit,
     write_tables,
@@ -40,6 +41,22 @@ def test_stops_around_a_commit_lose_and_repeat_nothing(
     assert_as_defined(job(spark, awkward_dir, str(tmp_path)), awkward_dir, name)
 
 
+def test_pairs_share_their_state_and_later_lines_take_back_errors(spark, tmp_path):
+    def lines(*values):
+        return numbered((f"u{n}", "b", value) for value in values for n in range(200))
+
+    data = write_tables(tmp_path / "data", outside_scores=lines(1.0, 4.5), holdout_pairs=lines(5.0))
+    streams = runner.TableStreams(spark, data, str(tmp_path), runner.CATCH_UP, runner.BATCH_BYTES)
+    changes = errors.error_changes(streams.read("outside_scores"), streams.read("holdout_pairs"), 4)
+    seen, writer = [], changes.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda batch, _: seen.extend(rows_of(batch)))
+    query = runner.start(writer, str(tmp_path), runner.CATCH_UP)
+    runner.finish(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    assert seen.count((-4.0, 1)) == seen.count((-4.0, -1)) > 0
+    assert [change for change in seen if change[0] != -4.0] == [(-0.5, 1)] * 200
+
+
 def test_bad_lines_are_quarantined_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         jobs.stream_ingest_ratings(spark, awkward_dir, str(tmp_path))
