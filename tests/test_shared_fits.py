@@ -81,3 +81,8 @@ def test_retraining_goes_on_while_the_saved_model_is_fitted(spark, few_ratings):
 def test_the_search_copies_its_rows_once(spark, few_ratings, copies):
     report = model_studies.tune_rating_model(spark, few_ratings, tree_counts=(1,))
     assert rows_of(report.select("rmse")) == [(1.0,)] * 4 and len(copies) == 1
+
+
+def test_the_folds_share_one_copy_of_the_rows(spark, few_ratings, copies):
+    report = model_studies.cross_validate_rating_model(spark, few_ratings, STUMP)
+    assert rows_of(report.select("rmse")) == [(0.0,)] * 5 and len(copies) == 1
