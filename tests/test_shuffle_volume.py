@@ -28,3 +28,19 @@ def test_businesses_that_no_user_visits_are_not_copied_to_tiles(spark, monkeypat
     best = recommend.recommend(model, rated, k=1, shortlist_size=5)
     assert_same_rows(best.select("user_id", "business_id"), [("0", "498"), ("1", "499")])
     assert n_copied == [0]
+
+
+def test_unrated_neighbours_are_ruled_out_before_the_join(spark, monkeypatch):
+    n_wanted = []
+
+    def counting(rows, table, keys, *args, **kwargs):
+        if list(keys) == ["user_id", "neighbour_id"]:
+            n_wanted.append(rows.count())
+        return skew.lookup(rows, table, keys, *args, **kwargs)
+
+    monkeypatch.setattr(item_neighbours, "lookup", counting)
+    rows = [(f"u{stars}", f"b{n}", float(stars)) for stars in (1, 2, 3) for n in range(21)]
+    ratings = spark.createDataFrame([*rows, ("v", "b1", 4.0)], ["user_id", "business_id", "stars"])
+    pairs = spark.createDataFrame([("v", "b0")], ["user_id", "business_id"])
+    result = item_neighbours.predict_from_neighbours(materialize(ratings), materialize(pairs))
+    assert rows_of(result) == [("v", "b0", 1, 2.0, 3.5)] and n_wanted == [1]
