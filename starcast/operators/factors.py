@@ -1,7 +1,7 @@
 """Models of the rating matrix alone, fitted by alternating between businesses and users.
 
 MLlib's ``ALS`` has no biases, needs 32-bit ids and holds all ratings of a business in one task.
-Here a step is a salted join followed by sums, which combine before the shuffle even for a hot id.
+Here a step is a salted join followed by sums, in which a hot id is spread over many tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import clamp_stars, hash_fraction
 from starcast.operators.batches import as_lists, as_matrix
 from starcast.operators.records import PAIR, SIDES, union_all
-from starcast.operators.skew import find_hot_keys, lookup, lookup_both_sides
+from starcast.operators.skew import HotKeys, find_hot_keys, lookup, lookup_both_sides, wide_sums
 from starcast.sources import storage
 
 # Sweeps in one query share their shuffles of the ratings; a stored table then cuts the lineage.
@@ -25,26 +25,26 @@ SWEEPS_PER_QUERY = 2
 def _alternate(
     ratings: DataFrame,
     start: dict[str, Column],
-    refit: Callable[[DataFrame, str], DataFrame],
+    refit: Callable[[DataFrame, str, HotKeys], DataFrame],
     sweeps: int,
 ) -> tuple[DataFrame, DataFrame]:
     """Refit businesses and then users, ``sweeps`` times, and return (users, businesses).
 
-    ``refit`` gets the ratings with the other side's parameters attached, and the id column to fit.
-    ``start`` gives the users' parameters for the first step.
+    ``refit`` gets the ratings with the other side's parameters attached, the id column to fit and
+    its hot ids. ``start`` gives the users' parameters for the first step.
     """
     hot = {key: find_hot_keys(ratings, [key]) for key in PAIR}
 
     def given(key: str, parameters: DataFrame) -> DataFrame:
         return lookup(ratings, parameters.select(key, *start), [key], hot=hot[key])
 
-    businesses = refit(ratings.withColumns(start), "business_id")
+    businesses = refit(ratings.withColumns(start), "business_id", hot["business_id"])
     for sweep in range(1, sweeps + 1):
         if sweep % SWEEPS_PER_QUERY == 0 or sweep == sweeps:
             businesses = storage.materialize(businesses)
-        users = refit(given("business_id", businesses), "user_id")
+        users = refit(given("business_id", businesses), "user_id", hot["user_id"])
         if sweep < sweeps:
-            businesses = refit(given("user_id", users), "business_id")
+            businesses = refit(given("user_id", users), "business_id", hot["business_id"])
     return users, businesses
 
 
@@ -60,7 +60,7 @@ def fit_biases(ratings: DataFrame, damping: float = 3.0, sweeps: int = 10) -> Da
     """
     mean = F.lit(_mean_stars(ratings)).cast("double")
 
-    def refit(rows: DataFrame, key: str) -> DataFrame:
+    def refit(rows: DataFrame, key: str, _: HotKeys) -> DataFrame:
         bias = F.sum(F.col("stars") - mean - F.col("bias")) / (F.count("*") + damping)
         return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
 
@@ -146,8 +146,9 @@ def fit_factors(
     rows_of, columns_of = np.triu_indices(rank + 1)
     penalties = np.array([bias_penalty, *[factor_penalty] * rank])
     inputs = ["1.0D", *(f"factors[{index}]" for index in range(rank))]
-    gram = ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(rows_of, columns_of))
-    moments = ", ".join(f"sum({term} * target)" for term in inputs)
+    gram = {f"gram_{i}_{j}": f"{inputs[i]} * {inputs[j]}" for i, j in zip(rows_of, columns_of)}
+    moments = {f"moment_{i}": f"{term} * target" for i, term in enumerate(inputs)}
+    arrays = f"array({', '.join(gram)}) AS gram", f"array({', '.join(moments)}) AS moments"
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,11 +159,11 @@ def fit_factors(
             fitted = batch.select([0]).append_column("bias", pa.array(solution[:, 0]))
             yield fitted.append_column("factors", as_lists(solution[:, 1:]))
 
-    def refit(rows: DataFrame, key: str) -> DataFrame:
+    def refit(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+        rows = rows.withColumn("target", F.col("stars") - mean - F.col("bias"))
         return (
-            rows.withColumn("target", F.col("stars") - mean - F.col("bias"))
-            .groupBy(key)
-            .agg(F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments"))
+            wide_sums(rows, key, gram | moments, hot)
+            .selectExpr(key, *arrays)
             .mapInArrow(solve, f"{key} string, bias double, factors array<double>")
         )
 

@@ -103,6 +103,11 @@ def weigh_keys(rows: DataFrame, keys: Sequence[str], weight: Column | str) -> Ho
     return HotKeys(tuple(keys), pieces, int(sum(hot.values())))
 
 
+def _salt(rows: DataFrame, hot: HotKeys) -> Column:
+    content = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+    return F.when(hot.matches(), F.pmod(F.hash(*content), hot.salt_count())).otherwise(0)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -125,9 +130,7 @@ def lookup(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(table, list(keys), how)
-    content = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
-    own_salt = F.when(hot.matches(), F.pmod(F.hash(*content), hot.salt_count())).otherwise(0)
-    salted = rows.withColumn("_salt", own_salt)
+    salted = rows.withColumn("_salt", _salt(rows, hot))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salt_count() - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -141,6 +144,20 @@ def lookup_both_sides(
     return lookup(with_business, users, ["user_id"], how, hot_users)
 
 
+def wide_sums(rows: DataFrame, key: str, terms: Mapping[str, str], hot: HotKeys) -> DataFrame:
+    """The sum of each SQL term by ``key``, for terms that take far more room than their row.
+
+    Spark would shuffle partial sums, nearly one for each row where keys are many. Here the narrow
+    rows are shuffled instead, those of a hot key in pieces that are added up afterwards.
+    """
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+    if not hot:
+        return rows.repartition(key).groupBy(key).agg(*sums)
+    salted = rows.withColumn("_salt", _salt(rows, hot))
+    pieces = salted.repartition(key, "_salt").groupBy(key, "_salt").agg(*sums)
+    return pieces.groupBy(key).agg(*(F.expr(f"sum({name}) AS {name}") for name in terms))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition for rows that are about to multiply or to cost a lot each.
 

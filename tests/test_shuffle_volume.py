@@ -44,3 +44,18 @@ def test_unrated_neighbours_are_ruled_out_before_the_join(spark, monkeypatch):
     pairs = spark.createDataFrame([("v", "b0")], ["user_id", "business_id"])
     result = item_neighbours.predict_from_neighbours(materialize(ratings), materialize(pairs))
     assert rows_of(result) == [("v", "b0", 1, 2.0, 3.5)] and n_wanted == [1]
+
+
+def test_factor_steps_shuffle_ratings_and_not_their_products(spark, stored_plans):
+    columns = "string(id % 97) user_id", "string(id % 89) business_id", "double(id % 5) stars"
+    factors.fit_factors(materialize(spark.range(2000).selectExpr(*columns)), sweeps=2)
+    widths = re.findall(r"Exchange\nInput \[(\d+)\]", "".join(stored_plans))
+    assert max(map(int, widths)) <= 4
+
+
+def test_wide_sums_add_up_the_pieces_of_a_hot_key(spark):
+    rows = materialize(spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, id % 101) AS key"))
+    hot = skew.find_hot_keys(rows, ["key"])
+    assert hot
+    sums = skew.wide_sums(rows, "key", {"total": "id"}, hot)
+    assert_same_rows(sums, rows.groupBy("key").sum("id"))
