@@ -2,7 +2,7 @@
 
 A later line replaces a pair's earlier one, which a stream-to-stream join could not take back. The
 state store keeps each pair's last score and stars instead. Every group with state costs a call of
-Python, so pairs are grouped into shards by their hash, and a batch reads only the shards it touches.
+Python, so pairs are grouped into shards by their hash, and a batch reads only its own shards.
 """
 
 import json
