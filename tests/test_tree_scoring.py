@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from starcast.operators import boosting, inspection
-from tests.support import numbered, plan_of, rows_of
+from tests.support import assert_same_rows, numbered, plan_of, rows_of
 
 SETTINGS = replace(boosting.QUICK_MODEL, n_trees=3, max_depth=4, min_leaf_rows=400)
 
@@ -65,3 +65,12 @@ def test_the_curve_fills_gaps_by_the_block(model, examples, expected, walked_pla
     curve = inspection.error_by_tree_count(model, examples, [1, 3])
     assert curve[1] > curve[3] == pytest.approx(rmse_of(expected, examples), rel=1e-12)
     assert_compiled(*walked_plans)
+
+
+def test_contributions_fill_gaps_by_the_block_and_still_show_them(model, examples, expected):
+    parts = inspection.feature_contributions(model, examples)
+    assert_compiled(plan_of(parts))
+    scores = dict(expected)
+    wanted = [(n, a, scores[n]) for n, a in rows_of(examples.select("line_no", "a"))]
+    shown = parts.where("feature = 'a'").select("line_no", "feature_value", "score")
+    assert_same_rows(shown, wanted)
