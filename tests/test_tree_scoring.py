@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
 
 from starcast.operators import boosting, inspection
-from tests.support import assert_same_rows, numbered, plan_of, rows_of
+from tests.support import assert_same_rows, numbered, plan_of, rows_of, stopping
 
 SETTINGS = replace(boosting.QUICK_MODEL, n_trees=3, max_depth=4, min_leaf_rows=400)
 
@@ -74,3 +75,19 @@ def test_contributions_fill_gaps_by_the_block_and_still_show_them(model, example
     wanted = [(n, a, scores[n]) for n, a in rows_of(examples.select("line_no", "a"))]
     shown = parts.where("feature = 'a'").select("line_no", "feature_value", "score")
     assert_same_rows(shown, wanted)
+
+
+@pytest.fixture
+def reloaded(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    return boosting.RatingModel.load(spark, str(tmp_path))
+
+
+def test_a_reloaded_model_scores_from_its_saved_nodes(reloaded, examples, expected, monkeypatch):
+    with stopping(monkeypatch, GBTRegressionModel, "load"):
+        scores, alone, none = (
+            rows_of(reloaded.score(examples.where(rows)).select("line_no", "score"))
+            for rows in ("line_no > 0", "line_no = 77", "line_no < 0")
+        )
+    assert_same_rows(scores, expected)
+    assert alone == [(77, dict(scores)[77])] and none == []
