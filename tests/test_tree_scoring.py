@@ -91,3 +91,10 @@ def test_a_reloaded_model_scores_from_its_saved_nodes(reloaded, examples, expect
         )
     assert_same_rows(scores, expected)
     assert alone == [(77, dict(scores)[77])] and none == []
+
+
+def test_a_large_new_model_is_not_scored_row_by_row(model, examples, expected, monkeypatch):
+    unsaved = boosting.RatingModel(model.settings, model.fill_values, model.trees)
+    monkeypatch.setattr(boosting, "FEW_NODES", model.trees.totalNumNodes - 1)
+    with stopping(monkeypatch, GBTRegressionModel, "transform"):
+        assert_same_rows(unsaved.score(examples).select("line_no", "score"), expected)
