@@ -5,8 +5,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from starcast.operators import boosting, inspection
 from tests.support import assert_same_rows, numbered, plan_of, rows_of, stopping
@@ -98,3 +98,25 @@ def test_a_large_new_model_is_not_scored_row_by_row(model, examples, expected, m
     monkeypatch.setattr(boosting, "FEW_NODES", model.trees.totalNumNodes - 1)
     with stopping(monkeypatch, GBTRegressionModel, "transform"):
         assert_same_rows(unsaved.score(examples).select("line_no", "score"), expected)
+
+
+def test_saved_nodes_are_read_once(reloaded, examples, monkeypatch):
+    first = reloaded.judge(examples)
+    with stopping(monkeypatch, boosting.RatingModel, "nodes"):
+        assert reloaded.judge(examples) == first
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The learner and the rows of every fit during the test, none of which grows a tree."""
+    calls = []
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *call: calls.append(call))
+    return calls
+
+
+def test_the_learner_gets_the_scoring_inputs_from_compiled_code(examples, fits):
+    inputs = boosting.fit_trees(examples, SETTINGS, ["a", "b"]).inputs()
+    ((_, vectors),) = fits
+    assert_compiled(plan_of(vectors))
+    given = rows_of(vectors.select("star", vector_to_array("_vector")))
+    assert sorted(given) == sorted(rows_of(examples.select("star", inputs)))
