@@ -120,3 +120,19 @@ def test_the_learner_gets_the_scoring_inputs_from_compiled_code(examples, fits):
     assert_compiled(plan_of(vectors))
     given = rows_of(vectors.select("star", vector_to_array("_vector")))
     assert sorted(given) == sorted(rows_of(examples.select("star", inputs)))
+
+
+def test_residuals_of_many_rows_are_written_less_often(examples, fits):
+    for n_rows in (5_000, 8_000_000, 40_000_000, 4_000_000_000):
+        boosting.fit_trees(examples, SETTINGS, ["a", "b"], n_rows, dealt=True)
+    assert [learner.getCheckpointInterval() for learner, _ in fits] == [4, 8, 20, 20]
+
+
+def test_rare_checkpoints_change_no_score(examples):
+    settings = replace(SETTINGS, n_trees=22, max_depth=1)
+    rows = boosting.deal(examples, 5_000, ["a", "b"])
+    often, rarely = (
+        boosting.fit_trees(rows, settings, ["a", "b"], n_rows, dealt=True).score(examples)
+        for n_rows in (5_000, 40_000_000)
+    )
+    assert_same_rows(often, rarely)
