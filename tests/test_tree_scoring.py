@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from starcast.operators import boosting, inspection
-from tests.support import assert_same_rows, numbered, plan_of, rows_of, stopping
+from starcast.plans import model_studies, prediction
+from tests.support import assert_same_rows, numbered, plan_of, rows_of, stopping, write_tables
 
 SETTINGS = replace(boosting.QUICK_MODEL, n_trees=3, max_depth=4, min_leaf_rows=400)
 
@@ -136,3 +137,14 @@ def test_rare_checkpoints_change_no_score(examples):
         for n_rows in (5_000, 40_000_000)
     )
     assert_same_rows(often, rarely)
+
+
+def test_importance_writes_no_copy_of_the_matrix(spark, tmp_path, stored_plans, walked_plans):
+    pairs = numbered([("u", "b", 3.0), ("u", "b", 3.0), ("u", "c", math.nan), ("v", "b", None)])
+    data = write_tables(tmp_path, train_ratings=[(1, "u", "b", 2.0)], holdout_pairs=pairs)
+    store = prediction.default_model_store(spark, data, SETTINGS)
+    stored_plans.clear()
+    ranking = model_studies.feature_importance(spark, data, store)
+    assert set(rows_of(ranking.select("n", "base_rmse", "rmse_increase"))) == {(2, 1.0, 0.0)}
+    assert stored_plans == []
+    assert_compiled(walked_plans[-1])
