@@ -5,12 +5,14 @@ from dataclasses import replace
 
 import pytest
 
-from starcast.operators import boosting
+from starcast.operators import boosting, features, merging, skew
 from starcast.operators.matrix import FeatureTables
 from starcast.operators.records import report_rows
 from starcast.plans import prediction
+from starcast.session import session_settings
 from starcast.sources import file_order
 from starcast.sources.storage import materialize
+from starcast.sources.tables import read_inputs
 from tests.support import assert_same_rows, numbered, plan_of, rows_of, write_tables
 
 STUMP = replace(boosting.QUICK_MODEL, n_trees=1, max_depth=1)
@@ -47,3 +49,46 @@ def test_the_report_stores_no_copy_of_the_written_ids(spark, tmp_path, monkeypat
     report = prediction.train_and_report(spark, data, settings=STUMP)
     assert rows_of(report) == [(3, 1.0, 1.0, 0, 3, 0, 0, 0)]
     assert stored == [["line_no", "prediction"]]
+
+
+def test_a_refresh_rules_out_unrequested_users_before_the_join(spark, tmp_path, monkeypatch):
+    kind, n_joined = type(spark.range(0)), []
+    join = kind.join
+
+    def counting(rows, table, *args):
+        if "uid" in table.columns:
+            n_joined.append(table.count())
+        return join(rows, table, *args)
+
+    users = numbered((f"u{n}", n / 7) for n in range(500))
+    pairs = numbered([("u7", "b"), ("u14", "b"), ("u14", "b"), ("stranger", "b")])
+    data = write_tables(tmp_path / "data", user_profiles=users, holdout_pairs=pairs)
+    inputs = read_inputs(spark, data)
+    tables = FeatureTables.build(inputs, f"{tmp_path}/features")
+    profiles = {
+        "user": features.user_profile_features(inputs.user_profiles.limit(0)).drop("line_no"),
+        "business": features.business_profile_features(inputs.businesses).drop("line_no"),
+    }
+    totals = {
+        "user": merging.user_totals(inputs.user_profiles.limit(0), inputs.tips, inputs.reviews),
+        "business": merging.business_totals(*inputs.pick(features.BUSINESS_SOURCES)),
+    }
+    monkeypatch.setattr(kind, "join", counting)
+    refreshed = tables.refreshed(inputs.holdout_pairs, profiles, totals)
+    stars = dict(rows_of(refreshed.users.select("user_id", "u_star")))
+    assert stars == {"u7": 1.0, "u14": 2.0, "stranger": None} and n_joined == [3]
+
+
+def test_a_refresh_works_on_tables_too_large_to_broadcast(spark, awkward_dir):
+    store = prediction.default_model_store(spark, awkward_dir, replace(STUMP, max_depth=4))
+    expected = rows_of(prediction.score_with_refreshed_features(spark, awkward_dir, saved=store))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = prediction.score_with_refreshed_features(spark, awkward_dir, saved=store)
+        assert_same_rows(result, expected)
+
+
+def test_ids_that_share_a_mark_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MARK_WORDS", 1)
+    table = spark.range(2000).selectExpr("string(nullif(id % 1000, 0)) key", "id")
+    ids = spark.range(0, 1500, 7).selectExpr("string(nullif(id, 0)) key")
+    assert sorted(rows_of(skew.rows_for(ids, table))) == sorted(rows_of(ids.join(table, "key")))
