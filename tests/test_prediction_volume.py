@@ -1,5 +1,6 @@
 """The prediction jobs shuffle, store and parse no more than their results need."""
 
+import json
 import re
 from dataclasses import replace
 
@@ -10,7 +11,7 @@ from starcast.operators.matrix import FeatureTables
 from starcast.operators.records import report_rows
 from starcast.plans import prediction
 from starcast.session import session_settings
-from starcast.sources import file_order
+from starcast.sources import delivery, file_order, layouts
 from starcast.sources.storage import materialize
 from starcast.sources.tables import read_inputs
 from tests.support import assert_same_rows, numbered, plan_of, rows_of, write_tables
@@ -92,3 +93,31 @@ def test_ids_that_share_a_mark_are_still_told_apart(spark, monkeypatch):
     table = spark.range(2000).selectExpr("string(nullif(id % 1000, 0)) key", "id")
     ids = spark.range(0, 1500, 7).selectExpr("string(nullif(id, 0)) key")
     assert sorted(rows_of(skew.rows_for(ids, table))) == sorted(rows_of(ids.join(table, "key")))
+
+
+def test_only_files_with_an_empty_column_are_parsed_again(spark, tmp_path, monkeypatch):
+    parsed = set()
+
+    def recording(lines, files):
+        parsed.update(name for (name,) in rows_of(lines.select("file_name")))
+        return layouts.field_census(lines, files)
+
+    monkeypatch.setattr(delivery, "field_census", recording)
+    pair = {"user_id": "u", "business_id": "b"}
+    records = [
+        ("tip.json", pair),
+        ("checkin.json", {"business_id": "b"}),
+        ("checkin.json", {"business_id": "b", "time_slots": {}}),
+        ("photo.json", {"shop": "b"}),
+        ("review.json", pair | {"useful": None, "funny": "many"}),
+        ("review.json", {"cool": 1}),
+    ]
+    data = write_tables(
+        tmp_path,
+        csv_lines=numbered([("train.csv", "u,b,2"), ("pairs.csv", "u,b")]),
+        json_lines=numbered((name, json.dumps(record)) for name, record in records),
+    )
+    with pytest.warns(UserWarning, match="has business_id in photo.json, cool in review.json$"):
+        result = prediction.predict_ratings_from_files(spark, data, settings=STUMP)
+    assert rows_of(result) == [(1, "u", "b", 2.0)]
+    assert parsed == {"photo.json", "review.json"}
